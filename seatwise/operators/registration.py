@@ -17,20 +17,21 @@ the sequential loop. The whole batch is one plan:
   (a partial aggregate, so a student hammering one course costs one row per
   map task);
 * the pair is checked against existing state with joins on the pair key;
-* first attempts are ranked per course. A course can hold a large share of
-  all requests, so ranking is done in two steps: a row_number within
-  (course, salt) keeps at most ``top`` rows per salt bucket, where
-  top = seats + free waitlist places is bounded by capacity + limit, then a
-  row_number per course ranks only those survivors. Rows beyond ``top`` in
-  their bucket are beyond ``top`` in their course too, hence rejected;
+* first attempts are ranked per course only up to top = seats + free
+  waitlist places (at most capacity + limit) with ``bounded_rank``, so a
+  course that draws a large share of all requests is spread over salt
+  buckets rather than sent to one task; first attempts beyond ``top`` are
+  rejected;
 * every request takes its pair's decision back through one join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.operators.ranking import bounded_rank
+
 WAITLIST_LIMIT = 15
 
 # Outcome names and the wording of each outcome's message.
@@ -133,27 +134,16 @@ def decide_pairs(
         F.lit(None).cast("int").alias("_first_priority"),
     )
 
-    open_pairs = flagged.where(F.col("_static").isNull()).withColumn(
-        "_salt", F.pmod(F.xxhash64("student_id"), F.lit(salt_buckets))
+    open_pairs = flagged.where(F.col("_static").isNull())
+    ranked, beyond = bounded_rank(
+        open_pairs, "course_id", ["_t", "_first_id"], "_top", "student_id", buckets=salt_buckets
     )
-    in_bucket = Window.partitionBy("course_id", "_salt").orderBy("_t", "_first_id")
-    bucketed = open_pairs.withColumn("_r", F.row_number().over(in_bucket))
-
-    beyond = bucketed.where(F.col("_r") > F.col("_top")).select(
+    rejected = beyond.select(
         "course_id", "student_id", "_first_id",
         F.lit("rejected_full").alias("_first_outcome"),
         F.lit(None).cast("int").alias("_first_priority"),
     )
-
-    in_course = Window.partitionBy("course_id").orderBy("_t", "_first_id")
-    ranked = bucketed.where(F.col("_r") <= F.col("_top")).withColumn(
-        "_k", F.row_number().over(in_course)
-    )
-    outcome = (
-        F.when(F.col("_k") <= F.col("_seats"), F.lit("enrolled"))
-        .when(F.col("_k") <= F.col("_top"), F.lit("waitlisted"))
-        .otherwise(F.lit("rejected_full"))
-    )
+    outcome = F.when(F.col("_k") <= F.col("_seats"), F.lit("enrolled")).otherwise(F.lit("waitlisted"))
     decided = ranked.select(
         "course_id", "student_id", "_first_id",
         outcome.alias("_first_outcome"),
@@ -161,7 +151,7 @@ def decide_pairs(
             outcome == "waitlisted", F.col("_waiting") + F.col("_k") - F.col("_seats")
         ).cast("int").alias("_first_priority"),
     )
-    return settled.unionByName(beyond).unionByName(decided)
+    return settled.unionByName(rejected).unionByName(decided)
 
 
 def decide_requests(

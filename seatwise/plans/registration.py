@@ -15,8 +15,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.functions import as_of_literal
 from seatwise.operators.identity import consecutive_ids
+from seatwise.operators.ranking import bounded_rank
 from seatwise.operators.registration import OUTCOME_COLUMNS, WAITLIST_LIMIT, decide_requests
+from seatwise.plans.reports import DEFAULT_AS_OF
 from seatwise.sources import Tables, read_written, workspace, write_table
 
 DEFAULT_CUTOFF = "2026-06-01 00:00:00"
@@ -153,3 +156,61 @@ def registration_outcome_summary_report(outcomes: DataFrame) -> DataFrame:
 def registration_outcome_summary(spark: SparkSession, root: str, limit: int = WAITLIST_LIMIT) -> DataFrame:
     """Outcome counts per course; requests with a null course form their own group."""
     return registration_outcome_summary_report(register_requests(Tables(spark, root), limit=limit))
+
+
+def promotions(enrollment: DataFrame, waitlist: DataFrame, course: DataFrame) -> DataFrame:
+    """Waitlist rows that move into free seats, in waitlist order per course.
+
+    Order is (priority, request_date, waitlist_id). Only a student's first
+    waitlist row for a course can be promoted, and only when the student is
+    not enrolled in it already; the first ``seats`` such rows per course are
+    promoted. Ranking uses ``bounded_rank``, so a course with a long waitlist
+    is spread over several tasks.
+    """
+    first = F.min(F.struct("priority", "request_date", "waitlist_id"))
+    firsts = waitlist.groupBy("course_id", "student_id").agg(first.alias("_f")).select(
+        "course_id", "student_id",
+        F.col("_f.priority").alias("priority"),
+        F.col("_f.request_date").alias("request_date"),
+        F.col("_f.waitlist_id").alias("waitlist_id"),
+    )
+    enrolled_pairs = enrollment.select("course_id", "student_id").where(
+        F.col("course_id").isNotNull() & F.col("student_id").isNotNull())
+    enrolled = enrollment.groupBy("course_id").agg(F.count(F.lit(1)).alias("_rows"))
+    seats = course.select("course_id", "capacity").join(enrolled, "course_id", "left").select(
+        "course_id",
+        F.greatest(F.col("capacity") - F.coalesce("_rows", F.lit(0)), F.lit(0)).cast("bigint").alias("_seats"),
+    )
+    eligible = firsts.join(enrolled_pairs, ["course_id", "student_id"], "left_anti").join(seats, "course_id")
+    ranked, _ = bounded_rank(
+        eligible, "course_id", ["priority", "request_date", "waitlist_id"], "_seats", "student_id",
+        rank_col="promotion_rank",
+    )
+    return ranked.select(
+        "waitlist_id", "course_id", "student_id", "priority", F.col("promotion_rank").cast("int")
+    )
+
+
+def waitlist_promotion(
+    spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Promote waiting students into free seats and write the changed tables.
+
+    The promotions are written first; the new enrollment table (one ungraded
+    row per promotion, dated ``as_of``, ids continuing the largest one) and
+    the new waitlist table (promoted rows removed) are derived from them.
+    """
+    t = Tables(spark, root)
+    folder = workspace(spark, "waitlist_promotion", root)
+    write_table(promotions(t.enrollment, t.waitlist, t.course), folder + "/promotions")
+    promoted = read_written(spark, folder + "/promotions")
+    added = consecutive_ids(
+        promoted, ["course_id", "promotion_rank"], next_id(t.enrollment, "enrollment_id"), "enrollment_id"
+    ).select(
+        "enrollment_id", "student_id", "course_id", F.lit(None).cast("bigint").alias("grade_id"),
+        F.to_date(as_of_literal(as_of)).alias("enrollment_date"),
+    )
+    write_table(t.enrollment.unionByName(added), folder + "/tables/enrollment")
+    write_table(t.waitlist.join(promoted.select("waitlist_id"), "waitlist_id", "left_anti"),
+                folder + "/tables/waitlist")
+    return promoted
