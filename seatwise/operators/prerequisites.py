@@ -36,10 +36,10 @@ def closure(edges: DataFrame, materialize: Materialize, max_levels: int | None =
     cycle stops growing once its pairs are all reached, so the loop ends.
     """
     step = edges.select(F.col("course_id").alias("_via"), F.col("prerequisite_course_id").alias("_to"))
-    reached = materialize(edges.withColumn("min_depth", F.lit(1)), "level_1")
-    frontier = reached
-    level = 1
-    while max_levels is None or level < max_levels:
+    levels = [materialize(edges.withColumn("min_depth", F.lit(1)), "level_1")]
+    frontier = levels[0]
+    while max_levels is None or len(levels) < max_levels:
+        reached = _union(levels)
         nxt = (
             frontier.select("course_id", F.col("prerequisite_course_id").alias("_via"))
             .join(step, "_via")
@@ -47,15 +47,21 @@ def closure(edges: DataFrame, materialize: Materialize, max_levels: int | None =
             .distinct()
             .join(reached.select("course_id", "prerequisite_course_id"),
                   ["course_id", "prerequisite_course_id"], "left_anti")
-            .withColumn("min_depth", F.lit(level + 1))
+            .withColumn("min_depth", F.lit(len(levels) + 1))
         )
-        nxt = materialize(nxt, f"level_{level + 1}")
+        nxt = materialize(nxt, f"level_{len(levels) + 1}")
         if nxt.isEmpty():
             break
-        level += 1
-        reached = materialize(reached.unionByName(nxt), f"reached_{level}")
+        levels.append(nxt)
         frontier = nxt
-    return reached
+    return _union(levels)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def cycles(reached: DataFrame) -> DataFrame:

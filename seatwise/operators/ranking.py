@@ -3,11 +3,14 @@
 Seat allocation and waitlist promotion need, per course, the rank of a row
 only up to a small bound (free seats plus free waitlist places). A plain
 ``row_number()`` over ``partitionBy(course)`` sends a whole course to one
-task, and one course may hold a large share of all rows. Instead rows are
-first ranked inside (group, salt) buckets and only rows within the bound of
-their bucket survive; a row beyond the bound in its bucket is beyond it in
-its group as well. The final per-group ranking then sees at most
-``buckets * bound`` rows per group.
+task, and one course may hold a large share of all rows.
+
+Instead rows are first ranked inside (group, salt) buckets. A row beyond the
+bound in its bucket is beyond it in its group as well, so only rows within
+the bound of their bucket remain candidates, at most ``buckets * bound`` per
+group. The second window ranks candidates per group; every other row stays
+spread over its salt bucket. Both steps are windows over one frame, so the
+input is computed once.
 """
 
 from __future__ import annotations
@@ -24,22 +27,26 @@ def bounded_rank(
     spread: str,
     *,
     rank_col: str = "_k",
+    eligible: Column | None = None,
     buckets: int = 32,
-) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into (ranked, beyond).
+) -> DataFrame:
+    """Add ``rank_col``: the rank within ``group`` by ``order`` (a total order)
+    for rows ranked at most ``bound``, null for every other row.
 
-    ``ranked`` holds the rows whose rank within ``group`` (by ``order``, a
-    total order) is at most the row's ``bound`` column, with the rank in
-    ``rank_col``. ``beyond`` holds every other row. ``spread`` names the
-    column hashed into salt buckets (any column that varies inside a group).
+    Only rows where ``eligible`` holds (default: all) are ranked. ``spread``
+    names a column hashed into salt buckets, one that varies inside a group.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(buckets)))
-    in_bucket = Window.partitionBy(group, "_salt").orderBy(*order)
+    ok = F.lit(True) if eligible is None else F.coalesce(eligible, F.lit(False))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(buckets))).withColumn("_ok", ok)
+    in_bucket = Window.partitionBy(group, "_salt", "_ok").orderBy(*order)
     bucketed = salted.withColumn("_r", F.row_number().over(in_bucket))
-    beyond = bucketed.where(F.col("_r") > F.col(bound)).drop("_salt", "_r")
-    in_group = Window.partitionBy(group).orderBy(*order)
-    candidates = bucketed.where(F.col("_r") <= F.col(bound)).drop("_salt", "_r")
-    ranked_all = candidates.withColumn(rank_col, F.row_number().over(in_group))
-    ranked = ranked_all.where(F.col(rank_col) <= F.col(bound))
-    late = ranked_all.where(F.col(rank_col) > F.col(bound)).drop(rank_col)
-    return ranked, beyond.unionByName(late)
+    candidate = F.col("_ok") & (F.col("_r") <= F.col(bound))
+    # Candidates of a group share one partition (-1); the rest keep their bucket.
+    lane = F.when(candidate, F.lit(-1)).otherwise(F.col("_salt"))
+    ranked = bucketed.withColumn("_cand", candidate).withColumn("_lane", lane).withColumn(
+        "_k", F.row_number().over(Window.partitionBy(group, "_lane").orderBy(*order))
+    )
+    keep = F.col("_cand") & (F.col("_k") <= F.col(bound))
+    return ranked.withColumn(rank_col, F.when(keep, F.col("_k"))).drop(
+        "_salt", "_ok", "_r", "_cand", "_lane", *([] if rank_col == "_k" else ["_k"])
+    )

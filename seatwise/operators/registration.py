@@ -102,14 +102,14 @@ def decide_pairs(
     order_col: str = "request_ts",
     salt_buckets: int = 32,
 ) -> DataFrame:
-    """One row per (course_id, student_id) pair of ``requests`` with the
-    decision of its first attempt: _first_id, _first_outcome, _first_priority."""
+    """One row per (course_id, student_id) pair of ``requests`` (both ids
+    non-null) with the decision of its first attempt: _first_id,
+    _first_outcome and _first_priority."""
     first = F.min(F.struct(F.col(order_col).alias("t"), F.col("request_id").alias("id")))
     pairs = requests.groupBy("course_id", "student_id").agg(first.alias("_first"))
 
     known_students = student.select("student_id").distinct().withColumn("_student_found", F.lit(True))
     state = course_state(course, enrollment, waitlist, limit)
-
     flagged = (
         pairs.join(_pairs(enrollment, "_enrolled"), ["course_id", "student_id"], "left")
         .join(_pairs(waitlist, "_waiting_pair"), ["course_id", "student_id"], "left")
@@ -127,31 +127,23 @@ def decide_pairs(
         F.col("_first.t").alias("_t"), F.col("_first.id").alias("_first_id"),
         "_seats", "_waiting", "_top", static.alias("_static"),
     )
-
-    settled = flagged.where(F.col("_static").isNotNull()).select(
-        "course_id", "student_id", "_first_id",
-        F.col("_static").alias("_first_outcome"),
-        F.lit(None).cast("int").alias("_first_priority"),
+    ranked = bounded_rank(
+        flagged, "course_id", ["_t", "_first_id"], "_top", "student_id",
+        eligible=F.col("_static").isNull(), buckets=salt_buckets,
     )
-
-    open_pairs = flagged.where(F.col("_static").isNull())
-    ranked, beyond = bounded_rank(
-        open_pairs, "course_id", ["_t", "_first_id"], "_top", "student_id", buckets=salt_buckets
-    )
-    rejected = beyond.select(
-        "course_id", "student_id", "_first_id",
-        F.lit("rejected_full").alias("_first_outcome"),
-        F.lit(None).cast("int").alias("_first_priority"),
+    k = F.col("_k")
+    outcome = (
+        F.when(F.col("_static").isNotNull(), F.col("_static"))
+        .when(k <= F.col("_seats"), F.lit("enrolled"))
+        .when(k.isNotNull(), F.lit("waitlisted"))
+        .otherwise(F.lit("rejected_full"))
     )
-    outcome = F.when(F.col("_k") <= F.col("_seats"), F.lit("enrolled")).otherwise(F.lit("waitlisted"))
-    decided = ranked.select(
+    return ranked.select(
         "course_id", "student_id", "_first_id",
         outcome.alias("_first_outcome"),
-        F.when(
-            outcome == "waitlisted", F.col("_waiting") + F.col("_k") - F.col("_seats")
-        ).cast("int").alias("_first_priority"),
+        F.when(outcome == "waitlisted", F.col("_waiting") + k - F.col("_seats")).cast("int").alias(
+            "_first_priority"),
     )
-    return settled.unionByName(rejected).unionByName(decided)
 
 
 def decide_requests(
@@ -165,22 +157,23 @@ def decide_requests(
     order_col: str = "request_ts",
     salt_buckets: int = 32,
 ) -> DataFrame:
-    """Decide every request; ``requests`` holds one row per request_id.
+    """Decide every request once; replayed rows of a request_id are exact copies.
 
     The order is (``order_col``, request_id): request time for batches,
-    arrival time for the live feed.
+    arrival time for the live feed. Requests with a null id can only be
+    refused for an unknown course or student, so they skip the pair logic;
+    the others go through ``decide_pairs`` and take their pair's decision
+    back by an equi-join on (course_id, student_id). Replays are dropped
+    after that join, inside partitions already clustered by the pair.
     """
-    reqs = requests.select("request_id", "student_id", "course_id", "request_ts", *(
-        [order_col] if order_col != "request_ts" else []))
+    cols = ["request_id", "student_id", "course_id", "request_ts"]
+    reqs = requests.select(*cols, *([order_col] if order_col not in cols else []))
+    keyed = reqs.where(F.col("course_id").isNotNull() & F.col("student_id").isNotNull())
+    loose = reqs.where(F.col("course_id").isNull() | F.col("student_id").isNull())
+
     pairs = decide_pairs(
-        reqs, enrollment, waitlist, course, student,
+        keyed, enrollment, waitlist, course, student,
         limit=limit, order_col=order_col, salt_buckets=salt_buckets,
-    ).withColumnRenamed("course_id", "_p_course").withColumnRenamed("student_id", "_p_student")
-
-    joined = reqs.join(
-        pairs,
-        reqs["course_id"].eqNullSafe(pairs["_p_course"])
-        & reqs["student_id"].eqNullSafe(pairs["_p_student"]),
     )
     is_first = F.col("request_id") == F.col("_first_id")
     first_outcome = F.col("_first_outcome")
@@ -190,11 +183,22 @@ def decide_requests(
         .when(first_outcome == "waitlisted", F.lit("already_waitlisted"))
         .otherwise(first_outcome)
     )
-    return joined.select(
-        "request_id",
-        "student_id",
-        "course_id",
-        "request_ts",
-        outcome.alias("outcome"),
-        F.when(is_first, F.col("_first_priority")).cast("int").alias("priority"),
-    ).withColumn("message", outcome_message(F.col("outcome")))
+    decided = (
+        keyed.join(pairs, ["course_id", "student_id"])
+        .select(*cols, outcome.alias("outcome"),
+                F.when(is_first, F.col("_first_priority")).cast("int").alias("priority"))
+        .dropDuplicates(["course_id", "student_id", "request_id"])
+    )
+
+    courses = course.select("course_id").distinct().withColumn("_course_found", F.lit(True))
+    refused = (
+        loose.dropDuplicates(["request_id"])
+        .join(courses, "course_id", "left")
+        .select(
+            *cols,
+            F.when(F.col("_course_found").isNull(), F.lit("course_not_found"))
+            .otherwise(F.lit("student_not_found")).alias("outcome"),
+            F.lit(None).cast("int").alias("priority"),
+        )
+    )
+    return decided.unionByName(refused).withColumn("message", outcome_message(F.col("outcome")))

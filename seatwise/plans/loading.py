@@ -258,7 +258,12 @@ class Loader:
         return encryption_key_column(self._key_frame)
 
     def load(self, table: str) -> DataFrame:
-        """Validate, write the table and its quarantine, and return the written rows."""
+        """Validate, write the table and its quarantine, and return the written rows.
+
+        The annotated rows are cached for the three passes over them (the
+        quarantine, the table and the counts); children then read the
+        written table, so each table's plan starts from storage.
+        """
         result = validate(table, self.raw(table), self.parents_of(table))
         annotated = result.annotated.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -271,13 +276,15 @@ class Loader:
                     raise LoadRejected(table, bad, list(self.report))
             write_table(result.violations, quarantine_path)
             write_table(finish(table, result.loaded, self._key()), table_path)
-            quarantined = result.quarantined_rows.count()
+            counts = annotated.agg(
+                F.count(F.when(~F.col("_quarantined"), 1)).alias("written"),
+                F.count(F.when(F.col("_quarantined"), 1)).alias("quarantined"),
+            ).first()
         finally:
             annotated.unpersist()
-        written = read_written(self.spark, table_path)
-        self._loaded[table] = written
-        self.report.append((table, written.count(), quarantined))
-        return written
+        self._loaded[table] = read_written(self.spark, table_path)
+        self.report.append((table, int(counts["written"]), int(counts["quarantined"])))
+        return self._loaded[table]
 
 
 def _load_job(table: str):

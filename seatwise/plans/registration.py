@@ -29,9 +29,9 @@ ADDITION_COLUMNS = ["target_table", "new_id", "request_id", "student_id", "cours
 
 def register_requests(t: Tables, requests: DataFrame | None = None, *, enrollment: DataFrame | None = None,
                       waitlist: DataFrame | None = None, limit: int = WAITLIST_LIMIT) -> DataFrame:
-    """Decide ``requests`` (default: all distinct requests) against the tables of ``t``."""
+    """Decide ``requests`` (default: every request) against the tables of ``t``."""
     return decide_requests(
-        t.requests if requests is None else requests,
+        t.registration_request if requests is None else requests,
         t.enrollment if enrollment is None else enrollment,
         t.waitlist if waitlist is None else waitlist,
         t.course,
@@ -129,7 +129,7 @@ def register_increment(
     folder = workspace(spark, "register_increment", root)
     stamp = _stamp(cutoff)
     cut = F.lit(stamp).cast("timestamp_ntz")
-    requests = t.requests
+    requests = t.registration_request
 
     earlier = register_requests(t, requests.where(F.col("received_at") < cut), limit=limit)
     before = write_additions(
@@ -182,10 +182,10 @@ def promotions(enrollment: DataFrame, waitlist: DataFrame, course: DataFrame) ->
         F.greatest(F.col("capacity") - F.coalesce("_rows", F.lit(0)), F.lit(0)).cast("bigint").alias("_seats"),
     )
     eligible = firsts.join(enrolled_pairs, ["course_id", "student_id"], "left_anti").join(seats, "course_id")
-    ranked, _ = bounded_rank(
+    ranked = bounded_rank(
         eligible, "course_id", ["priority", "request_date", "waitlist_id"], "_seats", "student_id",
         rank_col="promotion_rank",
-    )
+    ).where(F.col("promotion_rank").isNotNull())
     return ranked.select(
         "waitlist_id", "course_id", "student_id", "priority", F.col("promotion_rank").cast("int")
     )
