@@ -389,3 +389,150 @@ def approx_top_requested_courses(spark: SparkSession, root: str, share: float =
     return counts.where(F.col("requests") >= total * F.lit(share)).select(
         "course_id", F.col("requests").cast("double").alias("approx_requests")
     )
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) ----
+
+_REQUESTS = "(SELECT DISTINCT * FROM registration_request)"
+_LATENESS = "CAST(date_diff('microsecond', request_ts, received_at) AS DOUBLE) / 1e6"
+
+STUDENT_GPA_SQL = """
+SELECT e.student_id, count(*) AS graded_courses, CAST(sum(c.credits) AS BIGINT) AS graded_credits,
+       CAST(sum(g.grade_point * c.credits) AS DECIMAL(20,2)) AS quality_points,
+       CASE WHEN sum(c.credits) <> 0
+            THEN CAST(sum(g.grade_point * c.credits) AS DOUBLE) / sum(c.credits) END AS gpa
+FROM enrollment e JOIN grade g ON e.grade_id = g.grade_id JOIN course c ON e.course_id = c.course_id
+GROUP BY e.student_id
+"""
+
+COURSE_GRADE_DISTRIBUTION_SQL = """
+SELECT e.course_id, e.grade_id, g.grade_letter, count(*) AS enrollments
+FROM enrollment e LEFT JOIN grade g ON e.grade_id = g.grade_id
+GROUP BY e.course_id, e.grade_id, g.grade_letter
+"""
+
+STUDENT_TRANSCRIPT_SQL = """
+SELECT e.student_id, c.semester_id, s.semester_name, count(*) AS courses,
+       CAST(sum(c.credits) AS BIGINT) AS credits, count(g.grade_id) AS graded,
+       string_agg(c.course_name, ', ' ORDER BY c.course_id, e.enrollment_id) AS course_list
+FROM enrollment e JOIN course c ON e.course_id = c.course_id
+LEFT JOIN grade g ON e.grade_id = g.grade_id
+LEFT JOIN semester s ON c.semester_id = s.semester_id
+GROUP BY e.student_id, c.semester_id, s.semester_name
+"""
+
+DEPARTMENT_GRADE_AVERAGE_SQL = """
+SELECT c.department_id, c.semester_id, count(*) AS graded, CAST(avg(g.grade_point) AS DOUBLE) AS average_point
+FROM enrollment e JOIN grade g ON e.grade_id = g.grade_id JOIN course c ON e.course_id = c.course_id
+GROUP BY c.department_id, c.semester_id
+"""
+
+STUDENTS_WITHOUT_ENROLLMENT_SQL = """
+SELECT DISTINCT student_id, major_id, email FROM student s
+WHERE NOT EXISTS (SELECT 1 FROM enrollment e WHERE e.student_id = s.student_id)
+  AND NOT EXISTS (SELECT 1 FROM waitlist w WHERE w.student_id = s.student_id)
+"""
+
+COURSES_WITHOUT_MEETING_SQL = """
+SELECT course_id, semester_id, course_name FROM course c
+WHERE NOT EXISTS (SELECT 1 FROM course_schedule cs JOIN schedule s ON cs.schedule_id = s.schedule_id
+                  WHERE cs.course_id = c.course_id)
+"""
+
+MAJOR_STUDENT_COUNTS_SQL = """
+SELECT m.major_id, m.department_id, m.major_name, CAST(count(DISTINCT s.student_id) AS BIGINT) AS students
+FROM major m LEFT JOIN student s ON s.major_id = m.major_id
+GROUP BY m.major_id, m.department_id, m.major_name
+"""
+
+REGISTRATION_STATUS_COUNTS_SQL = f"""
+SELECT c.semester_id, sem.semester_name,
+       CASE WHEN CAST(sem.end_date AS TIMESTAMP) < TIMESTAMP '{DEFAULT_AS_OF}' THEN 'Closed'
+            WHEN coalesce(e.n, 0) >= c.capacity THEN 'Full' ELSE 'Open' END AS registration_status,
+       count(*) AS courses
+FROM course c JOIN semester sem ON c.semester_id = sem.semester_id
+LEFT JOIN (SELECT course_id, count(*) AS n FROM enrollment GROUP BY course_id) e ON c.course_id = e.course_id
+GROUP BY ALL
+"""
+
+COURSE_DEMAND_VS_CAPACITY_SQL = f"""
+SELECT c.course_id, c.capacity, CAST(coalesce(e.n, 0) AS BIGINT) AS enrolled_count,
+       CAST(coalesce(r.requests, 0) AS BIGINT) AS requests, CAST(coalesce(r.requesters, 0) AS BIGINT) AS requesters,
+       CASE WHEN c.capacity > 0 THEN CAST(coalesce(r.requesters, 0) AS DOUBLE) / c.capacity END AS demand_ratio
+FROM course c
+LEFT JOIN (SELECT course_id, count(*) AS n FROM enrollment GROUP BY course_id) e ON c.course_id = e.course_id
+LEFT JOIN (SELECT course_id, count(*) AS requests, count(DISTINCT student_id) AS requesters
+           FROM {_REQUESTS} GROUP BY course_id) r ON c.course_id = r.course_id
+"""
+
+_COURSE_LOADS = """
+(SELECT c.*, coalesce(e.n, 0) AS enrolled_count, coalesce(w.n, 0) AS waitlisted FROM course c
+ LEFT JOIN (SELECT course_id, count(*) AS n FROM enrollment GROUP BY course_id) e ON c.course_id = e.course_id
+ LEFT JOIN (SELECT course_id, count(*) AS n FROM waitlist GROUP BY course_id) w ON c.course_id = w.course_id)
+"""
+
+SEMESTER_CAPACITY_SUMMARY_SQL = f"""
+SELECT s.semester_id, s.semester_name, CAST(count(l.course_id) AS BIGINT) AS courses,
+       CAST(coalesce(sum(l.capacity), 0) AS BIGINT) AS total_capacity,
+       CAST(coalesce(sum(l.enrolled_count), 0) AS BIGINT) AS enrolled,
+       CAST(coalesce(sum(l.waitlisted), 0) AS BIGINT) AS waitlisted,
+       CAST(count(CASE WHEN l.enrolled_count >= l.capacity THEN 1 END) AS BIGINT) AS full_courses
+FROM semester s LEFT JOIN {_COURSE_LOADS} l ON l.semester_id = s.semester_id
+GROUP BY s.semester_id, s.semester_name
+"""
+
+INSTRUCTOR_TEACHING_LOAD_SQL = f"""
+SELECT l.instructor_id, l.semester_id, i.first_name || ' ' || i.last_name AS instructor_name,
+       count(*) AS courses, CAST(sum(l.credits) AS BIGINT) AS credits, CAST(sum(l.enrolled_count) AS BIGINT) AS enrolled
+FROM {_COURSE_LOADS} l LEFT JOIN instructor i ON l.instructor_id = i.instructor_id
+GROUP BY l.instructor_id, l.semester_id, i.first_name, i.last_name
+"""
+
+DEPARTMENT_ENROLLMENT_SUMMARY_SQL = """
+SELECT o.department_id, o.semester_id, d.department_name, o.courses,
+       CAST(coalesce(t.enrollments, 0) AS BIGINT) AS enrollments, CAST(coalesce(t.students, 0) AS BIGINT) AS students,
+       CAST(coalesce(t.graded, 0) AS BIGINT) AS graded
+FROM (SELECT department_id, semester_id, count(*) AS courses FROM course GROUP BY ALL) o
+LEFT JOIN (SELECT c.department_id, c.semester_id, count(*) AS enrollments, count(DISTINCT e.student_id) AS students,
+                  count(e.grade_id) AS graded
+           FROM enrollment e JOIN course c ON e.course_id = c.course_id GROUP BY ALL) t
+  ON o.department_id = t.department_id AND o.semester_id = t.semester_id
+LEFT JOIN department d ON o.department_id = d.department_id
+"""
+
+DAILY_REQUEST_VOLUME_SQL = f"""
+SELECT CAST(request_ts AS DATE) AS request_date, count(*) AS requests, count(DISTINCT student_id) AS students,
+       count(DISTINCT course_id) AS courses
+FROM {_REQUESTS} GROUP BY ALL
+"""
+
+REQUEST_LATENESS_SUMMARY_SQL = f"""
+SELECT band, count(*) AS requests, max(lateness) AS max_lateness_seconds FROM (
+  SELECT {_LATENESS} AS lateness,
+         CASE WHEN {_LATENESS} < 60 THEN 'under_1m' WHEN {_LATENESS} < 3600 THEN 'under_1h'
+              WHEN {_LATENESS} < 86400 THEN 'under_1d' ELSE 'over_1d' END AS band
+  FROM {_REQUESTS}) GROUP BY band
+"""
+
+COURSE_DEMAND_RANKING_SQL = f"""
+SELECT semester_id, CAST(rank AS INTEGER) AS rank, course_id, requesters FROM (
+  SELECT c.semester_id, r.course_id, r.requesters,
+         row_number() OVER (PARTITION BY c.semester_id ORDER BY r.requesters DESC, r.course_id) AS rank
+  FROM (SELECT course_id, count(DISTINCT student_id) AS requesters FROM {_REQUESTS}
+        WHERE student_id IS NOT NULL GROUP BY course_id) r
+  JOIN course c ON r.course_id = c.course_id)
+WHERE rank <= 10
+"""
+
+HEAVY_REQUESTERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, student_id) AS INTEGER) AS rank, student_id, requests, courses
+FROM (SELECT student_id, count(*) AS requests, count(DISTINCT course_id) AS courses FROM {_REQUESTS}
+      WHERE student_id IS NOT NULL GROUP BY student_id)
+QUALIFY rank <= 100
+"""
+
+APPROX_TOP_REQUESTED_COURSES_SQL = f"""
+SELECT course_id, CAST(count(*) AS DOUBLE) AS approx_requests FROM {_REQUESTS}
+WHERE course_id IS NOT NULL GROUP BY course_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM {_REQUESTS})
+"""

@@ -22,14 +22,14 @@ def duck_tables(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return str(v.normalize()) if v == v.to_integral() else str(v.quantize(decimal.Decimal("0.0001")))
+        return round(float(v), 6)
     if isinstance(v, (pd.Timestamp,)):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
