@@ -6,6 +6,12 @@ partitioned on the ordering key, numbered inside each partition, and each
 partition is shifted by the number of rows in the partitions before it. The
 per-partition counts are one row per partition, a bounded table, so only
 that table is broadcast.
+
+Range bounds come from sampling the input, and shuffle output arrives in no
+fixed order, so two evaluations of the same range partitioning may cut the
+rows differently. The numbered partitions are therefore checkpointed (to
+the shared checkpoint folder) before they are counted and joined, so both
+passes read the same partitions, also after a lost executor.
 """
 
 from __future__ import annotations
@@ -13,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.sources.workspace import ensure_checkpoint_dir
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -31,11 +39,13 @@ def consecutive_ids(
     "largest existing id + 1".
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
         .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
     )

@@ -182,3 +182,115 @@ def waitlist_renumbering(spark: SparkSession, root: str) -> DataFrame:
         F.col("priority").alias("old_priority"),
         F.row_number().over(order).cast("int").alias("new_priority"),
     )
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) ----
+# Built from the same declared rules; course_prerequisite is unnested from course.
+
+_SOURCES = {name: name for name in V.STORED_TABLES}
+_SOURCES["course_prerequisite"] = (
+    "(SELECT course_id, unnest(prerequisite_ids) AS prerequisite_course_id FROM course)"
+)
+_TIME_RE = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
+
+
+def _key_sql(rules: V.TableRules) -> str:
+    if rules.is_link:
+        a, b = rules.key
+        return f"coalesce(CAST({a} AS VARCHAR), '') || ',' || coalesce(CAST({b} AS VARCHAR), '')"
+    return f"CAST({rules.key[0]} AS VARCHAR)"
+
+
+def _select_sql(table: str, rule: str, value: str, where: str) -> str:
+    rules = V.RULES[table]
+    return (
+        f"SELECT '{table}' AS table_name, {rule} AS rule, {_key_sql(rules)} AS row_key, "
+        f"CAST({value} AS VARCHAR) AS value FROM {_SOURCES[table]} t WHERE {where}"
+    )
+
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    _select_sql(n, f"'not_null:{c}'", "NULL", f"{c} IS NULL") for n, r in V.RULES.items() for c in r.mandatory
+)
+
+CHECK_PRIMARY_KEY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, 'primary_key' AS rule, CAST({r.key[0]} AS VARCHAR) AS row_key, "
+    f"CAST(count(*) AS VARCHAR) AS value FROM {n} WHERE {r.key[0]} IS NOT NULL "
+    f"GROUP BY {r.key[0]} HAVING count(*) > 1"
+    for n, r in V.RULES.items() if not r.is_link
+)
+
+CHECK_COMPOSITE_KEY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, 'composite_key' AS rule, "
+    f"CAST({r.key[0]} AS VARCHAR) || ',' || CAST({r.key[1]} AS VARCHAR) AS row_key, "
+    f"CAST(count(*) AS VARCHAR) AS value FROM {_SOURCES[n]} t "
+    f"WHERE {r.key[0]} IS NOT NULL AND {r.key[1]} IS NOT NULL GROUP BY {r.key[0]}, {r.key[1]} HAVING count(*) > 1"
+    for n, r in V.RULES.items() if r.is_link
+)
+
+CHECK_FOREIGN_KEY_SQL = "\nUNION ALL\n".join(
+    _select_sql(n, f"'foreign_key:{c}'", c,
+                f"{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} x WHERE x.{k} = t.{c})")
+    for n, r in V.RULES.items() for c, p, k in r.references
+)
+
+CHECK_WEEKDAY_DOMAIN_SQL = _select_sql(
+    "schedule", "'weekday'", "day_of_week",
+    "day_of_week IS NOT NULL AND lower(rtrim(day_of_week)) NOT IN "
+    "('monday', 'tuesday', 'wednesday', 'thursday', 'friday', 'saturday', 'sunday')",
+)
+
+CHECK_CAPACITY_RANGE_SQL = _select_sql(
+    "course", "'capacity'", "capacity", "coalesce(capacity BETWEEN 5 AND 100, false) = false"
+)
+
+CHECK_GRADE_POINT_RANGE_SQL = _select_sql(
+    "grade", "'grade_point'", "grade_point", "coalesce(grade_point BETWEEN 0.00 AND 4.00, false) = false"
+)
+
+CHECK_TYPE_BOUNDS_SQL = "\nUNION ALL\n".join(
+    [_select_sql(n, f"'length:{c}'", c, f"length({c}) > {limit}")
+     for n, r in V.RULES.items() for c, limit in r.lengths.items()]
+    + [_select_sql(n, f"'time:{c}'", c, f"{c} IS NOT NULL AND NOT regexp_matches({c}, '{_TIME_RE}')")
+       for n, r in V.RULES.items() for c in r.times]
+)
+
+INTEGRITY_REPORT_SQL = "SELECT table_name, rule, count(*) AS violations FROM (\n" + "\nUNION ALL\n".join([
+    CHECK_NOT_NULL_SQL, CHECK_PRIMARY_KEY_SQL, CHECK_COMPOSITE_KEY_SQL, CHECK_FOREIGN_KEY_SQL,
+    CHECK_WEEKDAY_DOMAIN_SQL, CHECK_CAPACITY_RANGE_SQL, CHECK_GRADE_POINT_RANGE_SQL, CHECK_TYPE_BOUNDS_SQL,
+]) + "\n) GROUP BY table_name, rule"
+
+DUPLICATE_ENROLLMENTS_SQL = """
+SELECT student_id, course_id, count(*) AS enrollment_rows, list(enrollment_id ORDER BY enrollment_id) AS enrollment_ids
+FROM enrollment GROUP BY student_id, course_id HAVING count(*) > 1
+"""
+
+DUPLICATE_STUDENT_EMAILS_SQL = r"""
+SELECT email_key, count(*) AS students, list(student_id ORDER BY student_id) AS student_ids FROM (
+  SELECT DISTINCT lower(regexp_replace(email, '^[ \t]+|[ \t]+$', '', 'g')) AS email_key, student_id
+  FROM student WHERE email IS NOT NULL)
+GROUP BY email_key HAVING count(*) > 1
+"""
+
+ENROLLED_AND_WAITLISTED_SQL = """
+SELECT e.student_id, e.course_id, e.n AS enrollment_rows, w.n AS waitlist_rows
+FROM (SELECT student_id, course_id, count(*) AS n FROM enrollment GROUP BY ALL) e
+JOIN (SELECT student_id, course_id, count(*) AS n FROM waitlist GROUP BY ALL) w
+  ON e.student_id = w.student_id AND e.course_id = w.course_id
+"""
+
+WAITLIST_PRIORITY_AUDIT_SQL = """
+SELECT course_id, waiting, min_priority, max_priority, distinct_priorities, waiting > 15 AS over_limit FROM (
+  SELECT course_id, count(*) AS waiting, min(priority) AS min_priority, max(priority) AS max_priority,
+         count(DISTINCT priority) AS distinct_priorities,
+         list_sort(list(priority)) = range(1, CAST(count(*) AS BIGINT) + 1) AS exact
+  FROM waitlist GROUP BY course_id)
+WHERE NOT coalesce(exact, false) OR waiting > 15
+"""
+
+WAITLIST_RENUMBERING_SQL = """
+SELECT waitlist_id, course_id, student_id, priority AS old_priority,
+       CAST(row_number() OVER (PARTITION BY course_id ORDER BY priority NULLS LAST, request_date NULLS LAST,
+                                                         waitlist_id) AS INTEGER) AS new_priority
+FROM waitlist
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from seatwise.functions import as_of_literal
 from seatwise.operators.identity import consecutive_ids
 from seatwise.operators.ranking import bounded_rank
-from seatwise.operators.registration import OUTCOME_COLUMNS, WAITLIST_LIMIT, decide_requests
+from seatwise.operators.registration import MESSAGES, OUTCOME_COLUMNS, WAITLIST_LIMIT, decide_requests
 from seatwise.plans.reports import DEFAULT_AS_OF
 from seatwise.sources import Tables, read_written, workspace, write_table
 
@@ -214,3 +214,90 @@ def waitlist_promotion(
     write_table(t.waitlist.join(promoted.select("waitlist_id"), "waitlist_id", "left_anti"),
                 folder + "/tables/waitlist")
     return promoted
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) ----
+# The set-based form of deciding requests one at a time: existing state
+# settles a request first; the rest are ranked per course by first attempt.
+
+
+def _register_sql(order_col: str) -> str:
+    messages = " ".join(f"WHEN '{o}' THEN '{m}'" for o, m in MESSAGES.items())
+    return f"""
+WITH req AS (SELECT DISTINCT request_id, student_id, course_id, request_ts, {order_col} AS _t
+             FROM registration_request),
+ep AS (SELECT DISTINCT student_id, course_id FROM enrollment),
+wp AS (SELECT DISTINCT student_id, course_id FROM waitlist),
+cs AS (SELECT c.course_id, greatest(c.capacity - coalesce(e.n, 0), 0) AS seats, coalesce(w.n, 0) AS waiting
+       FROM course c
+       LEFT JOIN (SELECT course_id, count(*) AS n FROM enrollment GROUP BY course_id) e ON c.course_id = e.course_id
+       LEFT JOIN (SELECT course_id, count(*) AS n FROM waitlist GROUP BY course_id) w ON c.course_id = w.course_id),
+st AS (SELECT DISTINCT student_id FROM student),
+flag AS (
+  SELECT r.*, cs.seats, cs.waiting,
+         CASE WHEN ep.student_id IS NOT NULL THEN 'already_enrolled'
+              WHEN wp.student_id IS NOT NULL THEN 'already_waitlisted'
+              WHEN cs.course_id IS NULL THEN 'course_not_found'
+              WHEN st.student_id IS NULL THEN 'student_not_found' END AS static
+  FROM req r
+  LEFT JOIN ep ON r.student_id = ep.student_id AND r.course_id = ep.course_id
+  LEFT JOIN wp ON r.student_id = wp.student_id AND r.course_id = wp.course_id
+  LEFT JOIN cs ON r.course_id = cs.course_id
+  LEFT JOIN st ON r.student_id = st.student_id),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY course_id, student_id ORDER BY _t, request_id) AS rn
+                 FROM flag WHERE static IS NULL) WHERE rn = 1),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY course_id ORDER BY _t, request_id) AS k FROM firsts),
+pairs AS (
+  SELECT course_id, student_id, request_id AS first_id,
+         CASE WHEN k <= seats THEN 'enrolled' WHEN waiting + k - seats <= {WAITLIST_LIMIT} THEN 'waitlisted'
+              ELSE 'rejected_full' END AS o,
+         CASE WHEN k > seats AND waiting + k - seats <= {WAITLIST_LIMIT} THEN waiting + k - seats END AS p
+  FROM ranked),
+decided AS (
+  SELECT f.request_id, f.student_id, f.course_id, f.request_ts,
+         coalesce(f.static, CASE WHEN f.request_id = p.first_id THEN p.o
+                                 WHEN p.o = 'enrolled' THEN 'already_enrolled'
+                                 WHEN p.o = 'waitlisted' THEN 'already_waitlisted' ELSE p.o END) AS outcome,
+         CAST(CASE WHEN f.static IS NULL AND f.request_id = p.first_id THEN p.p END AS INTEGER) AS priority
+  FROM flag f LEFT JOIN pairs p ON f.course_id = p.course_id AND f.student_id = p.student_id)
+SELECT *, CASE outcome {messages} END AS message FROM decided
+"""
+
+
+REGISTER_BATCH_SQL = _register_sql("request_ts")
+
+REGISTRATION_OUTCOME_SUMMARY_SQL = (
+    f"SELECT course_id, outcome, count(*) AS requests FROM ({REGISTER_BATCH_SQL}) GROUP BY course_id, outcome"
+)
+
+APPLY_OUTCOMES_SQL = f"""
+WITH o AS ({REGISTER_BATCH_SQL})
+SELECT 'enrollment' AS target_table,
+       CAST((SELECT coalesce(max(enrollment_id), 0) FROM enrollment)
+            + row_number() OVER (ORDER BY request_ts, request_id) AS BIGINT) AS new_id,
+       request_id, student_id, course_id, CAST(request_ts AS DATE) AS row_date, CAST(NULL AS INTEGER) AS priority
+FROM o WHERE outcome = 'enrolled'
+UNION ALL
+SELECT 'waitlist', CAST((SELECT coalesce(max(waitlist_id), 0) FROM waitlist)
+                        + row_number() OVER (ORDER BY request_ts, request_id) AS BIGINT),
+       request_id, student_id, course_id, CAST(request_ts AS DATE), priority
+FROM o WHERE outcome = 'waitlisted'
+"""
+
+WAITLIST_PROMOTION_SQL = """
+WITH firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY course_id, student_id
+                                              ORDER BY priority, request_date, waitlist_id) AS rn FROM waitlist)
+  WHERE rn = 1),
+eligible AS (
+  SELECT f.* FROM firsts f
+  WHERE NOT EXISTS (SELECT 1 FROM enrollment e WHERE e.course_id = f.course_id AND e.student_id = f.student_id)),
+seats AS (
+  SELECT c.course_id, greatest(c.capacity - coalesce(e.n, 0), 0) AS seats FROM course c
+  LEFT JOIN (SELECT course_id, count(*) AS n FROM enrollment GROUP BY course_id) e ON c.course_id = e.course_id),
+ranked AS (
+  SELECT e.*, s.seats, row_number() OVER (PARTITION BY e.course_id ORDER BY priority, request_date, waitlist_id) AS k
+  FROM eligible e JOIN seats s ON e.course_id = s.course_id)
+SELECT waitlist_id, course_id, student_id, priority, CAST(k AS INTEGER) AS promotion_rank FROM ranked WHERE k <= seats
+"""

@@ -9,7 +9,7 @@ from seatwise.sources.tables import (
     unique_requests,
     unique_students,
 )
-from seatwise.sources.workspace import read_written, shared_dir, workspace, write_table
+from seatwise.sources.workspace import ensure_checkpoint_dir, read_written, shared_dir, workspace, write_table
 
 __all__ = [
     "FIXED_TABLES",
@@ -19,6 +19,7 @@ __all__ = [
     "table_path",
     "unique_requests",
     "unique_students",
+    "ensure_checkpoint_dir",
     "read_written",
     "shared_dir",
     "workspace",

@@ -29,6 +29,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the shared folder of ``spark.checkpoint.dir``."""
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
 def workspace(spark: SparkSession, job: str, source: str | None = None) -> str:
     """Folder for one job's output; one per input folder when ``source`` is given."""
     base = f"{shared_dir(spark)}/seatwise/{job}"
