@@ -136,3 +136,13 @@ def encrypt(text: str | Column, key: Column) -> Column:
 def decrypt(cipher: str | Column, key: Column) -> Column:
     """Plain text of an ``encrypt`` ciphertext."""
     return F.decode(F.aes_decrypt(_col(cipher), key, F.lit("GCM")), "UTF-8")
+
+
+def time_seconds_sql(column: str) -> str:
+    """DuckDB text of ``time_to_seconds`` for reference statements."""
+    return (
+        f"CASE WHEN regexp_matches({column}, '{TIME_PATTERN}') THEN "
+        f"CAST(regexp_extract({column}, '{TIME_PATTERN}', 1) AS INTEGER) * 3600 + "
+        f"CAST(regexp_extract({column}, '{TIME_PATTERN}', 2) AS INTEGER) * 60 + "
+        f"coalesce(CAST(nullif(regexp_extract({column}, '{TIME_PATTERN}', 4), '') AS INTEGER), 0) END"
+    )

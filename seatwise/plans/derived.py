@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions import course_level, encrypt, encryption_key_column, full_name, time_to_seconds
+from seatwise.functions.columns import time_seconds_sql
 from seatwise.operators.identity import consecutive_ids
 from seatwise.plans.loading import fill_default_date
 from seatwise.plans.reports import DEFAULT_AS_OF
@@ -85,3 +86,34 @@ def derive_computed_columns(spark: SparkSession, root: str) -> DataFrame:
         F.lit("course_level").alias("column_name"), course_level("credits").alias("value"),
     )
     return students.unionByName(instructors).unionByName(courses)
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) ----
+
+ASSIGN_IDENTITY_SQL = """
+SELECT request_id, CAST(row_number() OVER (ORDER BY request_ts, request_id) AS BIGINT) AS seq
+FROM (SELECT DISTINCT request_id, request_ts FROM registration_request)
+"""
+
+FILL_DEFAULTS_SQL = f"""
+SELECT 'enrollment' AS table_name, enrollment_id AS row_id, CAST(TIMESTAMP '{DEFAULT_AS_OF}' AS DATE) AS row_date
+FROM enrollment
+UNION ALL
+SELECT 'waitlist', waitlist_id, CAST(TIMESTAMP '{DEFAULT_AS_OF}' AS DATE) FROM waitlist
+"""
+
+CONFORM_SCHEDULE_TIMES_SQL = f"""
+SELECT schedule_id, CAST({time_seconds_sql('start_time')} AS INTEGER) AS start_seconds,
+       CAST({time_seconds_sql('end_time')} AS INTEGER) AS end_seconds
+FROM schedule
+"""
+
+DERIVE_COMPUTED_COLUMNS_SQL = """
+SELECT DISTINCT 'student' AS entity, student_id AS entity_id, 'full_name' AS column_name,
+       first_name || ' ' || last_name AS value FROM student
+UNION ALL
+SELECT 'instructor', instructor_id, 'full_name', first_name || ' ' || last_name FROM instructor
+UNION ALL
+SELECT 'course', course_id, 'course_level',
+       CASE WHEN credits >= 4 THEN 'Advanced' WHEN credits = 3 THEN 'Intermediate' ELSE 'Basic' END FROM course
+"""

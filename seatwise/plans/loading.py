@@ -344,3 +344,85 @@ def rebuild_dataset(
     return spark.createDataFrame(
         loader.report, "table_name string, rows_written bigint, rows_quarantined bigint"
     )
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) ----
+# One CTE per table in load order holds its kept rows; each child checks its
+# references against its parents' CTEs. Student and instructor output carry
+# random ciphertext, so only their kept keys are compared, through children.
+
+_TIME_RE = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
+_DAYS = "('monday', 'tuesday', 'wednesday', 'thursday', 'friday', 'saturday', 'sunday')"
+
+
+def _kept_sql(table: str) -> str:
+    rules = V.RULES[table]
+    source = (
+        "(SELECT DISTINCT course_id, unnest(prerequisite_ids) AS prerequisite_course_id FROM course)"
+        if table == "course_prerequisite" else f"(SELECT DISTINCT * FROM {table})"
+    )
+    checks = [f"{c} IS NOT NULL" for c in rules.mandatory]
+    checks += [f"coalesce(length({c}) <= {n}, true)" for c, n in rules.lengths.items()]
+    checks += [f"({c} IS NULL OR regexp_matches({c}, '{_TIME_RE}'))" for c in rules.times]
+    checks += [f"({c} IS NULL OR {c} IN (SELECT {k} FROM kept_{p}))" for c, p, k in rules.references]
+    if table == "schedule":
+        checks.append(f"(day_of_week IS NULL OR lower(rtrim(day_of_week)) IN {_DAYS})")
+    if table == "course":
+        checks.append("coalesce(capacity BETWEEN 5 AND 100, false)")
+    if table == "grade":
+        checks.append("coalesce(grade_point BETWEEN 0.00 AND 4.00, false)")
+    if not rules.is_link:
+        k = rules.key[0]
+        checks.append(f"{k} NOT IN (SELECT {k} FROM {source} GROUP BY {k} HAVING count(*) > 1)")
+    return f"kept_{table} AS (SELECT * FROM {source} WHERE {' AND '.join(checks)})"
+
+
+def _seconds_sql(column: str) -> str:
+    return (
+        f"CAST(CAST(regexp_extract({column}, '{_TIME_RE}', 1) AS INTEGER) * 3600 + "
+        f"CAST(regexp_extract({column}, '{_TIME_RE}', 2) AS INTEGER) * 60 + "
+        f"coalesce(CAST(nullif(regexp_extract({column}, '{_TIME_RE}', 4), '') AS INTEGER), 0) AS INTEGER)"
+    )
+
+
+_KEPT = "WITH " + ",\n".join(_kept_sql(t) for t in LOAD_ORDER)
+
+_OUTPUT_SQL = {
+    "grade": "grade_id, CASE WHEN length(grade_letter) < 2 THEN rpad(grade_letter, 2, ' ') ELSE grade_letter END "
+             "AS grade_letter, grade_point",
+    "schedule": f"schedule_id, day_of_week, {_seconds_sql('start_time')} AS start_time, "
+                f"{_seconds_sql('end_time')} AS end_time",
+    "course": "course_id, semester_id, department_id, instructor_id, course_name, credits, capacity, "
+              "CASE WHEN credits >= 4 THEN 'Advanced' WHEN credits = 3 THEN 'Intermediate' ELSE 'Basic' END "
+              "AS course_level",
+}
+
+
+def _load_sql(table: str) -> str:
+    columns = _OUTPUT_SQL.get(table, ", ".join(OUTPUT_COLUMNS[table]))
+    return f"{_KEPT}\nSELECT {columns} FROM kept_{table}"
+
+
+LOAD_DEPARTMENT_SQL = _load_sql("department")
+LOAD_MAJOR_SQL = _load_sql("major")
+LOAD_SEMESTER_SQL = _load_sql("semester")
+LOAD_GRADE_SQL = _load_sql("grade")
+LOAD_SCHEDULE_SQL = _load_sql("schedule")
+LOAD_COURSE_SQL = _load_sql("course")
+LOAD_COURSE_SCHEDULE_SQL = _load_sql("course_schedule")
+LOAD_COURSE_PREREQUISITE_SQL = _load_sql("course_prerequisite")
+LOAD_ENROLLMENT_SQL = _load_sql("enrollment")
+LOAD_WAITLIST_SQL = _load_sql("waitlist")
+
+
+def _distinct_source(table: str) -> str:
+    if table == "course_prerequisite":
+        return "(SELECT DISTINCT course_id, unnest(prerequisite_ids) AS p FROM course)"
+    return f"(SELECT DISTINCT * FROM {table})"
+
+
+REBUILD_DATASET_SQL = _KEPT + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM kept_{t}) AS rows_written, "
+    f"(SELECT count(*) FROM {_distinct_source(t)}) - (SELECT count(*) FROM kept_{t}) AS rows_quarantined"
+    for t in LOAD_ORDER
+)
