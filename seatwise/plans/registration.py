@@ -221,7 +221,8 @@ def waitlist_promotion(
 # settles a request first; the rest are ranked per course by first attempt.
 
 
-def _register_sql(order_col: str) -> str:
+def register_sql(order_col: str) -> str:
+    """Reference SQL of deciding all requests one at a time in (order_col, request_id) order."""
     messages = " ".join(f"WHEN '{o}' THEN '{m}'" for o, m in MESSAGES.items())
     return f"""
 WITH req AS (SELECT DISTINCT request_id, student_id, course_id, request_ts, {order_col} AS _t
@@ -265,7 +266,7 @@ SELECT *, CASE outcome {messages} END AS message FROM decided
 """
 
 
-REGISTER_BATCH_SQL = _register_sql("request_ts")
+REGISTER_BATCH_SQL = register_sql("request_ts")
 
 REGISTRATION_OUTCOME_SUMMARY_SQL = (
     f"SELECT course_id, outcome, count(*) AS requests FROM ({REGISTER_BATCH_SQL}) GROUP BY course_id, outcome"

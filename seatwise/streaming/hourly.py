@@ -42,12 +42,17 @@ def hourly_counts(stream: DataFrame, max_lateness_hours: int = MAX_LATENESS_HOUR
 
 
 def hourly_course_requests(
-    spark: SparkSession, feed: str, max_lateness_hours: int = MAX_LATENESS_HOURS, available_now: bool = True
+    spark: SparkSession,
+    feed: str,
+    max_lateness_hours: int = MAX_LATENESS_HOURS,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the hourly count over the request files in ``feed``; return the final windows."""
     folder = workspace(spark, "hourly_course_requests", feed)
+    stream = request_stream(spark, feed, max_files_per_trigger=max_files_per_trigger)
     writer = (
-        hourly_counts(request_stream(spark, feed), max_lateness_hours)
+        hourly_counts(stream, max_lateness_hours)
         .writeStream.format("parquet")
         .option("checkpointLocation", folder + "/checkpoint")
         .outputMode("append")

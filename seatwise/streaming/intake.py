@@ -14,6 +14,7 @@ def request_intake(
     feed: str | None = None,
     replay_delay: str = DEFAULT_REPLAY_DELAY,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the feed (default: the request file of ``root``) into a request table.
 
@@ -22,7 +23,8 @@ def request_intake(
     nor repeat a request.
     """
     folder = workspace(spark, "request_intake", feed or root)
-    requests = distinct_requests(request_stream(spark, feed or root), replay_delay)
+    stream = request_stream(spark, feed or root, max_files_per_trigger=max_files_per_trigger)
+    requests = distinct_requests(stream, replay_delay)
     writer = (
         requests.writeStream.format("parquet")
         .option("checkpointLocation", folder + "/checkpoint")
@@ -30,3 +32,7 @@ def request_intake(
     )
     run_to_end(writer, folder + "/requests", available_now)
     return spark.read.schema(RAW_SCHEMAS["registration_request"]).parquet(folder + "/requests")
+
+
+# Reference SQL: every request once, as stored.
+REQUEST_INTAKE_SQL = "SELECT DISTINCT * FROM registration_request"

@@ -26,6 +26,7 @@ from seatwise.operators.registration import (
     course_state,
     outcome_message,
 )
+from seatwise.plans.registration import register_sql
 from seatwise.sources import Tables, read_written, workspace
 from seatwise.streaming.feed import DEFAULT_REPLAY_DELAY, distinct_requests, request_stream, run_to_end
 
@@ -122,6 +123,7 @@ def register_stream(
     limit: int = WAITLIST_LIMIT,
     replay_delay: str = DEFAULT_REPLAY_DELAY,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Decide the request feed (default: the request file of ``root``) continuously.
 
@@ -131,7 +133,8 @@ def register_stream(
     """
     t = Tables(spark, root)
     folder = workspace(spark, "register_stream", feed or root)
-    requests = distinct_requests(request_stream(spark, feed or root), replay_delay)
+    stream = request_stream(spark, feed or root, max_files_per_trigger=max_files_per_trigger)
+    requests = distinct_requests(stream, replay_delay)
     writer = (
         decide_stream(requests, t, limit).writeStream.format("parquet")
         .option("checkpointLocation", folder + "/checkpoint")
@@ -139,3 +142,7 @@ def register_stream(
     )
     run_to_end(writer, folder + "/outcomes", available_now)
     return read_written(spark, folder + "/outcomes")
+
+
+# Reference SQL: the batch decision, in arrival order instead of request time.
+REGISTER_STREAM_SQL = register_sql("received_at")

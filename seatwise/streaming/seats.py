@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seatwise.operators.registration import WAITLIST_LIMIT
 from seatwise.sources import Tables, read_written, workspace
 from seatwise.streaming.feed import DEFAULT_REPLAY_DELAY, run_to_end
-from seatwise.streaming.registration import register_stream
+from seatwise.streaming.registration import REGISTER_STREAM_SQL, register_stream
 
 OUTCOME_STREAM_SCHEMA = (
     "request_id long, student_id long, course_id long, request_ts timestamp_ntz, "
@@ -54,6 +54,7 @@ def seat_availability_stream(
     limit: int = WAITLIST_LIMIT,
     replay_delay: str = DEFAULT_REPLAY_DELAY,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Decide the feed, then keep per-course counts of its outcomes up to date.
 
@@ -62,7 +63,7 @@ def seat_availability_stream(
     a replayed batch after a restart rewrites the same folder. The result
     joins the latest counts with the starting tables.
     """
-    register_stream(spark, root, feed, limit, replay_delay, available_now)
+    register_stream(spark, root, feed, limit, replay_delay, available_now, max_files_per_trigger)
     source = workspace(spark, "register_stream", feed or root) + "/outcomes"
     folder = workspace(spark, "seat_availability_stream", feed or root)
 
@@ -87,3 +88,19 @@ def seat_availability_stream(
         newest = snapshots.select(F.max("batch_id").alias("batch_id"))
         latest = snapshots.join(newest, "batch_id", "left_semi").drop("batch_id")
     return availability(t, latest)
+
+
+# Reference SQL: starting rows plus the outcomes decided in arrival order.
+SEAT_AVAILABILITY_STREAM_SQL = f"""
+WITH o AS ({REGISTER_STREAM_SQL}),
+added AS (SELECT course_id, count(CASE WHEN outcome = 'enrolled' THEN 1 END) AS e,
+                 count(CASE WHEN outcome = 'waitlisted' THEN 1 END) AS w FROM o GROUP BY course_id)
+SELECT c.course_id, c.capacity,
+       CAST(coalesce(en.n, 0) + coalesce(a.e, 0) AS BIGINT) AS enrolled,
+       CAST(coalesce(wl.n, 0) + coalesce(a.w, 0) AS BIGINT) AS waitlisted,
+       CAST(c.capacity - coalesce(en.n, 0) - coalesce(a.e, 0) AS BIGINT) AS remaining_seats
+FROM course c
+LEFT JOIN (SELECT course_id, count(*) AS n FROM enrollment GROUP BY course_id) en ON c.course_id = en.course_id
+LEFT JOIN (SELECT course_id, count(*) AS n FROM waitlist GROUP BY course_id) wl ON c.course_id = wl.course_id
+LEFT JOIN added a ON c.course_id = a.course_id
+"""
