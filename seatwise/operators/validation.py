@@ -139,6 +139,40 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def row_rules(table: str) -> list[tuple[str, Column, Column]]:
+    """(rule, fails, value) for every rule of ``table`` that looks at one row only."""
+    rules = RULES[table]
+    out: list[tuple[str, Column, Column]] = []
+    for c in rules.mandatory:
+        out.append((f"not_null:{c}", F.col(c).isNull(), F.lit(None).cast("string")))
+    for c, limit in rules.lengths.items():
+        out.append((f"length:{c}", F.coalesce(F.length(c) > limit, F.lit(False)), F.col(c)))
+    for c in rules.times:
+        out.append((f"time:{c}", F.col(c).isNotNull() & ~time_readable(c), F.col(c)))
+    if table == "schedule":
+        out.append(("weekday", F.col("day_of_week").isNotNull() & ~weekday_ok("day_of_week"),
+                    F.col("day_of_week")))
+    if table == "course":
+        out.append(("capacity", ~capacity_ok("capacity"), F.col("capacity").cast("string")))
+    if table == "grade":
+        out.append(("grade_point", ~grade_point_ok("grade_point"), F.col("grade_point").cast("string")))
+    return out
+
+
+def check_row_rules(df: DataFrame, table: str) -> DataFrame:
+    """Every row-level violation of ``table`` in one pass over its rows."""
+    rules = RULES[table]
+    found = F.filter(
+        F.array(*[
+            F.when(fails, F.struct(F.lit(rule).alias("rule"), value.cast("string").alias("value")))
+            for rule, fails, value in row_rules(table)
+        ]),
+        lambda p: p.isNotNull(),
+    )
+    hits = df.select(row_key(rules).alias("_key"), F.explode(found).alias("_p"))
+    return violations(hits, table, F.col("_p.rule"), F.col("_key"), F.col("_p.value"))
+
+
 # --- single rules ----------------------------------------------------------
 
 def check_not_null(df: DataFrame, rules: TableRules) -> DataFrame:

@@ -69,21 +69,16 @@ def check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_violations(t: Tables) -> DataFrame:
+    """Every violation of every rule: one pass per table for the row rules,
+    one aggregate per table for its key, one anti join per reference."""
     frames = stored_tables(t)
     parts = []
     for name, rules in V.RULES.items():
         df = frames[name]
-        parts.append(V.check_not_null(df, rules))
+        parts.append(V.check_row_rules(df, name))
         parts.append(V.check_composite_key(df, rules) if rules.is_link else V.check_primary_key(df, rules))
         if rules.references:
             parts.append(V.check_foreign_key(df, rules, frames))
-        if rules.lengths or rules.times:
-            parts.append(V.check_type_bounds(df, rules))
-    parts += [
-        V.check_weekday(frames["schedule"]),
-        V.check_capacity(frames["course"]),
-        V.check_grade_point(frames["grade"]),
-    ]
     return V.union_all(parts)
 
 

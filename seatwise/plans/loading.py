@@ -25,16 +25,12 @@ from pyspark.sql import functions as F
 
 from seatwise.functions import (
     as_of_literal,
-    capacity_ok,
     course_level,
     encrypt,
     encryption_key_column,
     full_name,
-    grade_point_ok,
     pad_letter,
-    time_readable,
     time_to_seconds,
-    weekday_ok,
 )
 from seatwise.operators import validation as V
 from seatwise.plans.reports import DEFAULT_AS_OF
@@ -89,26 +85,6 @@ def fill_default_date(df: DataFrame, table: str, as_of: str | dt.datetime) -> Da
     return df.withColumn(column, F.to_date(as_of_literal(as_of)))
 
 
-def _row_rules(table: str) -> list[tuple[str, Column, Column]]:
-    """(rule, fails, value) checks that look at one row only."""
-    rules = V.RULES[table]
-    out: list[tuple[str, Column, Column]] = []
-    for c in rules.mandatory:
-        out.append((f"not_null:{c}", F.col(c).isNull(), F.lit(None).cast("string")))
-    for c, limit in rules.lengths.items():
-        out.append((f"length:{c}", F.coalesce(F.length(c) > limit, F.lit(False)), F.col(c)))
-    for c in rules.times:
-        out.append((f"time:{c}", F.col(c).isNotNull() & ~time_readable(c), F.col(c)))
-    if table == "schedule":
-        out.append(("weekday", F.col("day_of_week").isNotNull() & ~weekday_ok("day_of_week"),
-                    F.col("day_of_week")))
-    if table == "course":
-        out.append(("capacity", ~capacity_ok("capacity"), F.col("capacity").cast("string")))
-    if table == "grade":
-        out.append(("grade_point", ~grade_point_ok("grade_point"), F.col("grade_point").cast("string")))
-    return out
-
-
 @dataclass
 class TableLoad:
     """A validated table: rows annotated with their problems."""
@@ -160,7 +136,7 @@ def validate(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Table
         rows = rows.join(keys, column, "left")
 
     checks: list[tuple[str, Column, Column, bool]] = [
-        (rule, fails, value, True) for rule, fails, value in _row_rules(table)
+        (rule, fails, value, True) for rule, fails, value in V.row_rules(table)
     ]
     for column, _, _ in rules.references:
         checks.append((f"foreign_key:{column}",

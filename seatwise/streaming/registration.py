@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,7 +28,7 @@ from seatwise.operators.registration import (
     outcome_message,
 )
 from seatwise.plans.registration import register_sql
-from seatwise.sources import Tables, read_written, workspace
+from seatwise.sources import Tables, read_written, workspace, write_table
 from seatwise.streaming.feed import DEFAULT_REPLAY_DELAY, distinct_requests, request_stream, run_to_end
 
 DECIDED_SCHEMA = (
@@ -84,14 +85,38 @@ def _decide_course(limit: int):
     return decide
 
 
-def decide_stream(requests: DataFrame, t: Tables, limit: int = WAITLIST_LIMIT) -> DataFrame:
-    """Outcomes for a stream of distinct requests against the tables of ``t``."""
-    known = t.student.select("student_id").distinct().withColumn("_student_found", F.lit(True))
+def starting_state(spark: SparkSession, t: Tables, folder: str, limit: int) -> dict[str, DataFrame]:
+    """The stream's static side, computed at the first start and written beside the checkpoint.
+
+    Without this, every micro-batch would aggregate the whole enrollment
+    and waitlist tables again. The written copy is re-read per micro-batch
+    (and broadcast when small enough), never recomputed; a restart reuses
+    it, so the stream keeps the starting state it began with.
+    """
+    frames = {
+        "enrolled_pairs": _pair_flags(t.enrollment, "_enrolled"),
+        "waiting_pairs": _pair_flags(t.waitlist, "_waiting_pair"),
+        "course_state": course_state(t.course, t.enrollment, t.waitlist, limit),
+        "known_students": t.student.select("student_id").distinct().withColumn("_student_found", F.lit(True)),
+    }
+    out = {}
+    for name, df in frames.items():
+        path = f"{folder}/starting_state/{name}"
+        try:
+            out[name] = read_written(spark, path)
+        except AnalysisException:  # first start: nothing written yet
+            write_table(df, path)
+            out[name] = read_written(spark, path)
+    return out
+
+
+def decide_stream(requests: DataFrame, state: dict[str, DataFrame], limit: int = WAITLIST_LIMIT) -> DataFrame:
+    """Outcomes for a stream of distinct requests against the starting state."""
     flagged = (
-        requests.join(_pair_flags(t.enrollment, "_enrolled"), ["course_id", "student_id"], "left")
-        .join(_pair_flags(t.waitlist, "_waiting_pair"), ["course_id", "student_id"], "left")
-        .join(course_state(t.course, t.enrollment, t.waitlist, limit), "course_id", "left")
-        .join(known, "student_id", "left")
+        requests.join(state["enrolled_pairs"], ["course_id", "student_id"], "left")
+        .join(state["waiting_pairs"], ["course_id", "student_id"], "left")
+        .join(state["course_state"], "course_id", "left")
+        .join(state["known_students"], "student_id", "left")
     )
     static = (
         F.when(F.col("_enrolled"), F.lit("already_enrolled"))
@@ -133,10 +158,11 @@ def register_stream(
     """
     t = Tables(spark, root)
     folder = workspace(spark, "register_stream", feed or root)
+    state = starting_state(spark, t, folder, limit)
     stream = request_stream(spark, feed or root, max_files_per_trigger=max_files_per_trigger)
     requests = distinct_requests(stream, replay_delay)
     writer = (
-        decide_stream(requests, t, limit).writeStream.format("parquet")
+        decide_stream(requests, state, limit).writeStream.format("parquet")
         .option("checkpointLocation", folder + "/checkpoint")
         .outputMode("append")
     )
