@@ -19,6 +19,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+MIN_BUCKETS, MAX_BUCKETS = 32, 512
+
+
+def default_buckets(df: DataFrame) -> int:
+    """Salt buckets: the shuffle partition count, kept within [32, 512].
+
+    More buckets spread a hot group over more tasks; the cap keeps the
+    per-group candidate set (buckets x bound rows) small.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, partitions))
+
+
 def bounded_rank(
     df: DataFrame,
     group: str,
@@ -28,14 +41,16 @@ def bounded_rank(
     *,
     rank_col: str = "_k",
     eligible: Column | None = None,
-    buckets: int = 32,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: the rank within ``group`` by ``order`` (a total order)
     for rows ranked at most ``bound``, null for every other row.
 
     Only rows where ``eligible`` holds (default: all) are ranked. ``spread``
-    names a column hashed into salt buckets, one that varies inside a group.
+    names a column hashed into salt buckets, one that varies inside a group;
+    ``buckets`` defaults to ``default_buckets``.
     """
+    buckets = buckets or default_buckets(df)
     ok = F.lit(True) if eligible is None else F.coalesce(eligible, F.lit(False))
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(buckets))).withColumn("_ok", ok)
     in_bucket = Window.partitionBy(group, "_salt", "_ok").orderBy(*order)

@@ -100,7 +100,7 @@ def decide_pairs(
     *,
     limit: int = WAITLIST_LIMIT,
     order_col: str = "request_ts",
-    salt_buckets: int = 32,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """One row per (course_id, student_id) pair of ``requests`` (both ids
     non-null) with the decision of its first attempt: _first_id,
@@ -155,7 +155,7 @@ def decide_requests(
     *,
     limit: int = WAITLIST_LIMIT,
     order_col: str = "request_ts",
-    salt_buckets: int = 32,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Decide every request once; replayed rows of a request_id are exact copies.
 
