@@ -24,6 +24,18 @@ from seatwise.sources.workspace import ensure_checkpoint_dir
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
+def _numbered_partitions(df: DataFrame, order_by: list, n: int) -> DataFrame:
+    """Range partitions sorted by ``order_by``, each row tagged (_part, _pos), checkpointed."""
+    return (
+        df.repartitionByRange(n, *order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+        .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
+        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
+    )
+
+
 def consecutive_ids(
     df: DataFrame,
     order_by: list[str],
@@ -41,14 +53,7 @@ def consecutive_ids(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
-    )
+    ranged = _numbered_partitions(df, order_by, n)
     # One row per non-empty partition: at most ``n`` rows.
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,3 +66,37 @@ def consecutive_ids(
         .withColumn(id_col, (first + F.col("_offset") + F.col("_pos")).cast("bigint"))
         .drop("_mid", "_part", "_pos", "_offset")
     )
+
+
+def positions_within(
+    df: DataFrame,
+    group: list[str],
+    order_by: list,
+    position_col: str = "position",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``position_col`` = 1, 2, ... within each ``group``, following ``order_by``.
+
+    The same result as ``row_number()`` over ``partitionBy(group)``, but a
+    group is never sent whole to one task: range partitioning on
+    (group, order) splits a large group over several partitions, and each
+    piece is shifted by the rows of its group in earlier partitions. The
+    per-(partition, group) counts have at most partitions + groups rows.
+    ``group + order_by`` must be unique per row.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = _numbered_partitions(df, [*group, *order_by], n)
+    pieces = ranged.groupBy("_part", *group).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
+    )
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        "_part", *group, "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+    )
+    return (
+        ranged.join(offsets, ["_part", *group])
+        .withColumn(position_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+        .drop("_mid", "_part", "_pos", "_offset", "_first")
+    )

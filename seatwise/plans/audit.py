@@ -7,10 +7,11 @@ them all, writes the full list, and returns counts per table and rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.operators import validation as V
+from seatwise.operators.identity import positions_within
 from seatwise.sources import Tables, read_written, workspace, write_table
 
 WAITLIST_LIMIT = 15
@@ -169,13 +170,15 @@ def waitlist_order() -> list:
 
 
 def waitlist_renumbering(spark: SparkSession, root: str) -> DataFrame:
-    """New priorities 1..n per course, following (priority, request_date, waitlist_id)."""
-    w = Tables(spark, root).waitlist
-    order = Window.partitionBy("course_id").orderBy(*waitlist_order())
-    return w.select(
+    """New priorities 1..n per course, following (priority, request_date, waitlist_id).
+
+    Positions come from ``positions_within``, so a course with a very long
+    waitlist is numbered by several tasks rather than one.
+    """
+    w = Tables(spark, root).waitlist.select("waitlist_id", "course_id", "student_id", "priority", "request_date")
+    return positions_within(w, ["course_id"], waitlist_order(), "new_priority").select(
         "waitlist_id", "course_id", "student_id",
-        F.col("priority").alias("old_priority"),
-        F.row_number().over(order).cast("int").alias("new_priority"),
+        F.col("priority").alias("old_priority"), "new_priority",
     )
 
 

@@ -28,3 +28,16 @@ def test_start_may_be_a_column(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k long")
     assert consecutive_ids(df, ["k"], 1, "seq", partitions=3).count() == 0
+
+
+def test_positions_within_groups_match_row_number(spark):
+    from pyspark.sql import Window
+
+    from seatwise.operators.identity import positions_within
+    # Made-up rows: one group holds most rows, others are tiny, priorities repeat.
+    rows = [(i, 1 if i % 10 else i % 7, (i * 31) % 50) for i in range(1, 3001)]
+    df = spark.createDataFrame(rows, "id long, grp long, prio int")
+    got = positions_within(df, ["grp"], ["prio", "id"], "pos", partitions=7)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("grp").orderBy("prio", "id")))
+    assert sorted(map(tuple, got.select("id", "pos").collect())) == sorted(
+        map(tuple, want.select("id", "pos").collect()))
