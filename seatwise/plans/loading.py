@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -211,6 +213,7 @@ class Loader:
         self._key_frame = spark.createDataFrame([(key or os.urandom(16),)], "key binary")
         self._loaded: dict[str, DataFrame] = {}
         self.report: list[tuple[str, int, int]] = []
+        self._lock = threading.Lock()
 
     def raw(self, table: str) -> DataFrame:
         if table == "course_prerequisite":
@@ -258,9 +261,11 @@ class Loader:
             ).first()
         finally:
             annotated.unpersist()
-        self._loaded[table] = read_written(self.spark, table_path)
-        self.report.append((table, int(counts["written"]), int(counts["quarantined"])))
-        return self._loaded[table]
+        written = read_written(self.spark, table_path)
+        with self._lock:
+            self._loaded[table] = written
+            self.report.append((table, int(counts["written"]), int(counts["quarantined"])))
+        return written
 
 
 def _load_job(table: str):
@@ -315,11 +320,26 @@ def rebuild_dataset(
     """
     target = target or workspace(spark, "rebuild_dataset", root)
     loader = Loader(spark, root, target, key=key, as_of=as_of, on_error=on_error)
+    if on_error == "fail":
+        for table in LOAD_ORDER:
+            loader.load(table)
+    else:
+        # Tables of one level have no reference between them, so their jobs
+        # run side by side; each level starts once its parents are written.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for level in load_levels():
+                list(pool.map(loader.load, level))
+    rows = sorted(loader.report, key=lambda r: LOAD_ORDER.index(r[0]))
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_quarantined bigint")
+
+
+def load_levels() -> list[list[str]]:
+    """LOAD_ORDER cut into levels: a table's parents all sit in earlier levels."""
+    level: dict[str, int] = {}
     for table in LOAD_ORDER:
-        loader.load(table)
-    return spark.createDataFrame(
-        loader.report, "table_name string, rows_written bigint, rows_quarantined bigint"
-    )
+        parents = [p for _, p, _ in V.RULES[table].references if p != table]
+        level[table] = 1 + max((level[p] for p in parents), default=-1)
+    return [[t for t in LOAD_ORDER if level[t] == n] for n in range(max(level.values()) + 1)]
 
 
 # --- reference SQL (DuckDB dialect, tables as views under their names) ----
