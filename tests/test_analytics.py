@@ -1,6 +1,5 @@
 """Analytics jobs against their reference SQL; approximate jobs within their stated error."""
 
-import duckdb
 import pytest
 
 from seatwise.plans import analytics as A
