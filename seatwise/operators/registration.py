@@ -160,14 +160,17 @@ def decide_requests(
     """Decide every request once; replayed rows of a request_id are exact copies.
 
     The order is (``order_col``, request_id): request time for batches,
-    arrival time for the live feed. Requests with a null id can only be
+    arrival time for the live feed. Replays are dropped first, hashed on
+    request_id, which spreads evenly. Requests with a null id can only be
     refused for an unknown course or student, so they skip the pair logic;
     the others go through ``decide_pairs`` and take their pair's decision
-    back by an equi-join on (course_id, student_id). Replays are dropped
-    after that join, inside partitions already clustered by the pair.
+    back by an equi-join on (course_id, student_id). Nothing after that join
+    needs its partitioning, so adaptive execution may split a pair that
+    holds a large share of all requests.
     """
     cols = ["request_id", "student_id", "course_id", "request_ts"]
-    reqs = requests.select(*cols, *([order_col] if order_col not in cols else []))
+    reqs = requests.select(*cols, *([order_col] if order_col not in cols else [])).dropDuplicates(
+        ["request_id"])
     keyed = reqs.where(F.col("course_id").isNotNull() & F.col("student_id").isNotNull())
     loose = reqs.where(F.col("course_id").isNull() | F.col("student_id").isNull())
 
@@ -187,13 +190,11 @@ def decide_requests(
         keyed.join(pairs, ["course_id", "student_id"])
         .select(*cols, outcome.alias("outcome"),
                 F.when(is_first, F.col("_first_priority")).cast("int").alias("priority"))
-        .dropDuplicates(["course_id", "student_id", "request_id"])
     )
 
     courses = course.select("course_id").distinct().withColumn("_course_found", F.lit(True))
     refused = (
-        loose.dropDuplicates(["request_id"])
-        .join(courses, "course_id", "left")
+        loose.join(courses, "course_id", "left")
         .select(
             *cols,
             F.when(F.col("_course_found").isNull(), F.lit("course_not_found"))
