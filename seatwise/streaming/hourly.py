@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.sources import read_written, workspace
-from seatwise.streaming.feed import request_stream, run_to_end
+from seatwise.streaming.feed import REQUEST_FILES, request_stream, run_to_end
 
 MAX_LATENESS_HOURS = 48
 
@@ -47,10 +47,11 @@ def hourly_course_requests(
     max_lateness_hours: int = MAX_LATENESS_HOURS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    pattern: str = REQUEST_FILES,
 ) -> DataFrame:
     """Run the hourly count over the request files in ``feed``; return the final windows."""
     folder = workspace(spark, "hourly_course_requests", feed)
-    stream = request_stream(spark, feed, max_files_per_trigger=max_files_per_trigger)
+    stream = request_stream(spark, feed, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
     writer = (
         hourly_counts(stream, max_lateness_hours)
         .writeStream.format("parquet")
