@@ -48,6 +48,14 @@ def _pair_flags(df: DataFrame, flag: str) -> DataFrame:
 
 
 def _decide_course(limit: int):
+    """Per-course step: decide a course's new requests in arrival order.
+
+    Requests are walked one by one only while a seat or a waitlist place is
+    left; once the course and its waitlist are full, every later request is
+    refused unless its student is already in, which is decided for the rest
+    of the frame at once.
+    """
+
     def decide(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(frames), ignore_index=True).sort_values(["received_at", "request_id"])
         if state.exists:
@@ -58,8 +66,15 @@ def _decide_course(limit: int):
         seats = int(rows["_seats"].iloc[0])
         already_waiting = int(rows["_waiting"].iloc[0])
         enrolled_set, waiting_set = set(enrolled), set(waiting)
+        students = rows["student_id"].tolist()
         outcomes, priorities = [], []
-        for student in rows["student_id"].tolist():
+
+        def full() -> bool:
+            return len(enrolled) >= seats and already_waiting + len(waiting) >= limit
+
+        i = 0
+        while i < len(students) and not full():
+            student = students[i]
             if student in enrolled_set:
                 outcomes.append("already_enrolled"); priorities.append(None)
             elif student in waiting_set:
@@ -67,11 +82,16 @@ def _decide_course(limit: int):
             elif len(enrolled) < seats:
                 enrolled.append(student); enrolled_set.add(student)
                 outcomes.append("enrolled"); priorities.append(None)
-            elif already_waiting + len(waiting) < limit:
+            else:
                 waiting.append(student); waiting_set.add(student)
                 outcomes.append("waitlisted"); priorities.append(already_waiting + len(waiting))
-            else:
-                outcomes.append("rejected_full"); priorities.append(None)
+            i += 1
+        rest = rows["student_id"].iloc[i:]
+        tail = pd.Series("rejected_full", index=rest.index, dtype=object)
+        tail[rest.isin(waiting_set)] = "already_waitlisted"
+        tail[rest.isin(enrolled_set)] = "already_enrolled"
+        outcomes.extend(tail.tolist())
+        priorities.extend([None] * len(rest))
         state.update((enrolled, waiting))
         yield pd.DataFrame({
             "request_id": rows["request_id"].to_numpy(),
