@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seatwise.functions import (
     as_of_literal,
@@ -36,7 +37,8 @@ from seatwise.functions import (
 )
 from seatwise.operators import validation as V
 from seatwise.plans.reports import DEFAULT_AS_OF
-from seatwise.sources import Tables, read_written, workspace, write_table
+from seatwise.operators.identity import consecutive_ids
+from seatwise.sources import RAW_SCHEMAS, Tables, read_written, workspace, write_table
 
 # Order of a full rebuild: every parent before its children.
 LOAD_ORDER = (
@@ -304,6 +306,37 @@ load_enrollment = _load_job("enrollment")
 load_waitlist = _load_job("waitlist")
 
 
+def insert_rows(
+    spark: SparkSession,
+    table: str,
+    columns: list[str],
+    rows: list[tuple],
+    existing: DataFrame | None = None,
+    as_of: str | dt.datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Rows given with a column list, shaped as the raw table.
+
+    Like an insert with a column list: an omitted key column gets
+    consecutive ids in the order the rows are listed, continuing after the
+    largest id of ``existing``; an omitted date column with a default gets
+    the date of ``as_of``; any other omitted column is null. The result goes
+    through the same validated load as any other input.
+    """
+    schema = RAW_SCHEMAS[table]
+    given = T.StructType([schema[c] for c in columns] + [T.StructField("_ordinal", T.LongType())])
+    df = spark.createDataFrame([(*row, i) for i, row in enumerate(rows)], given)
+    key = V.RULES[table].key[0]
+    if key not in columns and not V.RULES[table].is_link:
+        start = 1 if existing is None else existing.select(
+            (F.coalesce(F.max(key), F.lit(0)) + 1).alias("next")).scalar()
+        df = consecutive_ids(df, ["_ordinal"], start, key)
+    df = fill_default_date(df, table, as_of)
+    return df.select(*[
+        F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])
+
+
 def rebuild_dataset(
     spark: SparkSession,
     root: str,

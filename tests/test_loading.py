@@ -113,3 +113,20 @@ def test_same_plain_text_gives_different_ciphertext(spark, tiny):
 def test_omitted_date_takes_the_run_date(spark, tiny):
     rows = L.load_enrollment(spark, tiny, key=KEY, omit_dates=True, as_of="2026-08-20 12:00:00").collect()
     assert {r.enrollment_date for r in rows} <= {dt.date(2026, 8, 20)}
+
+
+def test_insert_rows_with_a_column_list(spark):
+    existing = spark.createDataFrame([(7, 1, 1, None, dt.date(2026, 1, 1))], RAW_SCHEMAS["enrollment"])
+    # Made-up rows listed without ids, grades or dates.
+    rows = L.insert_rows(spark, "enrollment", ["student_id", "course_id"], [(3, 10), (1, 10), (2, 11)],
+                         existing=existing, as_of="2026-08-20 12:00:00")
+    got = [tuple(r) for r in rows.orderBy("enrollment_id").collect()]
+    assert got == [(8, 3, 10, None, dt.date(2026, 8, 20)), (9, 1, 10, None, dt.date(2026, 8, 20)),
+                   (10, 2, 11, None, dt.date(2026, 8, 20))]
+    assert rows.columns == RAW_SCHEMAS["enrollment"].fieldNames()
+
+
+def test_insert_rows_keeps_explicit_null_dates(spark):
+    rows = L.insert_rows(spark, "waitlist", ["waitlist_id", "student_id", "course_id", "request_date", "priority"],
+                         [(1, 5, 9, None, 1)])
+    assert rows.first().request_date is None
