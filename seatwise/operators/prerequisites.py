@@ -75,10 +75,13 @@ def longest_chain(course_ids: DataFrame, edges: DataFrame, reached: DataFrame,
                   materialize: Materialize) -> DataFrame:
     """depth per course: 0 without edges, else 1 + the deepest prerequisite.
 
-    A course from which a cycle can be reached gets null. For the others
-    the graph below them is acyclic, and depth is found by relaxing all
-    edges level by level until no value changes (at most longest-chain + 1
-    rounds). A prerequisite that is no course row has depth 0.
+    A course from which a cycle can be reached gets null. Below the others
+    the graph is acyclic, and the longest chain is found by doubling over
+    the reachable pairs: after round i, ``_len`` holds for each pair the
+    longest path of at most 2^i edges, via
+    len(c, p) = max(len(c, p), len(c, x) + len(x, p)). The loop stops when
+    no length grows, after about log2(longest chain) + 1 rounds. A
+    prerequisite that is no course row is a leaf.
     """
     on_cycle = cycles(reached).select(F.col("course_id").alias("_node"))
     reaches_cycle = (
@@ -87,29 +90,35 @@ def longest_chain(course_ids: DataFrame, edges: DataFrame, reached: DataFrame,
         .unionByName(on_cycle.select(F.col("_node").alias("course_id")))
         .distinct()
     )
-    nodes = course_ids.select("course_id").distinct().join(reaches_cycle, "course_id", "left_anti")
-    acyclic = edges.join(reaches_cycle, "course_id", "left_anti")
-
-    depth = materialize(nodes.withColumn("depth", F.lit(0)), "depth_0")
+    pairs = reached.join(reaches_cycle, "course_id", "left_anti").select(
+        "course_id", "prerequisite_course_id"
+    )
+    longest = materialize(
+        pairs.join(edges.withColumn("_len", F.lit(1)), ["course_id", "prerequisite_course_id"], "left")
+        .select("course_id", "prerequisite_course_id", F.coalesce("_len", F.lit(0)).alias("_len")),
+        "length_0",
+    )
     rounds = 0
     while True:
         rounds += 1
-        below = (
-            acyclic.join(depth.select(F.col("course_id").alias("prerequisite_course_id"),
-                                      F.col("depth").alias("_d")),
-                         "prerequisite_course_id", "left")
-            .groupBy("course_id")
-            .agg((F.max(F.coalesce("_d", F.lit(0))) + 1).alias("_new"))
+        head = longest.where(F.col("_len") > 0).select(
+            "course_id", F.col("prerequisite_course_id").alias("_via"), F.col("_len").alias("_a"))
+        tail = longest.where(F.col("_len") > 0).select(
+            F.col("course_id").alias("_via"), "prerequisite_course_id", F.col("_len").alias("_b"))
+        through = head.join(tail, "_via").groupBy("course_id", "prerequisite_course_id").agg(
+            F.max(F.col("_a") + F.col("_b")).alias("_through"))
+        updated = longest.join(through, ["course_id", "prerequisite_course_id"], "left").select(
+            "course_id", "prerequisite_course_id",
+            F.greatest("_len", F.coalesce("_through", F.lit(0))).alias("_len"),
+            (F.coalesce("_through", F.lit(0)) > F.col("_len")).alias("_grew"),
         )
-        updated = depth.join(below, "course_id", "left").select(
-            "course_id", F.greatest("depth", F.coalesce("_new", F.lit(0))).alias("depth"),
-            (F.coalesce("_new", F.lit(0)) > F.col("depth")).alias("_changed"),
-        )
-        updated = materialize(updated, f"depth_{rounds}")
-        depth = updated.select("course_id", "depth")
-        if updated.where("_changed").isEmpty():
+        updated = materialize(updated, f"length_{rounds}")
+        longest = updated.select("course_id", "prerequisite_course_id", "_len")
+        if updated.where("_grew").isEmpty():
             break
-    cyclic = reaches_cycle.join(course_ids.select("course_id").distinct(), "course_id").withColumn(
-        "depth", F.lit(None).cast("int")
-    )
-    return depth.select("course_id", F.col("depth").cast("int")).unionByName(cyclic)
+    deepest = longest.groupBy("course_id").agg(F.max("_len").alias("_deepest"))
+    courses = course_ids.select("course_id").distinct()
+    acyclic = courses.join(reaches_cycle, "course_id", "left_anti").join(deepest, "course_id", "left").select(
+        "course_id", F.coalesce("_deepest", F.lit(0)).cast("int").alias("depth"))
+    cyclic = reaches_cycle.join(courses, "course_id").withColumn("depth", F.lit(None).cast("int"))
+    return acyclic.unionByName(cyclic)
