@@ -1,11 +1,11 @@
 """Prerequisite graph: reachability with shortest chains, cycles, longest chains.
 
 Edges run from a course row to each distinct entry of its prerequisite list.
-Both searches advance one level per step with joins over the whole edge
-list, so every step is a distributed job; the driver only loops over levels
-(bounded by the longest chain), never over rows. Each level is written to
-the workspace and read back, which keeps lineage one level deep and lets a
-lost executor recompute only the current step.
+The closure advances one breadth-first level per step; the longest chain
+doubles path lengths over the reachable pairs. Every step is a distributed
+job of joins and aggregates; the driver only loops over steps, never over
+rows. Each step is written to the workspace and read back, which keeps
+lineage one step deep and lets a lost executor recompute only that step.
 """
 
 from __future__ import annotations
