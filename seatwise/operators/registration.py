@@ -13,6 +13,7 @@ A request for (student, course) is decided, in order, as:
 Courses are independent and counts only grow, so a rank per course replaces
 the sequential loop. The whole batch is one plan:
 
+* replays are dropped, hashed on request_id;
 * requests collapse to (course, student) pairs with their first attempt
   (a partial aggregate, so a student hammering one course costs one row per
   map task);
