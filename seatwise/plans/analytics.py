@@ -315,7 +315,9 @@ def course_demand_forecast(
     offerings of the same title in the same department that ended before
     ``as_of``; the forecast is the mean demand of the latest ``history`` of
     them, or, without any, the mean demand of the department's past
-    offerings. forecast_ratio compares the forecast with capacity.
+    offerings (0 without those either). past_offerings is the number of
+    same-title offerings used, at most ``history``; forecast_ratio compares
+    the forecast with capacity.
     """
     t = Tables(spark, root)
     now = as_of_literal(as_of)
@@ -536,3 +538,28 @@ SELECT course_id, CAST(count(*) AS DOUBLE) AS approx_requests FROM {_REQUESTS}
 WHERE course_id IS NOT NULL GROUP BY course_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM {_REQUESTS})
 """
+
+COURSE_DEMAND_FORECAST_SQL = f"""
+WITH offerings AS (
+  SELECT c.course_id, c.semester_id, c.department_id, c.course_name, c.capacity, s.start_date, s.end_date,
+         CAST(greatest(coalesce(e.n, 0), coalesce(r.n, 0)) AS DOUBLE) AS demand
+  FROM course c JOIN semester s ON c.semester_id = s.semester_id
+  LEFT JOIN (SELECT course_id, count(*) AS n FROM enrollment GROUP BY course_id) e ON c.course_id = e.course_id
+  LEFT JOIN (SELECT course_id, count(DISTINCT student_id) AS n FROM {_REQUESTS} GROUP BY course_id) r
+    ON c.course_id = r.course_id),
+past AS (SELECT * FROM offerings WHERE CAST(end_date AS TIMESTAMP) < TIMESTAMP '{DEFAULT_AS_OF}'),
+by_title AS (
+  SELECT department_id, course_name, avg(demand) AS title_mean, count(*) AS used FROM (
+    SELECT *, row_number() OVER (PARTITION BY department_id, course_name
+                                 ORDER BY start_date DESC, course_id DESC) AS n FROM past)
+  WHERE n <= 3 GROUP BY department_id, course_name),
+by_dept AS (SELECT department_id, avg(demand) AS dept_mean FROM past GROUP BY department_id)
+SELECT o.course_id, o.semester_id, o.department_id, o.course_name, o.capacity,
+       CAST(coalesce(t.used, 0) AS BIGINT) AS past_offerings,
+       coalesce(t.title_mean, d.dept_mean, 0.0) AS forecast_requests,
+       CASE WHEN o.capacity > 0 THEN coalesce(t.title_mean, d.dept_mean, 0.0) / o.capacity END AS forecast_ratio
+FROM offerings o
+LEFT JOIN by_title t ON o.department_id = t.department_id AND o.course_name = t.course_name
+LEFT JOIN by_dept d ON o.department_id = d.department_id
+WHERE CAST(o.start_date AS TIMESTAMP) > TIMESTAMP '{DEFAULT_AS_OF}'
+"""

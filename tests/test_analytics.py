@@ -24,6 +24,7 @@ CASES = [
     (A.course_demand_ranking, A.COURSE_DEMAND_RANKING_SQL),
     (A.heavy_requesters, A.HEAVY_REQUESTERS_SQL),
     (A.approx_top_requested_courses, A.APPROX_TOP_REQUESTED_COURSES_SQL),
+    (A.course_demand_forecast, A.COURSE_DEMAND_FORECAST_SQL),
 ]
 
 
