@@ -221,18 +221,29 @@ def waitlist_promotion(
 # settles a request first; the rest are ranked per course by first attempt.
 
 
-def register_sql(order_col: str) -> str:
-    """Reference SQL of deciding all requests one at a time in (order_col, request_id) order."""
+def register_sql(
+    order_col: str,
+    requests: str = "registration_request",
+    enrollment: str = "enrollment",
+    waitlist: str = "waitlist",
+) -> str:
+    """Reference SQL of deciding requests one at a time in (order_col, request_id) order.
+
+    ``requests``, ``enrollment`` and ``waitlist`` name the tables (or
+    parenthesised subqueries) to decide and to start from.
+    """
     messages = " ".join(f"WHEN '{o}' THEN '{m}'" for o, m in MESSAGES.items())
     return f"""
 WITH req AS (SELECT DISTINCT request_id, student_id, course_id, request_ts, {order_col} AS _t
-             FROM registration_request),
-ep AS (SELECT DISTINCT student_id, course_id FROM enrollment),
-wp AS (SELECT DISTINCT student_id, course_id FROM waitlist),
+             FROM {requests} q),
+ep AS (SELECT DISTINCT student_id, course_id FROM {enrollment} x),
+wp AS (SELECT DISTINCT student_id, course_id FROM {waitlist} x),
 cs AS (SELECT c.course_id, greatest(c.capacity - coalesce(e.n, 0), 0) AS seats, coalesce(w.n, 0) AS waiting
        FROM course c
-       LEFT JOIN (SELECT course_id, count(*) AS n FROM enrollment GROUP BY course_id) e ON c.course_id = e.course_id
-       LEFT JOIN (SELECT course_id, count(*) AS n FROM waitlist GROUP BY course_id) w ON c.course_id = w.course_id),
+       LEFT JOIN (SELECT course_id, count(*) AS n FROM {enrollment} x GROUP BY course_id) e
+         ON c.course_id = e.course_id
+       LEFT JOIN (SELECT course_id, count(*) AS n FROM {waitlist} x GROUP BY course_id) w
+         ON c.course_id = w.course_id),
 st AS (SELECT DISTINCT student_id FROM student),
 flag AS (
   SELECT r.*, cs.seats, cs.waiting,
@@ -302,3 +313,22 @@ ranked AS (
   FROM eligible e JOIN seats s ON e.course_id = s.course_id)
 SELECT waitlist_id, course_id, student_id, priority, CAST(k AS INTEGER) AS promotion_rank FROM ranked WHERE k <= seats
 """
+
+
+def _increment_sql(cutoff: str) -> str:
+    early = register_sql("request_ts", f"(SELECT * FROM registration_request WHERE received_at < TIMESTAMP '{cutoff}')")
+    state = "(SELECT student_id, course_id FROM {table} UNION ALL SELECT student_id, course_id FROM early WHERE outcome = '{outcome}')"
+    return (
+        f"WITH early AS ({early})\n"
+        + "SELECT * FROM ("
+        + register_sql(
+            "request_ts",
+            f"(SELECT * FROM registration_request WHERE received_at >= TIMESTAMP '{cutoff}')",
+            state.format(table="enrollment", outcome="enrolled"),
+            state.format(table="waitlist", outcome="waitlisted"),
+        )
+        + ")"
+    )
+
+
+REGISTER_INCREMENT_SQL = _increment_sql(DEFAULT_CUTOFF)

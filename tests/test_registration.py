@@ -20,6 +20,7 @@ SQL_CASES = [
     (R.registration_outcome_summary, R.REGISTRATION_OUTCOME_SUMMARY_SQL),
     (R.apply_outcomes, R.APPLY_OUTCOMES_SQL),
     (R.waitlist_promotion, R.WAITLIST_PROMOTION_SQL),
+    (R.register_increment, R.REGISTER_INCREMENT_SQL),
 ]
 
 
