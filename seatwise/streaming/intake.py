@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.sources import RAW_SCHEMAS, workspace
-from seatwise.streaming.feed import DEFAULT_REPLAY_DELAY, distinct_requests, request_stream, run_to_end
+from seatwise.streaming.feed import (
+    DEFAULT_REPLAY_DELAY,
+    REQUEST_FILES,
+    distinct_requests,
+    request_stream,
+    run_to_end,
+)
 
 
 def request_intake(
@@ -15,6 +21,7 @@ def request_intake(
     replay_delay: str = DEFAULT_REPLAY_DELAY,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    pattern: str = REQUEST_FILES,
 ) -> DataFrame:
     """Stream the feed (default: the request file of ``root``) into a request table.
 
@@ -23,7 +30,7 @@ def request_intake(
     nor repeat a request.
     """
     folder = workspace(spark, "request_intake", feed or root)
-    stream = request_stream(spark, feed or root, max_files_per_trigger=max_files_per_trigger)
+    stream = request_stream(spark, feed or root, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
     requests = distinct_requests(stream, replay_delay)
     writer = (
         requests.writeStream.format("parquet")

@@ -29,7 +29,13 @@ from seatwise.operators.registration import (
 )
 from seatwise.plans.registration import register_sql
 from seatwise.sources import Tables, read_written, workspace, write_table
-from seatwise.streaming.feed import DEFAULT_REPLAY_DELAY, distinct_requests, request_stream, run_to_end
+from seatwise.streaming.feed import (
+    DEFAULT_REPLAY_DELAY,
+    REQUEST_FILES,
+    distinct_requests,
+    request_stream,
+    run_to_end,
+)
 
 DECIDED_SCHEMA = (
     "request_id long, student_id long, course_id long, request_ts timestamp_ntz, "
@@ -169,6 +175,7 @@ def register_stream(
     replay_delay: str = DEFAULT_REPLAY_DELAY,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    pattern: str = REQUEST_FILES,
 ) -> DataFrame:
     """Decide the request feed (default: the request file of ``root``) continuously.
 
@@ -179,7 +186,7 @@ def register_stream(
     t = Tables(spark, root)
     folder = workspace(spark, "register_stream", feed or root)
     state = starting_state(spark, t, folder, limit)
-    stream = request_stream(spark, feed or root, max_files_per_trigger=max_files_per_trigger)
+    stream = request_stream(spark, feed or root, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
     requests = distinct_requests(stream, replay_delay)
     writer = (
         decide_stream(requests, state, limit).writeStream.format("parquet")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seatwise.operators.registration import WAITLIST_LIMIT
 from seatwise.sources import Tables, read_written, workspace
-from seatwise.streaming.feed import DEFAULT_REPLAY_DELAY, run_to_end
+from seatwise.streaming.feed import DEFAULT_REPLAY_DELAY, REQUEST_FILES, run_to_end
 from seatwise.streaming.registration import REGISTER_STREAM_SQL, register_stream
 
 OUTCOME_STREAM_SCHEMA = (
@@ -55,6 +55,7 @@ def seat_availability_stream(
     replay_delay: str = DEFAULT_REPLAY_DELAY,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    pattern: str = REQUEST_FILES,
 ) -> DataFrame:
     """Decide the feed, then keep per-course counts of its outcomes up to date.
 
@@ -63,7 +64,7 @@ def seat_availability_stream(
     a replayed batch after a restart rewrites the same folder. The result
     joins the latest counts with the starting tables.
     """
-    register_stream(spark, root, feed, limit, replay_delay, available_now, max_files_per_trigger)
+    register_stream(spark, root, feed, limit, replay_delay, available_now, max_files_per_trigger, pattern)
     source = workspace(spark, "register_stream", feed or root) + "/outcomes"
     folder = workspace(spark, "seat_availability_stream", feed or root)
 
