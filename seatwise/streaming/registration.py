@@ -4,7 +4,7 @@ Requests are decided one at a time in arrival order (received_at,
 request_id) with the batch rules. Stream-static joins settle everything
 that depends only on the starting tables (already enrolled or waiting,
 unknown course, unknown student); the rest is decided per course by
-``applyInPandasWithState``. The state of a course is the students it
+``applyInPandasWithState``, through which all requests flow once. The state of a course is the students it
 enrolled and waitlisted during the run, at most its free seats plus the
 waitlist limit, so state stays small; unknown courses keep no state.
 
@@ -56,14 +56,29 @@ def _pair_flags(df: DataFrame, flag: str) -> DataFrame:
 def _decide_course(limit: int):
     """Per-course step: decide a course's new requests in arrival order.
 
-    Requests are walked one by one only while a seat or a waitlist place is
-    left; once the course and its waitlist are full, every later request is
-    refused unless its student is already in, which is decided for the rest
-    of the frame at once.
+    Requests already settled by the starting state (``_static``) pass
+    through and touch no state; a group with nothing else, such as an
+    unknown or null course, stores no state at all. The others are walked
+    one by one only while a seat or a waitlist place is left; once the
+    course and its waitlist are full, every later request is refused unless
+    its student is already in, which is decided for the rest at once.
     """
 
     def decide(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(["received_at", "request_id"])
+        rows = pd.concat(list(frames), ignore_index=True)
+        settled = rows[rows["_static"].notna()]
+        if len(settled):
+            yield pd.DataFrame({
+                "request_id": settled["request_id"].to_numpy(),
+                "student_id": settled["student_id"].to_numpy(),
+                "course_id": settled["course_id"].to_numpy(),
+                "request_ts": settled["request_ts"].to_numpy(),
+                "outcome": settled["_static"].to_numpy(),
+                "priority": pd.array([None] * len(settled), dtype="Int32"),
+            })
+        rows = rows[rows["_static"].isna()].sort_values(["received_at", "request_id"])
+        if not len(rows):
+            return
         if state.exists:
             enrolled_list, waiting_list = state.get
             enrolled, waiting = list(enrolled_list), list(waiting_list)
@@ -150,20 +165,18 @@ def decide_stream(requests: DataFrame, state: dict[str, DataFrame], limit: int =
         .when(F.col("_course_found").isNull(), F.lit("course_not_found"))
         .when(F.col("_student_found").isNull(), F.lit("student_not_found"))
     )
-    flagged = flagged.withColumn("_static", static)
-    settled = flagged.where(F.col("_static").isNotNull()).select(
-        "request_id", "student_id", "course_id", "request_ts",
-        F.col("_static").alias("outcome"), F.lit(None).cast("int").alias("priority"),
-    )
-    decided = (
-        flagged.where(F.col("_static").isNull())
-        .select("request_id", "student_id", "course_id", "request_ts", "received_at", "_seats", "_waiting")
+    # One path for every request: a split into settled and open branches
+    # would run the replay de-duplication (and keep its state) twice.
+    out = (
+        flagged.select(
+            "request_id", "student_id", "course_id", "request_ts", "received_at",
+            "_seats", "_waiting", static.alias("_static"),
+        )
         .groupBy("course_id")
         .applyInPandasWithState(
             _decide_course(limit), DECIDED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
     )
-    out = settled.unionByName(decided)
     return out.withColumn("message", outcome_message(F.col("outcome"))).select(*OUTCOME_COLUMNS)
 
 
