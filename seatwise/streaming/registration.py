@@ -66,6 +66,9 @@ def _decide_course(limit: int):
 
     def decide(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(frames), ignore_index=True)
+        # A null id elsewhere in the frame would turn an id column into floats.
+        for column in ("request_id", "student_id", "course_id"):
+            rows[column] = rows[column].astype("Int64")
         settled = rows[rows["_static"].notna()]
         if len(settled):
             yield pd.DataFrame({
@@ -79,6 +82,8 @@ def _decide_course(limit: int):
         rows = rows[rows["_static"].isna()].sort_values(["received_at", "request_id"])
         if not len(rows):
             return
+        # Open requests name a known course and a known student: no nulls here.
+        rows = rows.astype({"request_id": "int64", "student_id": "int64", "course_id": "int64"})
         if state.exists:
             enrolled_list, waiting_list = state.get
             enrolled, waiting = list(enrolled_list), list(waiting_list)
