@@ -127,7 +127,10 @@ def validate(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Table
         rows = rows.withColumn("_variants", F.lit(1)).withColumn("_holders", F.col("_copies"))
         key_rule = "composite_key"
     else:
-        by_key = Window.partitionBy(*key_cols)
+        # Rows without a key break not_null and never need the key counts,
+        # so they are spread by content instead of sharing one partition.
+        spread = F.when(~key_present, F.xxhash64(*data_cols)).otherwise(F.lit(0))
+        by_key = Window.partitionBy(*key_cols, spread)
         rows = rows.withColumn("_variants", F.count(F.lit(1)).over(by_key)).withColumn(
             "_holders", F.sum("_copies").over(by_key)
         )
