@@ -164,3 +164,15 @@ def test_increment_continues_from_the_earlier_state(spark):
     assert got == want
     again = R.register_increment(spark, root, cutoff).count()
     assert again == len(want)
+
+
+def test_hot_pair_with_many_repeats_and_replays(spark):
+    # Made-up feed: one student repeats one request 1,500 times (with replays) among others.
+    requests = [_req(i, 7, 1, seconds=i // 3) for i in range(1, 1501)]
+    requests += [_req(i, 7, 1, seconds=i // 3) for i in range(1, 300)]      # exact replays
+    requests += [_req(2000 + i, i, 1, seconds=i) for i in range(1, 40)]
+    courses, students = {1: 20}, set(range(0, 50))
+    got = _decide(spark, requests, courses=courses, students=students)
+    want, _, _ = decide_one_by_one(requests, [], [], courses, students)
+    assert {k: v[:2] for k, v in got.items()} == want
+    assert len(got) == 1500 + 39
