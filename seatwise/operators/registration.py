@@ -14,9 +14,9 @@ Courses are independent and counts only grow, so a rank per course replaces
 the sequential loop. The whole batch is one plan:
 
 * replays are dropped, hashed on request_id;
-* requests collapse to (course, student) pairs with their first attempt
-  (a partial aggregate, so a student hammering one course costs one row per
-  map task);
+* requests collapse to (course, student) pairs with their first attempt,
+  the minimum of (time, request_id) packed into one decimal (a partial hash
+  aggregate, so a student hammering one course costs one row per map task);
 * the pair is checked against existing state with joins on the pair key;
 * first attempts are ranked per course only up to top = seats + free
   waitlist places (at most capacity + limit) with ``bounded_rank``, so a
@@ -83,6 +83,28 @@ def course_state(course: DataFrame, enrollment: DataFrame, waitlist: DataFrame,
     )
 
 
+# (time, request_id) packed into one decimal(38,0):
+# microseconds since 1970 * 10^20 + (request_id + 2^63). Every timestamp
+# Spark holds is below 2.6 * 10^17 microseconds from 1970, and the shifted id
+# lies in [0, 2^64) < 10^20, so the packing is exact and keeps the order of
+# (time, request_id). A decimal minimum runs as a hash aggregate, which a
+# minimum over a struct cannot.
+_ID_SHIFT = str(2**63)
+_ID_SPAN = str(10**20)
+
+
+def order_key(time_col: str) -> Column:
+    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {time_col})")
+    dec = "decimal(38,0)"
+    return (micros.cast(dec) * F.lit(_ID_SPAN).cast(dec)
+            + (F.col("request_id").cast(dec) + F.lit(_ID_SHIFT).cast(dec))).cast(dec)
+
+
+def request_of_key(key: Column) -> Column:
+    dec = "decimal(38,0)"
+    return (F.pmod(key, F.lit(_ID_SPAN).cast(dec)) - F.lit(_ID_SHIFT).cast(dec)).cast("bigint")
+
+
 def _pairs(df: DataFrame, flag: str) -> DataFrame:
     return (
         df.select("course_id", "student_id")
@@ -106,8 +128,8 @@ def decide_pairs(
     """One row per (course_id, student_id) pair of ``requests`` (both ids
     non-null) with the decision of its first attempt: _first_id,
     _first_outcome and _first_priority."""
-    first = F.min(F.struct(F.col(order_col).alias("t"), F.col("request_id").alias("id")))
-    pairs = requests.groupBy("course_id", "student_id").agg(first.alias("_first"))
+    first = F.min(order_key(order_col))
+    pairs = requests.groupBy("course_id", "student_id").agg(first.alias("_key"))
 
     known_students = student.select("student_id").distinct().withColumn("_student_found", F.lit(True))
     state = course_state(course, enrollment, waitlist, limit)
@@ -124,12 +146,11 @@ def decide_pairs(
         .when(F.col("_student_found").isNull(), F.lit("student_not_found"))
     )
     flagged = flagged.select(
-        "course_id", "student_id",
-        F.col("_first.t").alias("_t"), F.col("_first.id").alias("_first_id"),
+        "course_id", "student_id", "_key", request_of_key(F.col("_key")).alias("_first_id"),
         "_seats", "_waiting", "_top", static.alias("_static"),
     )
     ranked = bounded_rank(
-        flagged, "course_id", ["_t", "_first_id"], "_top", "student_id",
+        flagged, "course_id", ["_key"], "_top", "student_id",
         eligible=F.col("_static").isNull(), buckets=salt_buckets,
     )
     k = F.col("_k")

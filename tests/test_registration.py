@@ -6,6 +6,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from seatwise.operators.registration import MESSAGES, decide_requests
 from seatwise.plans import registration as R
 from seatwise.sources import RAW_SCHEMAS, Tables
@@ -176,3 +178,16 @@ def test_hot_pair_with_many_repeats_and_replays(spark):
     want, _, _ = decide_one_by_one(requests, [], [], courses, students)
     assert {k: v[:2] for k, v in got.items()} == want
     assert len(got) == 1500 + 39
+
+
+def test_order_key_keeps_time_then_id_order(spark):
+    from seatwise.operators.registration import order_key, request_of_key
+    # Made-up rows at the edges of the timestamp range, with ties and negative ids.
+    rows = [(5, dt.datetime(1, 1, 1)), (-9, dt.datetime(9999, 12, 31, 23, 59, 59, 999999)),
+            (3, dt.datetime(1969, 12, 31, 23, 59, 59)), (-2**63, dt.datetime(2026, 3, 2)),
+            (2**63 - 1, dt.datetime(2026, 3, 2)), (0, dt.datetime(2026, 3, 2))]
+    df = spark.createDataFrame(rows, "request_id long, t timestamp_ntz")
+    got = df.select("request_id", order_key("t").alias("k")).select(
+        "request_id", request_of_key(F.col("k")).alias("back"), "k").orderBy("k").collect()
+    assert [r.request_id for r in got] == [r[0] for r in sorted(rows, key=lambda r: (r[1], r[0]))]
+    assert all(r.request_id == r.back for r in got)
