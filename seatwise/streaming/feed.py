@@ -15,6 +15,11 @@ DEFAULT_REPLAY_DELAY = "1 day"
 
 REQUEST_FILES = "registration_request*.parquet"
 
+# Files per micro-batch when the caller names no bound: a backlog is worked
+# off in bounded steps, which also bounds the rows one course's state step
+# sees at once. While files come in arrival order, results do not depend on it.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def request_stream(
     spark: SparkSession,
@@ -26,11 +31,13 @@ def request_stream(
     """Request files under ``folder`` read as a stream with the declared schema.
 
     Files are taken in the order they appear; ``max_files_per_trigger``
-    bounds each micro-batch.
+    (default ``DEFAULT_FILES_PER_TRIGGER``) bounds each micro-batch.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS["registration_request"]).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = (
+        spark.readStream.schema(RAW_SCHEMAS["registration_request"])
+        .option("pathGlobFilter", pattern)
+        .option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
+    )
     return reader.parquet(folder)
 
 
