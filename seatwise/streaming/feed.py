@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -41,16 +41,28 @@ def request_stream(
     return reader.parquet(folder)
 
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def as_instant(column: str) -> Column:
+    """A zoned timestamp with the same microseconds since 1970 as the stored
+    time, whatever the session time zone (watermarks need zoned times)."""
+    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {column})"))
+
+
+def as_stored_time(instant: Column) -> Column:
+    """Inverse of ``as_instant``: back to a timestamp without time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+
+
 def distinct_requests(stream: DataFrame, replay_delay: str = DEFAULT_REPLAY_DELAY) -> DataFrame:
     """Keep the first row of each request_id, whichever micro-batch it comes in.
 
     State holds the ids seen within ``replay_delay`` of the arrival-time
     watermark, so it stays bounded by the feed's volume over that delay.
-    Watermarks need a zoned timestamp; arrival time is taken in the session
-    time zone (UTC in ``seatwise.session``), which does not change order.
     """
     return (
-        stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+        stream.withColumn("_arrival", as_instant("received_at"))
         .withWatermark("_arrival", replay_delay)
         .dropDuplicatesWithinWatermark(["request_id"])
         .drop("_arrival")

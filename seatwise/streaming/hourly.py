@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.sources import read_written, workspace
-from seatwise.streaming.feed import REQUEST_FILES, request_stream, run_to_end
+from seatwise.streaming.feed import REQUEST_FILES, as_instant, as_stored_time, request_stream, run_to_end
 
 MAX_LATENESS_HOURS = 48
 
@@ -29,7 +29,7 @@ def hourly_counts(stream: DataFrame, max_lateness_hours: int = MAX_LATENESS_HOUR
     """
     late = F.expr("timestampdiff(MICROSECOND, request_ts, received_at)") > max_lateness_hours * 3600 * 1_000_000
     events = (
-        stream.withColumn("_event", F.col("request_ts").cast("timestamp"))
+        stream.withColumn("_event", as_instant("request_ts"))
         .withWatermark("_event", f"{max_lateness_hours + slack_hours} hours")
         .dropDuplicatesWithinWatermark(["request_id"])
         .where(F.col("course_id").isNotNull() & ~late)
@@ -37,7 +37,7 @@ def hourly_counts(stream: DataFrame, max_lateness_hours: int = MAX_LATENESS_HOUR
     return (
         events.groupBy("course_id", F.window("_event", "1 hour").alias("_w"))
         .agg(F.count(F.lit(1)).alias("requests"))
-        .select("course_id", F.col("_w.start").cast("timestamp_ntz").alias("window_start"), "requests")
+        .select("course_id", as_stored_time(F.col("_w.start")).alias("window_start"), "requests")
     )
 
 

@@ -93,3 +93,18 @@ def test_hourly_counts_drop_late_requests(spark, tmp_path):
     got = {(r.course_id, r.window_start): r.requests
            for r in hourly_course_requests(spark, feed, max_files_per_trigger=1).collect()}
     assert got == {(5, dt.datetime(2026, 3, 2, 9)): 1, (5, dt.datetime(2026, 3, 2, 10)): 2}
+
+
+def test_stream_times_do_not_depend_on_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from seatwise.streaming.feed import as_instant, as_stored_time
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 9, 15),)], "t timestamp_ntz")
+        row = df.select(as_stored_time(F.window(as_instant("t"), "1 hour").start).alias("w"),
+                        as_stored_time(as_instant("t")).alias("back")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.w == dt.datetime(2026, 3, 2, 9) and row.back == dt.datetime(2026, 3, 2, 9, 15)
