@@ -2,13 +2,17 @@
 
 Jobs that write tables, quarantines, outcomes or streaming checkpoints put
 them under ``spark.checkpoint.dir``, the shared folder every executor can
-reach. The setting is read from the session; a job never invents a
-machine-local folder.
+reach. The setting is read from the session. Only a session that runs in one
+process, where every task sees the same disk, gets a temporary folder when the
+setting is missing; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +26,9 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="seatwise-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise WorkspaceNotConfigured(
             "set spark.checkpoint.dir to a folder shared by all executors"
@@ -51,5 +58,17 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_step(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result to a new folder of the shared storage and read it back.
+
+    This cuts the lineage: what follows starts from the written rows, also
+    after an executor is lost. Every call writes to a folder of its own, so two
+    runs at once never touch each other's steps.
+    """
+    path = f"{shared_dir(df.sparkSession)}/seatwise/steps/{job}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
