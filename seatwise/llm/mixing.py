@@ -176,7 +176,8 @@ def taken_words(
     """
     sized = write_step(_sized(docs).drop("text"), "mix-sizes")
     targets = write_step(source_targets(sized, weights, share, most), "mix-targets")
-    times = draw_slots(targets, block_words, shard_blocks, seed).groupBy("number", "block").agg(F.count("*").alias("times"))
+    slots = write_step(draw_slots(targets, block_words, shard_blocks, seed), "mix-slots")
+    times = slots.groupBy("number", "block").agg(F.count("*").alias("times"))
     first, last = _first_and_last(block_words)
     blocks = F.when(F.col("size") > 0, F.sequence(first, last))
     inside = F.least(F.col("offset") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest("offset", F.col("block") * block_words)
@@ -228,7 +229,8 @@ def mixed_blocks(
         .agg(F.array_sort(F.collect_list(F.struct("offset", "piece.text"))).alias("pieces"))
         .select("number", "source", "block", F.array_join("pieces.text", " ").alias("text"))
     )
-    slots = draw_slots(targets, block_words, shard_blocks, seed)
+    # Written first: Spark would take rows that are spun out of a few for a few, and broadcast them.
+    slots = write_step(draw_slots(targets, block_words, shard_blocks, seed), "mix-slots")
     return slots.join(blocks, ["number", "block"]).select("shard", "slot", "source", "text")
 
 
