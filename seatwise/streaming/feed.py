@@ -1,25 +1,29 @@
-"""The registration request feed as a stream, and running a query to completion."""
+"""The registration request feed as a stream that takes every request exactly once.
+
+Each micro-batch is handled with batch operators. Replays are exact copies, so a
+request that came before is found in the job's own table under the day it was
+received, and only the days of the batch are read. Nothing depends on the order of files:
+no row is ever too late. A micro-batch writes under its own number, so one that is
+repeated after a restart replaces what it had written.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DateType, LongType, StructType
 
 from seatwise.sources import RAW_SCHEMAS
 
-# Replays of a request are exact copies, arriving later than the original.
-# Copies are recognised while the original's arrival time lies within this
-# delay of the newest arrival seen; older copies are dropped as late data.
-DEFAULT_REPLAY_DELAY = "1 day"
-
 REQUEST_FILES = "registration_request*.parquet"
 
-# Files per micro-batch when the caller names no bound: a backlog is worked
-# off in bounded steps, which also bounds the rows one course's state step
-# sees at once. While files come in arrival order, results do not depend on it.
+# Files per micro-batch when the caller names no bound: a backlog is worked off in steps.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
+_BATCH, _DAY = "batch_id", "received_day"
+
 
 def request_stream(
     spark: SparkSession,
@@ -28,52 +32,63 @@ def request_stream(
     pattern: str = REQUEST_FILES,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Request files under ``folder`` read as a stream with the declared schema.
+    """Request files under ``folder`` as a stream with the declared schema.
 
-    Files are taken in the order they appear; ``max_files_per_trigger``
-    (default ``DEFAULT_FILES_PER_TRIGGER``) bounds each micro-batch.
+    ``pattern`` may match files or folders of files, as Spark writes a table.
     """
-    reader = (
+    return (
         spark.readStream.schema(RAW_SCHEMAS["registration_request"])
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
+        .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
-    return reader.parquet(folder)
 
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+def with_day(requests: DataFrame) -> DataFrame:
+    """``requests`` with the day they were received, by which the job tables are partitioned."""
+    return requests.withColumn(_DAY, F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date")))
 
 
-def as_instant(column: str) -> Column:
-    """A zoned timestamp with the same microseconds since 1970 as the stored
-    time, whatever the session time zone (watermarks need zoned times)."""
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {column})"))
+class BatchTable:
+    """A table written one micro-batch at a time, partitioned by batch and day received."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+        # An empty part, so that the table can be read before the first batch.
+        empty = spark.createDataFrame([], schema)
+        empty.write.mode("ignore").parquet(f"{path}/{_BATCH}=-1/{_DAY}=1970-01-01")
 
-def as_stored_time(instant: Column) -> Column:
-    """Inverse of ``as_instant``: back to a timestamp without time zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        columns = [*self.schema.names, _DAY]
+        rows.select(columns).write.mode("overwrite").partitionBy(_DAY).parquet(f"{self.path}/{_BATCH}={batch_id}")
 
+    def parts(self) -> DataFrame:
+        """All rows with their batch and day."""
+        schema = StructType([*self.schema.fields]).add(_BATCH, LongType()).add(_DAY, DateType())
+        return self.spark.read.schema(schema).parquet(self.path)
 
-def distinct_requests(stream: DataFrame, replay_delay: str = DEFAULT_REPLAY_DELAY) -> DataFrame:
-    """Keep the first row of each request_id, whichever micro-batch it comes in.
+    def before(self, batch_id: int) -> DataFrame:
+        return self.parts().where(F.col(_BATCH) < batch_id)
 
-    State holds the ids seen within ``replay_delay`` of the arrival-time
-    watermark, so it stays bounded by the feed's volume over that delay.
-    """
-    return (
-        stream.withColumn("_arrival", as_instant("received_at"))
-        .withWatermark("_arrival", replay_delay)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .drop("_arrival")
-    )
+    def written(self, batch_id: int) -> DataFrame:
+        return self.parts().where(F.col(_BATCH) == batch_id)
+
+    def read(self) -> DataFrame:
+        return self.parts().select(self.schema.names)
+
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each request of the batch once, without those of earlier batches."""
+        batch = with_day(batch)
+        days = [r[0] for r in batch.select(_DAY).distinct().collect()]
+        known = self.before(batch_id).where(F.col(_DAY).isin(days)).select("request_id")
+        return batch.dropDuplicates(["request_id"]).join(known, "request_id", "left_anti")
 
 
-def run_to_end(writer: DataStreamWriter, path: str | None = None, available_now: bool = True):
-    """Start ``writer`` and, with ``available_now``, wait until all input is processed."""
+def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], available_now: bool = True):
+    """Hand every micro-batch to ``handle``; with ``available_now``, wait until all input is taken."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start(path) if path else writer.start()
+    query = writer.start()
     if available_now:
         query.awaitTermination()
     return query

@@ -1,11 +1,10 @@
 """Hourly request counts per course from the live feed, with a lateness cut-off.
 
-A request counts when its course is known by id and it arrived at most
-``max_lateness`` after its request time. Counts are kept per hour window of
-request time and each window is written once, when the event-time
-watermark (newest request time seen minus ``max_lateness`` plus ``slack``)
-passes its end. A feed that stops leaves its last windows open; a heartbeat
-request with no course and a later request time closes them.
+A request counts when it names a course and arrived at most 48 hours after its request
+time. Every micro-batch adds its new requests to a request table and writes their counts per
+course and hour; the sum over all micro-batches is the result. A window is final once
+requests have arrived that were received 48 hours after its end, or when the feed has ended. A file that
+comes out of order after that still corrects the count.
 """
 
 from __future__ import annotations
@@ -13,50 +12,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.sources import read_written, workspace
-from seatwise.streaming.feed import REQUEST_FILES, as_instant, as_stored_time, request_stream, run_to_end
+from seatwise.sources import RAW_SCHEMAS, workspace
+from seatwise.streaming.feed import REQUEST_FILES, BatchTable, request_stream, run_batches
 
 MAX_LATENESS_HOURS = 48
 
 
-def hourly_counts(stream: DataFrame, max_lateness_hours: int = MAX_LATENESS_HOURS,
-                  slack_hours: int = 1) -> DataFrame:
-    """Streaming (course_id, window_start, requests) in append mode.
+def hourly_counts(requests: DataFrame, max_lateness_hours: int = MAX_LATENESS_HOURS) -> DataFrame:
+    """Requests per (course_id, window_start, received_day), without late ones and those for no course."""
+    lateness = F.expr("timestampdiff(MICROSECOND, request_ts, received_at)")
+    counted = requests.where(F.col("course_id").isNotNull() & (lateness <= max_lateness_hours * 3600 * 1_000_000))
+    hour = F.date_trunc("hour", "request_ts").cast("timestamp_ntz")
+    return counted.groupBy("course_id", hour.alias("window_start"), "received_day").agg(F.count("*").alias("requests"))
 
-    Rows sharing a request_id count once. The lateness rule is applied per
-    row; the watermark only decides when a window is final, and its slack
-    absorbs feeds that are not strictly in arrival order.
-    """
-    late = F.expr("timestampdiff(MICROSECOND, request_ts, received_at)") > max_lateness_hours * 3600 * 1_000_000
-    events = (
-        stream.withColumn("_event", as_instant("request_ts"))
-        .withWatermark("_event", f"{max_lateness_hours + slack_hours} hours")
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .where(F.col("course_id").isNotNull() & ~late)
-    )
-    return (
-        events.groupBy("course_id", F.window("_event", "1 hour").alias("_w"))
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .select("course_id", as_stored_time(F.col("_w.start")).alias("window_start"), "requests")
-    )
-
-
-def hourly_course_requests(
+
+def hourly_course_requests_stream(
     spark: SparkSession,
-    feed: str,
+    root: str,
+    feed: str | None = None,
     max_lateness_hours: int = MAX_LATENESS_HOURS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     pattern: str = REQUEST_FILES,
 ) -> DataFrame:
-    """Run the hourly count over the request files in ``feed``; return the final windows."""
-    folder = workspace(spark, "hourly_course_requests", feed)
-    stream = request_stream(spark, feed, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
-    writer = (
-        hourly_counts(stream, max_lateness_hours)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", folder + "/checkpoint")
-        .outputMode("append")
-    )
-    run_to_end(writer, folder + "/windows", available_now)
-    return read_written(spark, folder + "/windows")
+    """Count the feed (default: the request table of ``root``) per course and hour of request time.
+
+    With ``available_now`` the feed counts as ended and every window is returned; otherwise only
+    those that are final by what has arrived so far.
+    """
+    folder = workspace(spark, f"hourly-requests-{max_lateness_hours}", feed or root)
+    requests = BatchTable(spark, folder + "/requests", RAW_SCHEMAS["registration_request"])
+    schema = spark.createDataFrame([], "course_id bigint, window_start timestamp_ntz, requests bigint").schema
+    counts = BatchTable(spark, folder + "/counts", schema)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        requests.write(requests.unseen(batch, batch_id), batch_id)
+        counts.write(hourly_counts(requests.written(batch_id), max_lateness_hours), batch_id)
+
+    stream = request_stream(spark, feed or root, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
+    run_batches(stream, folder + "/checkpoint", count, available_now)
+    windows = counts.read().groupBy("course_id", "window_start").agg(F.sum("requests").alias("requests"))
+    if available_now:
+        return windows
+    newest = requests.read().agg(F.max("received_at").alias("newest"))
+    final = F.expr(f"window_start + INTERVAL {max_lateness_hours + 1} HOURS <= newest")
+    return windows.join(newest, final).drop("newest")
+
+
+# Reference SQL: every distinct request with a course, at most 48 hours late.
+HOURLY_COURSE_REQUESTS_STREAM_SQL = """
+SELECT course_id, date_trunc('hour', request_ts) AS window_start, count(*) AS requests
+FROM (SELECT DISTINCT * FROM registration_request)
+WHERE course_id IS NOT NULL AND received_at - request_ts <= INTERVAL 48 HOURS
+GROUP BY ALL
+"""

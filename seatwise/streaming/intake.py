@@ -5,40 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.sources import RAW_SCHEMAS, workspace
-from seatwise.streaming.feed import (
-    DEFAULT_REPLAY_DELAY,
-    REQUEST_FILES,
-    distinct_requests,
-    request_stream,
-    run_to_end,
-)
+from seatwise.streaming.feed import REQUEST_FILES, BatchTable, request_stream, run_batches
 
 
 def request_intake(
     spark: SparkSession,
     root: str,
     feed: str | None = None,
-    replay_delay: str = DEFAULT_REPLAY_DELAY,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     pattern: str = REQUEST_FILES,
 ) -> DataFrame:
-    """Stream the feed (default: the request file of ``root``) into a request table.
+    """Stream the feed (default: the request table of ``root``) into a request table.
 
-    Replays of a request_id seen before are dropped; values are stored as
-    they arrive. The checkpoint beside the table makes a restart neither lose
-    nor repeat a request.
+    Replays of a request_id seen before are dropped, in whatever order the files come; values
+    are stored as they arrive. The checkpoint beside the table makes a restart
+    neither lose nor repeat a request. Returns the table as written so far.
     """
-    folder = workspace(spark, "request_intake", feed or root)
+    folder = workspace(spark, "requests", feed or root)
+    table = BatchTable(spark, folder + "/table", RAW_SCHEMAS["registration_request"])
     stream = request_stream(spark, feed or root, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
-    requests = distinct_requests(stream, replay_delay)
-    writer = (
-        requests.writeStream.format("parquet")
-        .option("checkpointLocation", folder + "/checkpoint")
-        .outputMode("append")
-    )
-    run_to_end(writer, folder + "/requests", available_now)
-    return spark.read.schema(RAW_SCHEMAS["registration_request"]).parquet(folder + "/requests")
+    run_batches(stream, folder + "/checkpoint", lambda batch, i: table.write(table.unseen(batch, i), i), available_now)
+    return table.read()
 
 
 # Reference SQL: every request once, as stored.

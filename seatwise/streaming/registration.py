@@ -1,188 +1,25 @@
 """Live registration: decide requests as they arrive, surviving restarts.
 
-Requests are decided one at a time in arrival order (received_at,
-request_id) with the batch rules. Stream-static joins settle everything
-that depends only on the starting tables (already enrolled or waiting,
-unknown course, unknown student); the rest is decided per course by
-``applyInPandasWithState``, through which all requests flow once. The state of a course is the students it
-enrolled and waitlisted during the run, at most its free seats plus the
-waitlist limit, so state stays small; unknown courses keep no state.
+Each micro-batch is decided with the batch rules in arrival order (received_at, request_id),
+starting from the stored tables and the places given out by earlier micro-batches. The
+allocation stays one distributed plan: a course that draws a large share of
+all requests is ranked by many tasks, and no course has state of its own.
 
 A late request is decided when it arrives and no decision is revised.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from seatwise.operators.registration import (
-    OUTCOME_COLUMNS,
-    WAITLIST_LIMIT,
-    course_state,
-    outcome_message,
-)
+from seatwise.operators.registration import OUTCOME_COLUMNS, WAITLIST_LIMIT, decide_requests
 from seatwise.plans.registration import register_sql
-from seatwise.sources import Tables, read_written, workspace, write_table
-from seatwise.streaming.feed import (
-    DEFAULT_REPLAY_DELAY,
-    REQUEST_FILES,
-    distinct_requests,
-    request_stream,
-    run_to_end,
-)
-
-DECIDED_SCHEMA = (
-    "request_id long, student_id long, course_id long, request_ts timestamp_ntz, "
-    "outcome string, priority int"
-)
-STATE_SCHEMA = "enrolled array<long>, waiting array<long>"
-
-
-def _pair_flags(df: DataFrame, flag: str) -> DataFrame:
-    return (
-        df.select("course_id", "student_id")
-        .where(F.col("course_id").isNotNull() & F.col("student_id").isNotNull())
-        .distinct()
-        .withColumn(flag, F.lit(True))
-    )
-
-
-def _decide_course(limit: int):
-    """Per-course step: decide a course's new requests in arrival order.
-
-    Requests already settled by the starting state (``_static``) pass
-    through and touch no state; a group with nothing else, such as an
-    unknown or null course, stores no state at all. The others are walked
-    one by one only while a seat or a waitlist place is left; once the
-    course and its waitlist are full, every later request is refused unless
-    its student is already in, which is decided for the rest at once.
-    """
-
-    def decide(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True)
-        # A null id elsewhere in the frame would turn an id column into floats.
-        for column in ("request_id", "student_id", "course_id"):
-            rows[column] = rows[column].astype("Int64")
-        settled = rows[rows["_static"].notna()]
-        if len(settled):
-            yield pd.DataFrame({
-                "request_id": settled["request_id"].to_numpy(),
-                "student_id": settled["student_id"].to_numpy(),
-                "course_id": settled["course_id"].to_numpy(),
-                "request_ts": settled["request_ts"].to_numpy(),
-                "outcome": settled["_static"].to_numpy(),
-                "priority": pd.array([None] * len(settled), dtype="Int32"),
-            })
-        rows = rows[rows["_static"].isna()].sort_values(["received_at", "request_id"])
-        if not len(rows):
-            return
-        # Open requests name a known course and a known student: no nulls here.
-        rows = rows.astype({"request_id": "int64", "student_id": "int64", "course_id": "int64"})
-        if state.exists:
-            enrolled_list, waiting_list = state.get
-            enrolled, waiting = list(enrolled_list), list(waiting_list)
-        else:
-            enrolled, waiting = [], []
-        seats = int(rows["_seats"].iloc[0])
-        already_waiting = int(rows["_waiting"].iloc[0])
-        enrolled_set, waiting_set = set(enrolled), set(waiting)
-        students = rows["student_id"].tolist()
-        outcomes, priorities = [], []
+from seatwise.sources import Tables, workspace
+from seatwise.streaming.feed import REQUEST_FILES, BatchTable, request_stream, run_batches, with_day
 
-        def full() -> bool:
-            return len(enrolled) >= seats and already_waiting + len(waiting) >= limit
-
-        i = 0
-        while i < len(students) and not full():
-            student = students[i]
-            if student in enrolled_set:
-                outcomes.append("already_enrolled"); priorities.append(None)
-            elif student in waiting_set:
-                outcomes.append("already_waitlisted"); priorities.append(None)
-            elif len(enrolled) < seats:
-                enrolled.append(student); enrolled_set.add(student)
-                outcomes.append("enrolled"); priorities.append(None)
-            else:
-                waiting.append(student); waiting_set.add(student)
-                outcomes.append("waitlisted"); priorities.append(already_waiting + len(waiting))
-            i += 1
-        rest = rows["student_id"].iloc[i:]
-        tail = pd.Series("rejected_full", index=rest.index, dtype=object)
-        tail[rest.isin(waiting_set)] = "already_waitlisted"
-        tail[rest.isin(enrolled_set)] = "already_enrolled"
-        outcomes.extend(tail.tolist())
-        priorities.extend([None] * len(rest))
-        state.update((enrolled, waiting))
-        yield pd.DataFrame({
-            "request_id": rows["request_id"].to_numpy(),
-            "student_id": rows["student_id"].to_numpy(),
-            "course_id": rows["course_id"].to_numpy(),
-            "request_ts": rows["request_ts"].to_numpy(),
-            "outcome": outcomes,
-            "priority": pd.array(priorities, dtype="Int32"),
-        })
-
-    return decide
-
-
-def starting_state(spark: SparkSession, t: Tables, folder: str, limit: int) -> dict[str, DataFrame]:
-    """The stream's static side, computed at the first start and written beside the checkpoint.
-
-    Without this, every micro-batch would aggregate the whole enrollment
-    and waitlist tables again. The written copy is re-read per micro-batch
-    (and broadcast when small enough), never recomputed; a restart reuses
-    it, so the stream keeps the starting state it began with.
-    """
-    frames = {
-        "enrolled_pairs": _pair_flags(t.enrollment, "_enrolled"),
-        "waiting_pairs": _pair_flags(t.waitlist, "_waiting_pair"),
-        "course_state": course_state(t.course, t.enrollment, t.waitlist, limit),
-        "known_students": t.student.select("student_id").distinct().withColumn("_student_found", F.lit(True)),
-    }
-    out = {}
-    for name, df in frames.items():
-        path = f"{folder}/starting_state/{name}"
-        try:
-            out[name] = read_written(spark, path)
-        except AnalysisException:  # first start: nothing written yet
-            write_table(df, path)
-            out[name] = read_written(spark, path)
-    return out
-
-
-def decide_stream(requests: DataFrame, state: dict[str, DataFrame], limit: int = WAITLIST_LIMIT) -> DataFrame:
-    """Outcomes for a stream of distinct requests against the starting state."""
-    flagged = (
-        requests.join(state["enrolled_pairs"], ["course_id", "student_id"], "left")
-        .join(state["waiting_pairs"], ["course_id", "student_id"], "left")
-        .join(state["course_state"], "course_id", "left")
-        .join(state["known_students"], "student_id", "left")
-    )
-    static = (
-        F.when(F.col("_enrolled"), F.lit("already_enrolled"))
-        .when(F.col("_waiting_pair"), F.lit("already_waitlisted"))
-        .when(F.col("_course_found").isNull(), F.lit("course_not_found"))
-        .when(F.col("_student_found").isNull(), F.lit("student_not_found"))
-    )
-    # One path for every request: a split into settled and open branches
-    # would run the replay de-duplication (and keep its state) twice.
-    out = (
-        flagged.select(
-            "request_id", "student_id", "course_id", "request_ts", "received_at",
-            "_seats", "_waiting", static.alias("_static"),
-        )
-        .groupBy("course_id")
-        .applyInPandasWithState(
-            _decide_course(limit), DECIDED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    return out.withColumn("message", outcome_message(F.col("outcome"))).select(*OUTCOME_COLUMNS)
+_KINDS = (LongType(), LongType(), LongType(), TimestampNTZType(), StringType(), IntegerType(), StringType())
+OUTCOME_SCHEMA = StructType([StructField(n, k) for n, k in zip(OUTCOME_COLUMNS, _KINDS, strict=True)])
 
 
 def register_stream(
@@ -190,29 +27,33 @@ def register_stream(
     root: str,
     feed: str | None = None,
     limit: int = WAITLIST_LIMIT,
-    replay_delay: str = DEFAULT_REPLAY_DELAY,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     pattern: str = REQUEST_FILES,
 ) -> DataFrame:
-    """Decide the request feed (default: the request file of ``root``) continuously.
+    """Decide the request feed (default: the request table of ``root``) continuously.
 
-    Outcomes are appended to a Parquet table under the job's workspace with a
-    checkpoint beside it; a restart resumes from the checkpoint. Returns the
-    outcome table as written so far.
+    Outcomes are appended to a table under the job's workspace with a checkpoint
+    beside it; a restart resumes from the checkpoint. Returns the outcomes as
+    written so far.
     """
     t = Tables(spark, root)
-    folder = workspace(spark, "register_stream", feed or root)
-    state = starting_state(spark, t, folder, limit)
+    folder = workspace(spark, "live-registration", feed or root)
+    outcomes = BatchTable(spark, folder + "/outcomes", OUTCOME_SCHEMA)
+    places = ["course_id", "student_id"]
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        fresh = outcomes.unseen(batch, batch_id)
+        given = outcomes.before(batch_id)
+        enrollment = t.enrollment.select(places).unionAll(given.where("outcome = 'enrolled'").select(places))
+        waitlist = t.waitlist.select(places).unionAll(given.where("outcome = 'waitlisted'").select(places))
+        decided = decide_requests(fresh, enrollment, waitlist, t.course, t.student, limit=limit, order_col="received_at")
+        days = with_day(fresh).select("request_id", "received_day")
+        outcomes.write(decided.join(days, "request_id"), batch_id)
+
     stream = request_stream(spark, feed or root, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
-    requests = distinct_requests(stream, replay_delay)
-    writer = (
-        decide_stream(requests, state, limit).writeStream.format("parquet")
-        .option("checkpointLocation", folder + "/checkpoint")
-        .outputMode("append")
-    )
-    run_to_end(writer, folder + "/outcomes", available_now)
-    return read_written(spark, folder + "/outcomes")
+    run_batches(stream, folder + "/checkpoint", decide, available_now)
+    return outcomes.read()
 
 
 # Reference SQL: the batch decision, in arrival order instead of request time.

@@ -3,22 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from seatwise.operators.registration import WAITLIST_LIMIT
-from seatwise.sources import Tables, read_written, workspace
-from seatwise.streaming.feed import DEFAULT_REPLAY_DELAY, REQUEST_FILES, run_to_end
+from seatwise.sources import Tables
+from seatwise.streaming.feed import REQUEST_FILES
 from seatwise.streaming.registration import REGISTER_STREAM_SQL, register_stream
 
-OUTCOME_STREAM_SCHEMA = (
-    "request_id long, student_id long, course_id long, request_ts timestamp_ntz, "
-    "outcome string, priority int, message string"
-)
-
-
 def seat_changes(outcomes: DataFrame) -> DataFrame:
-    """Running enrolled and waitlisted outcome counts per course (a streaming aggregate)."""
+    """Enrolled and waitlisted outcomes per course."""
     return (
         outcomes.where(F.col("outcome").isin("enrolled", "waitlisted"))
         .groupBy("course_id")
@@ -52,43 +45,17 @@ def seat_availability_stream(
     root: str,
     feed: str | None = None,
     limit: int = WAITLIST_LIMIT,
-    replay_delay: str = DEFAULT_REPLAY_DELAY,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     pattern: str = REQUEST_FILES,
 ) -> DataFrame:
-    """Decide the feed, then keep per-course counts of its outcomes up to date.
+    """Decide the feed and count seats and waiting students from the outcomes written so far.
 
-    The outcome table of ``register_stream`` is read as a stream; each
-    micro-batch writes the complete per-course counts under its batch id, so
-    a replayed batch after a restart rewrites the same folder. The result
-    joins the latest counts with the starting tables.
+    The outcomes are those of ``register_stream`` with its checkpoint, so a restart
+    gives the same counts.
     """
-    register_stream(spark, root, feed, limit, replay_delay, available_now, max_files_per_trigger, pattern)
-    source = workspace(spark, "register_stream", feed or root) + "/outcomes"
-    folder = workspace(spark, "seat_availability_stream", feed or root)
-
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/snapshots/batch_id={batch_id}")
-
-    changes = seat_changes(spark.readStream.schema(OUTCOME_STREAM_SCHEMA).parquet(source))
-    writer = (
-        changes.writeStream.outputMode("complete")
-        .option("checkpointLocation", folder + "/checkpoint")
-        .foreachBatch(write_snapshot)
-    )
-    run_to_end(writer, None, available_now)
-    t = Tables(spark, root)
-    try:
-        snapshots = read_written(spark, folder + "/snapshots")
-    except AnalysisException:  # no micro-batch has written counts yet
-        snapshots = None
-    if snapshots is None:
-        latest = spark.createDataFrame([], "course_id long, enrolled_added long, waitlisted_added long")
-    else:
-        newest = snapshots.select(F.max("batch_id").alias("batch_id"))
-        latest = snapshots.join(newest, "batch_id", "left_semi").drop("batch_id")
-    return availability(t, latest)
+    outcomes = register_stream(spark, root, feed, limit, available_now, max_files_per_trigger, pattern)
+    return availability(Tables(spark, root), seat_changes(outcomes))
 
 
 # Reference SQL: starting rows plus the outcomes decided in arrival order.

@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from seatwise.streaming.hourly import hourly_course_requests
+from seatwise.streaming.hourly import HOURLY_COURSE_REQUESTS_STREAM_SQL, hourly_course_requests_stream
 from seatwise.streaming.intake import REQUEST_INTAKE_SQL, request_intake
 from seatwise.streaming.registration import REGISTER_STREAM_SQL, register_stream
 from seatwise.streaming.seats import SEAT_AVAILABILITY_STREAM_SQL, seat_availability_stream
@@ -87,24 +87,31 @@ def test_hourly_counts_drop_late_requests(spark, tmp_path):
 
     _drop(feed, 0, table(rows[:3]))
     _drop(feed, 1, table(rows[3:]))
-    # A heartbeat a week later closes every window and is never counted.
-    beat = t0 + dt.timedelta(days=7)
-    _drop(feed, 2, table([(99, None, None, beat, beat)]))
     got = {(r.course_id, r.window_start): r.requests
-           for r in hourly_course_requests(spark, feed, max_files_per_trigger=1).collect()}
+           for r in hourly_course_requests_stream(spark, feed, max_files_per_trigger=1).collect()}
     assert got == {(5, dt.datetime(2026, 3, 2, 9)): 1, (5, dt.datetime(2026, 3, 2, 10)): 2}
 
 
-def test_stream_times_do_not_depend_on_the_session_zone(spark):
-    from pyspark.sql import functions as F
-
-    from seatwise.streaming.feed import as_instant, as_stored_time
-    before = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+def test_files_split_by_id_lose_nothing(spark, small_dir, tmp_path):
+    """Files far out of arrival order, one of them a folder, each in a micro-batch of its own."""
+    feed = str(tmp_path / "feed")
+    os.makedirs(feed)
+    table = pq.read_table(os.path.join(small_dir, "registration_request.parquet"))
+    ids = table["request_id"].to_numpy()
+    for i in range(3):
+        _drop(feed, i, table.filter(pa.array(ids % 4 == 3 - i)))
+    os.makedirs(f"{feed}/registration_request-last.parquet")
+    pq.write_table(table.filter(pa.array(ids % 4 == 0)), f"{feed}/registration_request-last.parquet/part-0.parquet")
+    assert_same_rows(request_intake(spark, small_dir, feed=feed, max_files_per_trigger=1), REQUEST_INTAKE_SQL, small_dir)
+    hourly = hourly_course_requests_stream(spark, small_dir, feed=feed, max_files_per_trigger=1)
+    assert_same_rows(hourly, HOURLY_COURSE_REQUESTS_STREAM_SQL, small_dir)
+
+
+def test_continuous_mode_can_be_read_before_anything_arrives(spark, small_dir, tmp_path):
+    feed = str(tmp_path / "feed")
+    os.makedirs(feed)
     try:
-        df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 9, 15),)], "t timestamp_ntz")
-        row = df.select(as_stored_time(F.window(as_instant("t"), "1 hour").start).alias("w"),
-                        as_stored_time(as_instant("t")).alias("back")).first()
+        assert register_stream(spark, small_dir, feed=feed, available_now=False).count() == 0
     finally:
-        spark.conf.set("spark.sql.session.timeZone", before)
-    assert row.w == dt.datetime(2026, 3, 2, 9) and row.back == dt.datetime(2026, 3, 2, 9, 15)
+        for query in spark.streams.active:
+            query.stop()
