@@ -19,7 +19,8 @@ CAPACITY_MIN, CAPACITY_MAX = 5, 100
 GRADE_POINT_MIN, GRADE_POINT_MAX = "0.00", "4.00"
 
 # H:mm, HH:mm, H:mm:ss or HH:mm:ss; hour 0-23, minutes and seconds 00-59.
-TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
+# \z is the very end; $ would also match before a final line break.
+TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
 
 
 def _col(c: str | Column) -> Column:

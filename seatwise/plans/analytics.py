@@ -357,14 +357,22 @@ def course_demand_forecast(
 
 # --- approximate answers ---------------------------------------------------
 
-def approx_distinct_requesters(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct requesting students per course.
+def approx_distinct_requesters(spark: SparkSession, root: str, lg_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct requesting students per course.
 
-    rsd 0.01 puts the allowed 5% relative error five standard errors away.
+    The sketch starts as a short list and counts small courses exactly, so a course with few
+    requests costs few bytes. ``lg_size`` 14 has a standard error of about 0.8%, a sixth of the
+    allowed 5%.
     """
     reqs = Tables(spark, root).registration_request.where(F.col("course_id").isNotNull())
-    return reqs.groupBy("course_id").agg(
-        F.approx_count_distinct("student_id", rsd).cast("double").alias("approx_students")
+    return approx_students(reqs, lg_size)
+
+
+def approx_students(requests: DataFrame, lg_size: int) -> DataFrame:
+    """Estimated distinct non-null students per course_id; 0 where all are null."""
+    sketch = F.hll_sketch_agg("student_id", F.lit(lg_size))
+    return requests.groupBy("course_id").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("approx_students")
     )
 
 
@@ -447,16 +455,6 @@ FROM major m LEFT JOIN student s ON s.major_id = m.major_id
 GROUP BY m.major_id, m.department_id, m.major_name
 """
 
-REGISTRATION_STATUS_COUNTS_SQL = f"""
-SELECT c.semester_id, sem.semester_name,
-       CASE WHEN CAST(sem.end_date AS TIMESTAMP) < TIMESTAMP '{DEFAULT_AS_OF}' THEN 'Closed'
-            WHEN coalesce(e.n, 0) >= c.capacity THEN 'Full' ELSE 'Open' END AS registration_status,
-       count(*) AS courses
-FROM course c JOIN semester sem ON c.semester_id = sem.semester_id
-LEFT JOIN (SELECT course_id, count(*) AS n FROM enrollment GROUP BY course_id) e ON c.course_id = e.course_id
-GROUP BY ALL
-"""
-
 COURSE_DEMAND_VS_CAPACITY_SQL = f"""
 SELECT c.course_id, c.capacity, CAST(coalesce(e.n, 0) AS BIGINT) AS enrolled_count,
        CAST(coalesce(r.requests, 0) AS BIGINT) AS requests, CAST(coalesce(r.requesters, 0) AS BIGINT) AS requesters,

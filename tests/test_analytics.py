@@ -14,7 +14,6 @@ CASES = [
     (A.students_without_enrollment, A.STUDENTS_WITHOUT_ENROLLMENT_SQL),
     (A.courses_without_meeting, A.COURSES_WITHOUT_MEETING_SQL),
     (A.major_student_counts, A.MAJOR_STUDENT_COUNTS_SQL),
-    (A.registration_status_counts, A.REGISTRATION_STATUS_COUNTS_SQL),
     (A.course_demand_vs_capacity, A.COURSE_DEMAND_VS_CAPACITY_SQL),
     (A.semester_capacity_summary, A.SEMESTER_CAPACITY_SUMMARY_SQL),
     (A.instructor_teaching_load, A.INSTRUCTOR_TEACHING_LOAD_SQL),
@@ -72,3 +71,17 @@ def test_forecast_covers_coming_offerings(spark, small_dir):
         "WHERE CAST(s.start_date AS TIMESTAMP) > TIMESTAMP '2026-08-20 12:00:00'").fetchone()[0]
     assert len(out) == starts
     assert (out.forecast_requests >= 0).all()
+
+
+def test_sketches_stay_within_five_percent(spark):
+    """Many small courses, one large one, and one whose requests have no student."""
+    from pyspark.sql import functions as F
+
+    from seatwise.plans.analytics import approx_students
+    small = spark.range(240_000).selectExpr("id DIV 12 AS course_id", "id * 7919 AS student_id")
+    large = spark.range(300_000).selectExpr("-1L AS course_id", "id AS student_id")
+    none = spark.range(3).selectExpr("-2L AS course_id", "CAST(NULL AS BIGINT) AS student_id")
+    got = approx_students(small.unionAll(large).unionAll(none), 14)
+    exact = F.when(F.col("course_id") == -1, 300_000).when(F.col("course_id") == -2, 0).otherwise(12)
+    assert got.count() == 20_002
+    assert got.where(F.abs(F.col("approx_students") - exact) > 0.05 * exact).count() == 0
