@@ -14,11 +14,12 @@ references, however many documents there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, LongType, StructField, StructType
 
@@ -140,19 +141,62 @@ def _base_failed(m: str) -> Column:
     return (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
 
 
+_BINS = 1000  # steps of the root of a share, fine where shares are small
+
+
+def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per language and share, how many of a task's texts fall into each step."""
+    counts: dict[str, np.ndarray] = {}
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for lang, table in counts.items():
+            share, step = np.nonzero(table)
+            columns = [pa.array([lang] * len(share), pa.string()), *map(pa.array, (share, step, table[share, step]))]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "share", "step", "n"])
+        counts.clear()
+
+    for batch in batches:
+        langs = batch.column(0).to_numpy(zero_copy_only=False)
+        shares = np.hstack([np.stack(batch.column(i).to_numpy(zero_copy_only=False)) for i in (1, 2)]) if len(langs) else None
+        for lang in set(langs):
+            own = shares[langs == lang]
+            table = counts.setdefault(lang, np.zeros((own.shape[1], _BINS + 1), np.int64))
+            steps = np.minimum(np.sqrt(own) * _BINS, _BINS).astype(np.int64)
+            np.add.at(table, (np.arange(own.shape[1]), steps), 1)
+            if len(counts) > 100:
+                yield from rows()
+    yield from rows()
+
+
 def language_references(measured: DataFrame, m: str) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The median shares of each language of rows (lang, measures ``m``), scaled to sum to one."""
+    """The median shares of each language of rows (lang, measures ``m``), scaled to sum to one.
+
+    Tasks send counts per step of a share, so what is moved depends on the number of tasks and
+    not of texts, and every step is summed up by itself.
+    """
     usual = measured.where(~_base_failed(m))
-    medians = lambda field, n: F.array(*(F.percentile_approx(F.col(f"{m}.{field}")[i], 0.5) for i in range(n)))
-    rows = (
+    steps = (
         usual.where("lang is not null")
-        .groupBy("lang")
-        .agg(F.count("*").alias("n"), medians("characters", _N_CLASSES).alias("c"), medians("words", _N_WORD_BINS).alias("w"))
-        .where(F.col("n") >= MIN_LANGUAGE_SHARE * F.lit(usual.count()))
+        .select("lang", *(F.col(f"{m}.{f}") for f in _SHARES))
+        .mapInArrow(_histograms, "lang string, share bigint, step bigint, n bigint")
+        .groupBy("lang", "share", "step")
+        .agg(F.sum("n").alias("n"))
+    )
+    one = Window.partitionBy("lang", "share")
+    medians = (
+        steps.withColumn("texts", F.sum("n").over(one))
+        .where(F.col("texts") >= MIN_LANGUAGE_SHARE * F.lit(usual.count()))
+        .withColumn("upto", F.sum("n").over(one.orderBy("step")))
+        .where(2 * F.col("upto") >= F.col("texts"))
+        .groupBy("lang", "share")
+        .agg(F.min("step").alias("step"))
         .collect()
     )
-    scaled = lambda shares: np.array(shares) / max(1e-9, sum(shares))
-    return [(scaled(r.c), scaled(r.w)) for r in sorted(rows, key=lambda r: r.lang)]
+    found: dict[str, np.ndarray] = {}
+    for row in medians:
+        found.setdefault(row.lang, np.zeros(_N_CLASSES + _N_WORD_BINS))[row.share] = (row.step / _BINS) ** 2
+    scaled = lambda shares: shares / max(1e-9, shares.sum())
+    return [(scaled(found[lang][:_N_CLASSES]), scaled(found[lang][_N_CLASSES:])) for lang in sorted(found)]
 
 
 def _ordinary(references: list, limits: Limits):
