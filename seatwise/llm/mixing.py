@@ -225,8 +225,8 @@ def mixed_blocks(
     blocks = (
         lay_out(sized, targets)
         .select("number", "source", "offset", F.explode(pieces("text", "offset")).alias("piece"))
-        .groupBy("number", "source", "piece.block")
-        .agg(F.array_sort(F.collect_list(F.struct("offset", "piece.text"))).alias("pieces"))
+        .groupBy("number", "piece.block")  # the keys of the join below, which so needs no further shuffle
+        .agg(F.first("source").alias("source"), F.array_sort(F.collect_list(F.struct("offset", "piece.text"))).alias("pieces"))
         .select("number", "source", "block", F.array_join("pieces.text", " ").alias("text"))
     )
     # Written first: Spark would take rows that are spun out of a few for a few, and broadcast them.
