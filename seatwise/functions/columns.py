@@ -92,8 +92,10 @@ def pad_letter(letter: str | Column, width: int = 2) -> Column:
     return F.when(F.length(c) < width, F.rpad(c, width, " ")).otherwise(c)
 
 
-def as_of_literal(as_of: str | dt.datetime) -> Column:
-    """A moment in time as a timestamp without time zone."""
+def as_of_literal(as_of: str | dt.datetime | None) -> Column:
+    """A moment in time as a timestamp without time zone; the current time for None."""
+    if as_of is None:
+        return F.localtimestamp()
     if isinstance(as_of, dt.datetime):
         as_of = as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(as_of).cast("timestamp_ntz")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions import as_of_literal, full_name
-from seatwise.plans.reports import DEFAULT_AS_OF, enrollment_counts, registration_status
+from seatwise.plans.reports import REFERENCE_AS_OF, enrollment_counts, registration_status
 from seatwise.sources import Tables
 
 WAITLIST_LIMIT = 15
@@ -125,7 +125,7 @@ def major_student_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- seats and load --------------------------------------------------------
 
 def registration_status_counts(
-    spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF
+    spark: SparkSession, root: str, as_of: str | dt.datetime | None = None
 ) -> DataFrame:
     """Courses per (term, registration status) at ``as_of``."""
     t = Tables(spark, root)
@@ -306,7 +306,7 @@ def heavy_requesters(spark: SparkSession, root: str, top: int = 100) -> DataFram
 
 
 def course_demand_forecast(
-    spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF, history: int = 3
+    spark: SparkSession, root: str, as_of: str | dt.datetime | None = None, history: int = 3
 ) -> DataFrame:
     """Forecast demand for offerings of terms that start after ``as_of``.
 
@@ -545,7 +545,7 @@ WITH offerings AS (
   LEFT JOIN (SELECT course_id, count(*) AS n FROM enrollment GROUP BY course_id) e ON c.course_id = e.course_id
   LEFT JOIN (SELECT course_id, count(DISTINCT student_id) AS n FROM {_REQUESTS} GROUP BY course_id) r
     ON c.course_id = r.course_id),
-past AS (SELECT * FROM offerings WHERE CAST(end_date AS TIMESTAMP) < TIMESTAMP '{DEFAULT_AS_OF}'),
+past AS (SELECT * FROM offerings WHERE CAST(end_date AS TIMESTAMP) < TIMESTAMP '{REFERENCE_AS_OF}'),
 by_title AS (
   SELECT department_id, course_name, avg(demand) AS title_mean, count(*) AS used FROM (
     SELECT *, row_number() OVER (PARTITION BY department_id, course_name
@@ -559,5 +559,5 @@ SELECT o.course_id, o.semester_id, o.department_id, o.course_name, o.capacity,
 FROM offerings o
 LEFT JOIN by_title t ON o.department_id = t.department_id AND o.course_name = t.course_name
 LEFT JOIN by_dept d ON o.department_id = d.department_id
-WHERE CAST(o.start_date AS TIMESTAMP) > TIMESTAMP '{DEFAULT_AS_OF}'
+WHERE CAST(o.start_date AS TIMESTAMP) > TIMESTAMP '{REFERENCE_AS_OF}'
 """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from seatwise.functions import course_level, encrypt, encryption_key_column, ful
 from seatwise.functions.columns import time_seconds_sql
 from seatwise.operators.identity import consecutive_ids
 from seatwise.plans.loading import fill_default_date
-from seatwise.plans.reports import DEFAULT_AS_OF
+from seatwise.plans.reports import REFERENCE_AS_OF
 from seatwise.sources import Tables
 
 
@@ -23,7 +22,7 @@ def assign_identity(spark: SparkSession, root: str, start: int = 1) -> DataFrame
 
 
 def fill_defaults(
-    spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF, omit: bool = True
+    spark: SparkSession, root: str, as_of: str | dt.datetime | None = None, omit: bool = True
 ) -> DataFrame:
     """Row dates of enrollment and waitlist, defaulting an omitted date column to ``as_of``."""
     t = Tables(spark, root)
@@ -51,15 +50,14 @@ def conform_schedule_times(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def encrypt_passwords(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+def encrypt_passwords(spark: SparkSession, root: str, key: bytes) -> DataFrame:
     """AES-GCM ciphertext of every student and instructor password.
 
     The key reaches the plan as a scalar subquery over a one-row frame, so
-    it never appears in plan text or logs. Without a key a fresh random one
-    is drawn, and the ciphertext can be decrypted only within this session.
+    it never appears in plan text or logs.
     """
     t = Tables(spark, root)
-    key_col = encryption_key_column(spark.createDataFrame([(key or os.urandom(16),)], "key binary"))
+    key_col = encryption_key_column(spark.createDataFrame([(key,)], "key binary"))
     people = t.students.select(
         F.lit("student").alias("person_type"), F.col("student_id").alias("person_id"), "password"
     ).unionByName(
@@ -96,10 +94,10 @@ FROM (SELECT DISTINCT request_id, request_ts FROM registration_request)
 """
 
 FILL_DEFAULTS_SQL = f"""
-SELECT 'enrollment' AS table_name, enrollment_id AS row_id, CAST(TIMESTAMP '{DEFAULT_AS_OF}' AS DATE) AS row_date
+SELECT 'enrollment' AS table_name, enrollment_id AS row_id, CAST(TIMESTAMP '{REFERENCE_AS_OF}' AS DATE) AS row_date
 FROM enrollment
 UNION ALL
-SELECT 'waitlist', waitlist_id, CAST(TIMESTAMP '{DEFAULT_AS_OF}' AS DATE) FROM waitlist
+SELECT 'waitlist', waitlist_id, CAST(TIMESTAMP '{REFERENCE_AS_OF}' AS DATE) FROM waitlist
 """
 
 CONFORM_SCHEDULE_TIMES_SQL = f"""

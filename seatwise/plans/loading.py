@@ -16,7 +16,6 @@ of them.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -36,7 +35,6 @@ from seatwise.functions import (
     time_to_seconds,
 )
 from seatwise.operators import validation as V
-from seatwise.plans.reports import DEFAULT_AS_OF
 from seatwise.operators.identity import consecutive_ids
 from seatwise.sources import RAW_SCHEMAS, Tables, read_written, workspace, write_table
 
@@ -182,7 +180,7 @@ def finish(table: str, loaded: DataFrame, key: Column | None) -> DataFrame:
             "end_time", time_to_seconds("end_time"))
     elif table in ("student", "instructor"):
         df = df.withColumn("full_name", full_name("first_name", "last_name")).withColumn(
-            "password", encrypt("password", key))
+            "password", F.lit(None).cast("binary") if key is None else encrypt("password", key))
     elif table == "course":
         df = df.withColumn("course_level", course_level("credits"))
     return df.select(*OUTPUT_COLUMNS[table])
@@ -203,7 +201,7 @@ class Loader:
         target: str,
         *,
         key: bytes | None = None,
-        as_of: str | dt.datetime = DEFAULT_AS_OF,
+        as_of: str | dt.datetime | None = None,
         on_error: str = "quarantine",
         omit_dates: bool = False,
     ):
@@ -215,7 +213,7 @@ class Loader:
         self.as_of = as_of
         self.on_error = on_error
         self.omit_dates = omit_dates
-        self._key_frame = spark.createDataFrame([(key or os.urandom(16),)], "key binary")
+        self._key_frame = spark.createDataFrame([(key,)], "key binary") if key else None
         self._loaded: dict[str, DataFrame] = {}
         self.report: list[tuple[str, int, int]] = []
         self._lock = threading.Lock()
@@ -238,16 +236,20 @@ class Loader:
             self._loaded[table] = finish(table, result.loaded, self._key())
         return self._loaded[table]
 
-    def _key(self) -> Column:
-        return encryption_key_column(self._key_frame)
+    def _key(self) -> Column | None:
+        """The caller's key, or None; parents that are only looked up need none."""
+        return encryption_key_column(self._key_frame) if self._key_frame else None
 
     def load(self, table: str) -> DataFrame:
         """Validate, write the table and its quarantine, and return the written rows.
 
         The annotated rows are cached for the three passes over them (the
         quarantine, the table and the counts); children then read the
-        written table, so each table's plan starts from storage.
+        written table, so each table's plan starts from storage. Tables with
+        passwords can't be written without a key.
         """
+        if table in ("student", "instructor") and self._key_frame is None:
+            raise ValueError(f"{table} holds passwords: pass a 16-byte encryption key")
         result = validate(table, self.raw(table), self.parents_of(table))
         annotated = result.annotated.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -278,7 +280,7 @@ def _load_job(table: str):
         spark: SparkSession,
         root: str,
         key: bytes | None = None,
-        as_of: str | dt.datetime = DEFAULT_AS_OF,
+        as_of: str | dt.datetime | None = None,
         on_error: str = "quarantine",
         omit_dates: bool = False,
     ) -> DataFrame:
@@ -315,7 +317,7 @@ def insert_rows(
     columns: list[str],
     rows: list[tuple],
     existing: DataFrame | None = None,
-    as_of: str | dt.datetime = DEFAULT_AS_OF,
+    as_of: str | dt.datetime | None = None,
 ) -> DataFrame:
     """Rows given with a column list, shaped as the raw table.
 
@@ -344,7 +346,7 @@ def rebuild_dataset(
     spark: SparkSession,
     root: str,
     key: bytes | None = None,
-    as_of: str | dt.datetime = DEFAULT_AS_OF,
+    as_of: str | dt.datetime | None = None,
     on_error: str = "quarantine",
     target: str | None = None,
 ) -> DataFrame:

@@ -19,7 +19,6 @@ from seatwise.functions import as_of_literal
 from seatwise.operators.identity import consecutive_ids
 from seatwise.operators.ranking import bounded_rank
 from seatwise.operators.registration import MESSAGES, OUTCOME_COLUMNS, WAITLIST_LIMIT, decide_requests
-from seatwise.plans.reports import DEFAULT_AS_OF
 from seatwise.sources import Tables, read_written, workspace, write_table
 
 DEFAULT_CUTOFF = "2026-06-01 00:00:00"
@@ -192,7 +191,7 @@ def promotions(enrollment: DataFrame, waitlist: DataFrame, course: DataFrame) ->
 
 
 def waitlist_promotion(
-    spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF
+    spark: SparkSession, root: str, as_of: str | dt.datetime | None = None
 ) -> DataFrame:
     """Promote waiting students into free seats and write the changed tables.
 

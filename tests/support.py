@@ -5,13 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import glob
+import inspect
 import math
 import os
 from collections import Counter
+from functools import partial
 
 import duckdb
 import pandas as pd
 
+from seatwise.plans.reports import REFERENCE_AS_OF
+
 
 def duck_tables(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
@@ -71,3 +75,9 @@ def assert_same_rows(spark_df, sql: str, root: str, columns: list[str] | None =
         f"{sum(missing.values())} missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
     )
+
+
+def at_reference_time(job):
+    """``job`` with the moment of the reference statements, if it depends on the time."""
+    dated = "as_of" in inspect.signature(job).parameters
+    return partial(job, as_of=REFERENCE_AS_OF) if dated else job

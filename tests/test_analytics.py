@@ -4,7 +4,7 @@ import pytest
 
 from seatwise.plans import analytics as A
 from tests.conftest import data_dir
-from tests.support import assert_same_rows, duck_tables
+from tests.support import assert_same_rows, duck_tables, at_reference_time
 
 CASES = [
     (A.student_gpa, A.STUDENT_GPA_SQL),
@@ -31,7 +31,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, folder, job, sql):
     root = data_dir(folder)
-    assert_same_rows(job(spark, root), sql, root)
+    assert_same_rows(at_reference_time(job)(spark, root), sql, root)
 
 
 def test_distinct_requesters_within_five_percent(spark):
@@ -65,7 +65,7 @@ def test_delay_quantiles_within_rank_error(spark):
 
 
 def test_forecast_covers_coming_offerings(spark, small_dir):
-    out = A.course_demand_forecast(spark, small_dir).toPandas()
+    out = A.course_demand_forecast(spark, small_dir, as_of="2026-08-20 12:00:00").toPandas()
     starts = duck_tables(small_dir).execute(
         "SELECT count(*) FROM course c JOIN semester s USING (semester_id) "
         "WHERE CAST(s.start_date AS TIMESTAMP) > TIMESTAMP '2026-08-20 12:00:00'").fetchone()[0]

@@ -13,7 +13,7 @@ from seatwise.plans import registration as R
 from seatwise.sources import RAW_SCHEMAS, Tables
 from tests.conftest import data_dir
 from tests.model import decide_one_by_one
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, at_reference_time
 
 T0 = dt.datetime(2026, 3, 2, 9, 0, 0)
 
@@ -30,7 +30,7 @@ SQL_CASES = [
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_matches_sql(spark, folder, job, sql):
     root = data_dir(folder)
-    assert_same_rows(job(spark, root), sql, root)
+    assert_same_rows(at_reference_time(job)(spark, root), sql, root)
 
 
 def _frames(spark, requests, enrollment=(), waitlist=(), courses=None, students=()):
