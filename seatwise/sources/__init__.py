@@ -1,7 +1,6 @@
 """Table schemas, readers, writers and the shared workspace."""
 
 from seatwise.sources.tables import (
-    FIXED_TABLES,
     RAW_SCHEMAS,
     Tables,
     read_table,
@@ -12,7 +11,6 @@ from seatwise.sources.tables import (
 from seatwise.sources.workspace import ensure_checkpoint_dir, read_written, shared_dir, workspace, write_table
 
 __all__ = [
-    "FIXED_TABLES",
     "RAW_SCHEMAS",
     "Tables",
     "read_table",

@@ -62,11 +62,6 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Tables whose size is fixed by the domain (a university has a bounded number
-# of departments, majors, terms, grade letters and time slots), unlike the
-# tables that grow with students and requests.
-FIXED_TABLES = ("department", "major", "semester", "grade", "schedule")
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
