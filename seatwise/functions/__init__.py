@@ -15,6 +15,7 @@ from seatwise.functions.columns import (
     grade_point_ok,
     pad_letter,
     pair_key,
+    stored_seconds,
     time_readable,
     time_to_seconds,
     weekday_ok,
@@ -35,6 +36,7 @@ __all__ = [
     "grade_point_ok",
     "pad_letter",
     "pair_key",
+    "stored_seconds",
     "time_readable",
     "time_to_seconds",
     "weekday_ok",

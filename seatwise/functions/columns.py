@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The seven English day names a time slot may carry.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -77,6 +78,11 @@ def time_to_seconds(text: str | Column) -> Column:
     return F.when(time_readable(t), h * 3600 + m * 60 + secs).cast("int")
 
 
+def stored_seconds(table: DataFrame, column: str) -> Column:
+    """Seconds since midnight of a time column that holds either time text or seconds."""
+    return time_to_seconds(column) if table.schema[column].dataType == StringType() else F.col(column)
+
+
 def format_hhmm(seconds: str | Column) -> Column:
     """24-hour 'HH:mm' of seconds since midnight, seconds cut off; null stays null."""
     s = _col(seconds)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.functions import time_to_seconds, weekday_ok
+from seatwise.functions import stored_seconds, weekday_ok
 
 BUCKET_SECONDS = 3600
 
@@ -28,8 +28,8 @@ def valid_meetings(course_schedule: DataFrame, schedule: DataFrame) -> DataFrame
     slots = schedule.select(
         "schedule_id",
         F.lower(F.rtrim("day_of_week")).alias("day"),
-        time_to_seconds("start_time").alias("start"),
-        time_to_seconds("end_time").alias("end"),
+        stored_seconds(schedule, "start_time").alias("start"),
+        stored_seconds(schedule, "end_time").alias("end"),
         weekday_ok("day_of_week").alias("_ok"),
     ).where(F.col("_ok") & F.col("start").isNotNull() & F.col("end").isNotNull()
             & (F.col("start") < F.col("end")))

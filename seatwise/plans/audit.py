@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seatwise.operators import validation as V
 from seatwise.operators.identity import positions_within
-from seatwise.sources import Tables, read_written, workspace, write_table
+from seatwise.sources import Tables, write_step
 
 WAITLIST_LIMIT = 15
 
@@ -85,10 +85,8 @@ def all_violations(t: Tables) -> DataFrame:
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Write every violation, then count them per (table_name, rule)."""
-    path = workspace(spark, "integrity_report", root) + "/violations"
-    write_table(all_violations(Tables(spark, root)), path)
     return (
-        read_written(spark, path)
+        write_step(all_violations(Tables(spark, root)), "violations")
         .groupBy("table_name", "rule")
         .agg(F.count(F.lit(1)).alias("violations"))
     )

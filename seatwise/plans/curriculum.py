@@ -6,42 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.operators import prerequisites as P
-from seatwise.sources import Tables, read_written, workspace, write_table
+from seatwise.sources import Tables, write_step
 
 
-def _materializer(spark: SparkSession, folder: str):
-    def materialize(df: DataFrame, name: str) -> DataFrame:
-        path = f"{folder}/{name}"
-        write_table(df, path)
-        return read_written(spark, path)
-
-    return materialize
-
-
-def _closure(spark: SparkSession, root: str, job: str) -> tuple[Tables, DataFrame, DataFrame]:
+def _closure(spark: SparkSession, root: str) -> tuple[Tables, DataFrame, DataFrame]:
     t = Tables(spark, root)
-    folder = workspace(spark, job, root)
-    edges = _materializer(spark, folder)(P.prerequisite_edges(t.course), "edges")
-    return t, edges, P.closure(edges, _materializer(spark, folder + "/closure"))
+    edges = write_step(P.prerequisite_edges(t.course), "prerequisite-edges")
+    return t, edges, P.closure(edges, write_step)
 
 
 def prerequisite_closure(spark: SparkSession, root: str) -> DataFrame:
     """All direct and indirect prerequisites of each course with the shortest chain."""
-    _, _, reached = _closure(spark, root, "prerequisite_closure")
+    _, _, reached = _closure(spark, root)
     return reached.select("course_id", "prerequisite_course_id", F.col("min_depth").cast("int"))
 
 
 def prerequisite_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Courses lying on a prerequisite cycle, with the shortest cycle length."""
-    _, _, reached = _closure(spark, root, "prerequisite_cycles")
+    _, _, reached = _closure(spark, root)
     return P.cycles(reached).select("course_id", F.col("cycle_length").cast("int"))
 
 
 def prerequisite_depth(spark: SparkSession, root: str) -> DataFrame:
     """Longest prerequisite chain below each course; null when a cycle is reachable."""
-    t, edges, reached = _closure(spark, root, "prerequisite_depth")
-    folder = workspace(spark, "prerequisite_depth", root) + "/depth"
-    return P.longest_chain(t.course, edges, reached, _materializer(spark, folder))
+    t, edges, reached = _closure(spark, root)
+    return P.longest_chain(t.course, edges, reached, write_step)
 
 
 def prerequisite_check_requests(spark: SparkSession, root: str) -> DataFrame:

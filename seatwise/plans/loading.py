@@ -19,6 +19,7 @@ import datetime as dt
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,7 +37,7 @@ from seatwise.functions import (
 )
 from seatwise.operators import validation as V
 from seatwise.operators.identity import consecutive_ids
-from seatwise.sources import RAW_SCHEMAS, Tables, read_written, workspace, write_table
+from seatwise.sources import RAW_SCHEMAS, UNREADABLE, Tables, TextTables, run_folder, table_path
 
 # Order of a full rebuild: every parent before its children.
 LOAD_ORDER = (
@@ -164,6 +165,11 @@ def validate(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Table
         ]),
         lambda p: p.isNotNull(),
     )
+    if UNREADABLE in data_cols:
+        problems = F.concat(problems, F.transform(UNREADABLE, lambda u: F.struct(
+            F.concat(F.lit("type:"), u["column"]).alias("rule"), key_text.alias("row_key"), u["value"].alias("value"),
+            F.lit(True).alias("quarantines"),
+        )))
     annotated = rows.withColumn("_problems", problems).withColumn(
         "_quarantined", F.exists("_problems", lambda p: p["quarantines"])
     ).select(*data_cols, "_copies", "_problems", "_quarantined")
@@ -204,11 +210,12 @@ class Loader:
         as_of: str | dt.datetime | None = None,
         on_error: str = "quarantine",
         omit_dates: bool = False,
+        tables: Tables | None = None,
     ):
         if on_error not in ("quarantine", "fail"):
             raise ValueError("on_error must be 'quarantine' or 'fail'")
         self.spark = spark
-        self.t = Tables(spark, root)
+        self.t = tables or Tables(spark, root)
         self.target = target
         self.as_of = as_of
         self.on_error = on_error
@@ -254,26 +261,37 @@ class Loader:
         annotated = result.annotated.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             result = TableLoad(table, annotated)
-            table_path = f"{self.target}/tables/{table}"
-            quarantine_path = f"{self.target}/quarantine/{table}"
+            path = table_path(self.target, table)
             if self.on_error == "fail":
                 bad = result.violations.count()
                 if bad:
                     raise LoadRejected(table, bad, list(self.report))
-            write_table(result.violations, quarantine_path)
-            write_table(finish(table, result.loaded, self._key()), table_path)
+            result.violations.write.parquet(f"{self.target}/quarantine/{table}")
+            finish(table, result.loaded, self._key()).write.parquet(path)
             counts = annotated.agg(
                 F.count(F.when(~F.col("_quarantined"), 1)).alias("written"),
                 F.count(F.when(F.col("_quarantined"), 1)).alias("quarantined"),
             ).first()
         finally:
             annotated.unpersist()
-        written = read_written(self.spark, table_path)
+        written = self.spark.read.parquet(path)
         with self._lock:
             self._loaded[table] = written
             self.report.append((table, int(counts["written"]), int(counts["quarantined"])))
         return written
 
+    def load_all(self) -> None:
+        """Load every table, parents first."""
+        if self.on_error == "fail":
+            for table in LOAD_ORDER:
+                self.load(table)
+            return
+        # Tables of one level have no reference between them, so their jobs
+        # run side by side; each level starts once its parents are written.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for level in load_levels():
+                list(pool.map(self.load, level))
+
 
 def _load_job(table: str):
     def job(
@@ -284,7 +302,7 @@ def _load_job(table: str):
         on_error: str = "quarantine",
         omit_dates: bool = False,
     ) -> DataFrame:
-        target = workspace(spark, f"load_{table}", root)
+        target = run_folder(spark, f"load_{table}")
         loader = Loader(spark, root, target, key=key, as_of=as_of, on_error=on_error,
                         omit_dates=omit_dates)
         return loader.load(table)
@@ -292,7 +310,7 @@ def _load_job(table: str):
     job.__name__ = f"load_{table}"
     job.__doc__ = (
         f"Validated load of {table}: parents are validated on the fly, the table and its "
-        "quarantine are written under the job's workspace."
+        "quarantine are written to a new folder."
     )
     return job
 
@@ -352,25 +370,57 @@ def rebuild_dataset(
 ) -> DataFrame:
     """Load all twelve tables parents first; one report row per table.
 
+    The tables go to ``target``, a new folder (default: one under the shared storage), in the layout
+    of a raw folder, so every report and registration job also runs on it.
     In fail mode the first table with a violation stops the run; it and the
     tables after it are not written, and ``LoadRejected.report`` lists the
     tables written before it.
     """
-    target = target or workspace(spark, "rebuild_dataset", root)
+    target = target or run_folder(spark, "rebuild_dataset")
     loader = Loader(spark, root, target, key=key, as_of=as_of, on_error=on_error)
-    if on_error == "fail":
-        for table in LOAD_ORDER:
-            loader.load(table)
-    else:
-        # Tables of one level have no reference between them, so their jobs
-        # run side by side; each level starts once its parents are written.
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            for level in load_levels():
-                list(pool.map(loader.load, level))
+    loader.load_all()
     rows = sorted(loader.report, key=lambda r: LOAD_ORDER.index(r[0]))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_quarantined bigint")
 
 
+# Columns whose sum tells whether the numbers of a text load arrived.
+_SUMMED = {"grade": ["grade_point"], "course": ["credits", "capacity"], "waitlist": ["priority"]}
+
+
+def load_text_dataset(
+    spark: SparkSession,
+    root: str,
+    key: bytes | None = None,
+    as_of: str | dt.datetime | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Load all twelve tables from text files, in which every value is text, as ``rebuild_dataset`` does.
+
+    ``root`` holds one ``<table>.json`` per table, see ``TextTables``. A value that does not read as its
+    column's type is a violation ``type:<column>`` and quarantines its row. Returns per table the
+    rows read and written and, as a check of the conversion, the span of its dates and the sum of its numbers.
+    """
+    loader = Loader(spark, root, target or run_folder(spark, "load_text_dataset"), key=key, as_of=as_of,
+                    tables=TextTables(spark, root))
+    loader.load_all()
+
+    def summary(table: str) -> DataFrame:
+        written = loader.loaded(table)
+        dates = [f.name for f in written.schema if f.dataType == T.DateType()]
+        none = F.lit(None)
+        numbers = [F.sum(c).cast("decimal(20,2)") for c in _SUMMED.get(table, [])]
+        return written.agg(
+            F.lit(table).alias("table_name"),
+            F.lit(loader.raw(table).count()).cast("bigint").alias("rows_read"),
+            F.count("*").alias("rows_written"),
+            F.array_min(F.array(*map(F.min, dates), none.cast("date"))).alias("first_date"),
+            F.array_max(F.array(*map(F.max, dates), none.cast("date"))).alias("last_date"),
+            (sum(numbers[1:], numbers[0]) if numbers else none).cast("decimal(20,2)").alias("number_total"),
+        )
+
+    return reduce(DataFrame.unionAll, map(summary, LOAD_ORDER))
+
+
 def load_levels() -> list[list[str]]:
     """LOAD_ORDER cut into levels: a table's parents all sit in earlier levels."""
     level: dict[str, int] = {}

@@ -1,16 +1,15 @@
 """Registration jobs: decide a batch, apply its outcomes, resume after a stop.
 
-Applied outcomes are kept as one Parquet dataset per batch under the job's
-workspace, holding both the new enrollment rows and the new waitlist rows.
-The enrollment and waitlist tables after a batch are the given tables plus
-those additions, so the two tables always change together, and re-running a
-batch overwrites its own additions instead of appending them again.
+Accepted requests add rows to the enrollment and waitlist tables of a loaded folder.
+One write holds the rows for both tables, so they change together or not at all, and
+whoever reads the folder next sees them. Deciding the same requests again then adds nothing: their
+students are enrolled or waiting by then.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from seatwise.functions import as_of_literal
 from seatwise.operators.identity import consecutive_ids
 from seatwise.operators.ranking import bounded_rank
 from seatwise.operators.registration import MESSAGES, OUTCOME_COLUMNS, WAITLIST_LIMIT, decide_requests
-from seatwise.sources import Tables, read_written, workspace, write_table
+from seatwise.sources import Tables, write_step
 
 DEFAULT_CUTOFF = "2026-06-01 00:00:00"
 
@@ -41,9 +40,7 @@ def register_requests(t: Tables, requests: DataFrame | None = None, *, enrollmen
 
 def register_batch(spark: SparkSession, root: str, limit: int = WAITLIST_LIMIT) -> DataFrame:
     """Decide every distinct request of the folder and write the outcomes table."""
-    out = workspace(spark, "register_batch", root) + "/outcomes"
-    write_table(register_requests(Tables(spark, root), limit=limit).select(*OUTCOME_COLUMNS), out)
-    return read_written(spark, out)
+    return write_step(register_requests(Tables(spark, root), limit=limit).select(*OUTCOME_COLUMNS), "outcomes")
 
 
 def next_id(df: DataFrame, id_col: str):
@@ -90,60 +87,55 @@ def waitlist_after(waitlist: DataFrame, additions: DataFrame) -> DataFrame:
     return waitlist.select(*added.columns).unionByName(added)
 
 
-def _batch_label(text: str) -> str:
-    return re.sub(r"[^0-9A-Za-z]+", "_", text).strip("_")
+def add_rows(additions: DataFrame, folder: str) -> None:
+    """Add the rows of ``additions`` to the enrollment and waitlist tables of a loaded folder, in one write."""
+    additions.select(
+        F.col("target_table").alias("table"),
+        F.col("new_id").alias("enrollment_id"), F.col("new_id").alias("waitlist_id"),
+        "student_id", "course_id", F.lit(None).cast("bigint").alias("grade_id"),
+        F.col("row_date").alias("enrollment_date"), F.col("row_date").alias("request_date"), "priority",
+    ).write.partitionBy("table").parquet(f"{folder.rstrip('/')}/added/{uuid.uuid4().hex}")
 
 
-def write_additions(spark: SparkSession, folder: str, batch: str, additions: DataFrame) -> DataFrame:
-    """Write one batch's additions (both tables at once) and read them back."""
-    path = f"{folder}/additions/batch={_batch_label(batch)}"
-    write_table(additions.select(*ADDITION_COLUMNS), path)
-    return read_written(spark, path)
-
+def apply_outcomes(
+    spark: SparkSession, root: str, limit: int = WAITLIST_LIMIT, requests: DataFrame | None = None, store: bool = False
+) -> DataFrame:
+    """Decide ``requests`` (default: every request of the folder) and return the rows they add.
 
-def apply_outcomes(spark: SparkSession, root: str, limit: int = WAITLIST_LIMIT) -> DataFrame:
-    """Decide all requests, then add their enrollment and waitlist rows."""
+    With ``store`` the rows also join the enrollment and waitlist tables under ``root``, which
+    must be a loaded folder that may be written to; raw input is never changed.
+    """
     t = Tables(spark, root)
-    folder = workspace(spark, "apply_outcomes", root)
-    outcomes_path = folder + "/outcomes"
-    write_table(register_requests(t, limit=limit).select(*OUTCOME_COLUMNS), outcomes_path)
-    outcomes = read_written(spark, outcomes_path)
-    return write_additions(spark, folder, "all", outcome_additions(outcomes, t.enrollment, t.waitlist))
-
-
-def _stamp(value: str | dt.datetime) -> str:
-    return value.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(value, dt.datetime) else value
+    outcomes = write_step(register_requests(t, requests, limit=limit).select(*OUTCOME_COLUMNS), "outcomes")
+    additions = write_step(outcome_additions(outcomes, t.enrollment, t.waitlist).select(*ADDITION_COLUMNS), "additions")
+    if store:
+        add_rows(additions, root)
+    return additions
 
 
 def register_increment(
-    spark: SparkSession, root: str, cutoff: str | dt.datetime = DEFAULT_CUTOFF, limit: int = WAITLIST_LIMIT
+    spark: SparkSession, root: str, cutoff: str | dt.datetime = DEFAULT_CUTOFF, limit: int = WAITLIST_LIMIT,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Decide requests received since ``cutoff`` on top of the earlier run's state.
 
-    The earlier run decides the requests received before the cutoff and
-    writes its additions; this run reads that written state back and decides
-    the rest. Running again with the same cutoff rewrites the same batches.
+    ``before`` holds the rows that the earlier run added, as ``apply_outcomes`` returned them. Without
+    it the requests received before the cutoff are decided first. The outcomes and the rows they
+    add are written; the tables under ``root`` stay as they are.
     """
     t = Tables(spark, root)
-    folder = workspace(spark, "register_increment", root)
-    stamp = _stamp(cutoff)
-    cut = F.lit(stamp).cast("timestamp_ntz")
+    cut = as_of_literal(cutoff)
     requests = t.registration_request
-
-    earlier = register_requests(t, requests.where(F.col("received_at") < cut), limit=limit)
-    before = write_additions(
-        spark, folder, f"before_{stamp}", outcome_additions(earlier, t.enrollment, t.waitlist)
-    )
+    if before is None:
+        before = apply_outcomes(spark, root, limit, requests.where(F.col("received_at") < cut))
     enrollment = enrollment_after(t.enrollment, before)
     waitlist = waitlist_after(t.waitlist, before)
 
     later = register_requests(
         t, requests.where(F.col("received_at") >= cut), enrollment=enrollment, waitlist=waitlist, limit=limit
     ).select(*OUTCOME_COLUMNS)
-    out = f"{folder}/outcomes/batch={_batch_label('after_' + stamp)}"
-    write_table(later, out)
-    decided = read_written(spark, out)
-    write_additions(spark, folder, f"after_{stamp}", outcome_additions(decided, enrollment, waitlist))
+    decided = write_step(later, "outcomes")
+    write_step(outcome_additions(decided, enrollment, waitlist).select(*ADDITION_COLUMNS), "additions")
     return decided
 
 
@@ -193,25 +185,22 @@ def promotions(enrollment: DataFrame, waitlist: DataFrame, course: DataFrame) ->
 def waitlist_promotion(
     spark: SparkSession, root: str, as_of: str | dt.datetime | None = None
 ) -> DataFrame:
-    """Promote waiting students into free seats and write the changed tables.
+    """Promote waiting students into free seats.
 
-    The promotions are written first; the new enrollment table (one ungraded
-    row per promotion, dated ``as_of``, ids continuing the largest one) and
-    the new waitlist table (promoted rows removed) are derived from them.
+    The promotions are written first. Derived from them, the enrollment rows to add (ungraded,
+    dated ``as_of``, ids continuing the largest one) and the waitlist without the promoted rows are
+    written too. The large enrollment table itself is not copied.
     """
     t = Tables(spark, root)
-    folder = workspace(spark, "waitlist_promotion", root)
-    write_table(promotions(t.enrollment, t.waitlist, t.course), folder + "/promotions")
-    promoted = read_written(spark, folder + "/promotions")
+    promoted = write_step(promotions(t.enrollment, t.waitlist, t.course), "promotions")
     added = consecutive_ids(
         promoted, ["course_id", "promotion_rank"], next_id(t.enrollment, "enrollment_id"), "enrollment_id"
     ).select(
         "enrollment_id", "student_id", "course_id", F.lit(None).cast("bigint").alias("grade_id"),
         F.to_date(as_of_literal(as_of)).alias("enrollment_date"),
     )
-    write_table(t.enrollment.unionByName(added), folder + "/tables/enrollment")
-    write_table(t.waitlist.join(promoted.select("waitlist_id"), "waitlist_id", "left_anti"),
-                folder + "/tables/waitlist")
+    write_step(added, "promoted-enrollments")
+    write_step(t.waitlist.join(promoted.select("waitlist_id"), "waitlist_id", "left_anti"), "waitlist-after-promotion")
     return promoted
 
 

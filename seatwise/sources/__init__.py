@@ -2,24 +2,28 @@
 
 from seatwise.sources.tables import (
     RAW_SCHEMAS,
+    UNREADABLE,
     Tables,
+    TextTables,
     read_table,
     table_path,
     unique_requests,
     unique_students,
 )
-from seatwise.sources.workspace import ensure_checkpoint_dir, read_written, shared_dir, workspace, write_table
+from seatwise.sources.workspace import ensure_checkpoint_dir, feed_folder, run_folder, shared_dir, write_step
 
 __all__ = [
     "RAW_SCHEMAS",
+    "UNREADABLE",
     "Tables",
+    "TextTables",
     "read_table",
     "table_path",
     "unique_requests",
     "unique_students",
     "ensure_checkpoint_dir",
-    "read_written",
+    "feed_folder",
+    "run_folder",
     "shared_dir",
-    "workspace",
-    "write_table",
+    "write_step",
 ]

@@ -7,7 +7,8 @@ and push filters into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L = T.LongType()
@@ -60,16 +61,32 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("request_id", _L), ("student_id", _L), ("course_id", _L), ("request_ts", _TS),
         ("received_at", _TS), ("channel", _S),
     ),
+    "request_attempt": _schema(
+        ("attempt_id", _L), ("student_id", _L), ("course_id", _L), ("attempted_at", _TS),
+        ("channel", _S),
+    ),
 }
 
+# Tables that registration adds rows to.
+GROWING = ("enrollment", "waitlist")
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table from ``root`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one table of a raw or a loaded folder with its declared schema.
+
+    Rows that registration has added to a loaded folder belong to its tables.
+    """
+    if name == "schedule":
+        # Raw time slots hold text, loaded ones seconds since midnight.
+        return spark.read.parquet(table_path(root, name)).select(*RAW_SCHEMAS[name].names)
+    path = table_path(root, name)
+    if name in GROWING:
+        path = f"{root.rstrip('/')}/{{{name}.parquet,added/*/table={name}}}"
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 class Tables:
@@ -99,6 +116,42 @@ class Tables:
         return unique_requests(self.registration_request)
 
 
+# Column that lists the values of a text row that don't read as their column's type.
+UNREADABLE = "_unreadable"
+
+
+class TextTables(Tables):
+    """Tables kept as text files: ``<table>.json`` with one JSON object of strings per line.
+
+    A line is a row, so large files are split among tasks. A missing name is null, which an empty string is
+    not, and any character survives. Dates read ``2026-08-20``, lists ``[1, 2]``. Values come in their declared
+    types; those that can't be converted are null and listed in ``UNREADABLE``.
+    """
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in RAW_SCHEMAS:
+            raise AttributeError(name)
+        fields = RAW_SCHEMAS[name].fields
+        text = self.spark.read.schema(_schema(*((f.name, _S) for f in fields))).json(f"{self.root.rstrip('/')}/{name}.json")
+        failed = [
+            F.when(F.col(f.name).isNotNull() & _typed(f).isNull(), F.struct(F.lit(f.name).alias("column"), F.col(f.name).alias("value")))
+            for f in fields
+        ]
+        return text.select(*(_typed(f).alias(f.name) for f in fields), F.array_compact(F.array(*failed)).alias(UNREADABLE))
+
+
+def _typed(field: T.StructField) -> Column:
+    """A text column in the type of ``field``; null where it can't be converted without loss."""
+    text, kind = F.col(field.name), field.dataType
+    if isinstance(kind, T.ArrayType):
+        return F.from_json(text, kind)
+    if isinstance(kind, T.DateType):
+        return F.when(text.rlike(r"^\d{4}-\d\d-\d\d\z"), text.try_cast(kind))
+    if isinstance(kind, T.DecimalType):
+        return F.when(text.try_cast("decimal(38,18)") == text.try_cast(kind), text.try_cast(kind))
+    return text.try_cast(kind)
+
+
 def unique_students(student: DataFrame) -> DataFrame:
     """One row per student_id; repeated student rows are exact copies."""
     return student.dropDuplicates(["student_id"])

@@ -2,7 +2,8 @@
 
 Jobs that write tables, quarantines, outcomes or streaming checkpoints put
 them under ``spark.checkpoint.dir``, the shared folder every executor can
-reach. The setting is read from the session. Only a session that runs in one
+reach. A batch job writes to new folders only, so nothing that an earlier run wrote is
+ever replaced and two runs at once never meet; streams keep one folder per feed. The setting is read from the session. Only a session that runs in one
 process, where every task sees the same disk, gets a temporary folder when the
 setting is missing; on a cluster a missing setting is an error.
 """
@@ -44,18 +45,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def workspace(spark: SparkSession, job: str, source: str | None = None) -> str:
-    """Folder for one job's output; one per input folder when ``source`` is given."""
-    base = f"{shared_dir(spark)}/seatwise/{job}"
-    if source is None:
-        return base
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{base}/{digest}"
+def feed_folder(spark: SparkSession, job: str, feed: str) -> str:
+    """The folder of a streaming job for one feed, where a restart finds what was done."""
+    digest = hashlib.sha1(feed.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/seatwise/{job}/{digest}"
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier copy."""
-    df.write.mode("overwrite").parquet(path)
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the output of one run of a job."""
+    return f"{shared_dir(spark)}/seatwise/{job}/{uuid.uuid4().hex}"
 
 
 def write_step(df: DataFrame, job: str) -> DataFrame:
@@ -65,10 +63,6 @@ def write_step(df: DataFrame, job: str) -> DataFrame:
     after an executor is lost. Every call writes to a folder of its own, so two
     runs at once never touch each other's steps.
     """
-    path = f"{shared_dir(df.sparkSession)}/seatwise/steps/{job}-{uuid.uuid4().hex}"
+    path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -3,17 +3,18 @@
 Each micro-batch is handled with batch operators. Replays are exact copies, so a
 request that came before is found in the job's own table under the day it was
 received, and only the days of the batch are read. Nothing depends on the order of files:
-no row is ever too late. A micro-batch writes under its own number, so one that is
-repeated after a restart replaces what it had written.
+no row is ever too late. A micro-batch counts once a log names what it wrote, so one that is
+repeated after a restart is neither lost nor counted twice, and what a broken one left is never read.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from seatwise.sources import RAW_SCHEMAS
 
@@ -22,7 +23,7 @@ REQUEST_FILES = "registration_request*.parquet"
 # Files per micro-batch when the caller names no bound: a backlog is worked off in steps.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
-_BATCH, _DAY = "batch_id", "received_day"
+_BATCH, _ATTEMPT, _DAY = "batch_id", "attempt", "received_day"
 
 
 def request_stream(
@@ -53,18 +54,32 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
-        # An empty part, so that the table can be read before the first batch.
+        # Empty parts, so that the table can be read before the first batch.
         empty = spark.createDataFrame([], schema)
-        empty.write.mode("ignore").parquet(f"{path}/{_BATCH}=-1/{_DAY}=1970-01-01")
+        empty.write.mode("ignore").parquet(f"{path}/rows/{_BATCH}=-1/{_ATTEMPT}=none/{_DAY}=1970-01-01")
+        self._log([]).write.mode("ignore").parquet(f"{path}/log")
+
+    def _log(self, entries: list[tuple[int, str]]) -> DataFrame:
+        return self.spark.createDataFrame(entries, f"{_BATCH} bigint, {_ATTEMPT} string").coalesce(1)
+
+    def finished(self) -> DataFrame:
+        """The attempt that counts for each batch."""
+        return self.spark.read.schema(f"{_BATCH} bigint, {_ATTEMPT} string").parquet(f"{self.path}/log")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        columns = [*self.schema.names, _DAY]
-        rows.select(columns).write.mode("overwrite").partitionBy(_DAY).parquet(f"{self.path}/{_BATCH}={batch_id}")
+        """Add the rows of a batch, unless an earlier attempt at it was finished."""
+        if not self.finished().where(F.col(_BATCH) == batch_id).isEmpty():
+            return
+        attempt = f"a{uuid.uuid4().hex}"
+        part = f"{self.path}/rows/{_BATCH}={batch_id}/{_ATTEMPT}={attempt}"
+        rows.select(*self.schema.names, _DAY).write.partitionBy(_DAY).parquet(part)
+        self._log([(batch_id, attempt)]).write.mode("append").parquet(f"{self.path}/log")
 
     def parts(self) -> DataFrame:
         """All rows with their batch and day."""
-        schema = StructType([*self.schema.fields]).add(_BATCH, LongType()).add(_DAY, DateType())
-        return self.spark.read.schema(schema).parquet(self.path)
+        schema = StructType([*self.schema.fields]).add(_BATCH, LongType()).add(_ATTEMPT, StringType()).add(_DAY, DateType())
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/rows")
+        return rows.join(self.finished(), [_BATCH, _ATTEMPT], "left_semi")
 
     def before(self, batch_id: int) -> DataFrame:
         return self.parts().where(F.col(_BATCH) < batch_id)

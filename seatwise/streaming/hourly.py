@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.sources import RAW_SCHEMAS, workspace
+from seatwise.sources import RAW_SCHEMAS, feed_folder
 from seatwise.streaming.feed import REQUEST_FILES, BatchTable, request_stream, run_batches
 
 MAX_LATENESS_HOURS = 48
@@ -40,7 +40,7 @@ def hourly_course_requests_stream(
     With ``available_now`` the feed counts as ended and every window is returned; otherwise only
     those that are final by what has arrived so far.
     """
-    folder = workspace(spark, f"hourly-requests-{max_lateness_hours}", feed or root)
+    folder = feed_folder(spark, f"hourly-requests-{max_lateness_hours}", feed or root)
     requests = BatchTable(spark, folder + "/requests", RAW_SCHEMAS["registration_request"])
     schema = spark.createDataFrame([], "course_id bigint, window_start timestamp_ntz, requests bigint").schema
     counts = BatchTable(spark, folder + "/counts", schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.sources import RAW_SCHEMAS, workspace
+from seatwise.sources import RAW_SCHEMAS, feed_folder
 from seatwise.streaming.feed import REQUEST_FILES, BatchTable, request_stream, run_batches
 
 
@@ -22,7 +22,7 @@ def request_intake(
     are stored as they arrive. The checkpoint beside the table makes a restart
     neither lose nor repeat a request. Returns the table as written so far.
     """
-    folder = workspace(spark, "requests", feed or root)
+    folder = feed_folder(spark, "requests", feed or root)
     table = BatchTable(spark, folder + "/table", RAW_SCHEMAS["registration_request"])
     stream = request_stream(spark, feed or root, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
     run_batches(stream, folder + "/checkpoint", lambda batch, i: table.write(table.unseen(batch, i), i), available_now)

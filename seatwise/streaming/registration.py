@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from seatwise.operators.registration import OUTCOME_COLUMNS, WAITLIST_LIMIT, decide_requests
 from seatwise.plans.registration import register_sql
-from seatwise.sources import Tables, workspace
+from seatwise.sources import Tables, feed_folder
 from seatwise.streaming.feed import REQUEST_FILES, BatchTable, request_stream, run_batches, with_day
 
 _KINDS = (LongType(), LongType(), LongType(), TimestampNTZType(), StringType(), IntegerType(), StringType())
@@ -38,7 +38,7 @@ def register_stream(
     written so far.
     """
     t = Tables(spark, root)
-    folder = workspace(spark, "live-registration", feed or root)
+    folder = feed_folder(spark, "live-registration", feed or root)
     outcomes = BatchTable(spark, folder + "/outcomes", OUTCOME_SCHEMA)
     places = ["course_id", "student_id"]
 

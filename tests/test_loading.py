@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions import decrypt, encryption_key_column
 from seatwise.plans import loading as L
-from seatwise.sources import RAW_SCHEMAS, workspace
+from seatwise.sources import RAW_SCHEMAS
 from tests.conftest import data_dir
 from tests.support import assert_same_rows
 
@@ -67,9 +67,10 @@ def tiny(spark, tmp_path):
     return root
 
 
-def test_each_fault_is_quarantined(spark, tiny):
+def test_each_fault_is_quarantined(spark, tiny, tmp_path):
+    folder = str(tmp_path / "loaded")
     report = {r.table_name: (r.rows_written, r.rows_quarantined)
-              for r in L.rebuild_dataset(spark, tiny, key=KEY).collect()}
+              for r in L.rebuild_dataset(spark, tiny, key=KEY, target=folder).collect()}
     assert report["department"] == (2, 2)      # the exact repeat loads once, the key clash drops both
     assert report["major"] == (1, 1)           # unknown department
     assert report["grade"] == (2, 1)           # 4.30 is out of range
@@ -81,7 +82,6 @@ def test_each_fault_is_quarantined(spark, tiny):
     assert report["course_prerequisite"] == (1, 2)
     assert report["enrollment"] == (1, 2)      # unknown grade; student not kept and null date
     assert report["waitlist"] == (1, 0)
-    folder = workspace(spark, "rebuild_dataset", tiny)
     rules = {(r.table_name, r.rule) for r in spark.read.parquet(folder + "/quarantine/*").collect()}
     assert ("department", "primary_key") in rules
     assert ("schedule", "weekday") in rules and ("schedule", "time:start_time") in rules
