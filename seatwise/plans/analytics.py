@@ -85,7 +85,7 @@ def department_grade_average(spark: SparkSession, root: str) -> DataFrame:
         .join(t.course.select("course_id", "department_id", "semester_id"), "course_id")
     )
     return used.groupBy("department_id", "semester_id").agg(
-        _rows("graded"), F.avg("grade_point").cast("double").alias("average_point")
+        _rows("graded"), F.avg(F.col("grade_point").cast("double")).alias("average_point")
     )
 
 

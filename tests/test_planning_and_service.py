@@ -1,11 +1,11 @@
-"""Planning figures and desk lists: hand-worked rows, and reference SQL on the given tables. All people are made up."""
+"""Analytics, planning figures and desk lists: hand-worked rows, and reference SQL on the given tables. All people are made up."""
 
 import datetime as dt
 from decimal import Decimal
 
 import pytest
 
-from seatwise.plans import planning, student_service
+from seatwise.plans import analytics, curriculum, planning, student_service
 from seatwise.plans.loading import load_text_dataset, rebuild_dataset
 from seatwise.plans.registration import apply_outcomes
 from seatwise.plans.registration_cycle import registration_cycle
@@ -67,6 +67,35 @@ def test_matches_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, data_dir(folder)), sql, data_dir(folder))
 
 
+STAGE, LIGHT = "Stage, \"I\"", " Light\n"
+WORKED = {
+    analytics.student_gpa: [(1, 3, 11, Decimal("36.00"), 36 / 11), (2, 1, 3, Decimal("9.00"), 3.0)],
+    analytics.course_grade_distribution: [(100, 1, "A", 1), (100, 2, "B", 1), (101, 2, "B", 2), (101, None, None, 2)],
+    analytics.student_transcript: [
+        (1, 5, "Spring", 1, 3, 1, STAGE), (1, 3, "Fall", 2, 8, 2, f"{LIGHT}, {LIGHT}"), (2, 5, "Spring", 1, 3, 1, STAGE),
+        (2, 3, "Fall", 1, 4, 0, LIGHT), (3, 3, "Fall", 1, 4, 0, LIGHT)],
+    analytics.department_grade_average: [(1, 5, 2, 3.5), (1, 3, 2, 3.0)],
+    analytics.students_without_enrollment: [],
+    analytics.courses_without_meeting: [(100, 5, STAGE), (102, 3, "Sound")],
+    analytics.major_student_counts: [(10, 1, "Drama", 4)],
+    analytics.course_demand_vs_capacity: [(100, 5, 2, 0, 0, 0.0), (101, 5, 4, 3, 2, 0.4), (102, 6, 0, 1, 1, 1 / 6)],
+    analytics.semester_capacity_summary: [(3, "Fall", 2, 11, 4, 3, 0), (5, "Spring", 1, 5, 2, 0, 0), (9, "Summer", 0, 0, 0, 0, 0)],
+    analytics.instructor_teaching_load: [(7, 3, "Eve Poe", 2, 8, 4), (7, 5, "Eve Poe", 1, 3, 2)],
+    analytics.department_enrollment_summary: [(1, 5, "Arts", 1, 2, 2, 2), (1, 3, "Arts", 1, 4, 3, 2), (2, 3, "Physics", 1, 0, 0, 0)],
+    analytics.daily_request_volume: [(T0.date(), 4, 3, 2)],
+    analytics.request_lateness_summary: [("under_1m", 2, 0.0), ("under_1h", 2, 480.0)],
+    analytics.course_demand_ranking: [(3, 1, 101, 2), (3, 2, 102, 1)],
+    curriculum.prerequisite_closure: [(101, 100, 1)],
+    curriculum.prerequisite_cycles: [],
+    curriculum.prerequisite_check_requests: [(2, 4, 101, 100), (3, 4, 101, 100), (4, 88, 101, 100)],
+}
+
+
+@pytest.mark.parametrize("job", WORKED, ids=lambda job: job.__name__)
+def test_worked_by_hand(spark, office, job):
+    assert rows(job(spark, office)) == sorted(WORKED[job], key=str)
+
+
 def test_grades_follow_the_terms(spark, office):
     assert rows(planning.grade_inflation_trend(spark, office)) == [
         (1, 3, 2, dt.date(2026, 9, 1), 2, 3.0, 3.5), (1, 5, 1, dt.date(2026, 1, 1), 2, 3.5, None)]
