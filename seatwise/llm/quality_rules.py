@@ -7,9 +7,10 @@ with the median text of each language in the corpus by the Jensen-Shannon distan
 1 nothing in common). Shouting, symbol litter, tables and word lists lie far
 from every language. Short texts vary by chance, so each comparison needs a least length.
 
-The medians are taken over all documents that pass the base rules. A value of ``lang``
-needs one hundredth of them to count as a language, so there are at most a hundred
-references, however many documents there are.
+The medians are taken over all documents that pass the base rules. Every value of ``lang``
+with at least ``MIN_TEXTS`` of them has its own, however small its share of the corpus. For
+rarer ones no usual text is known, so the base rules alone decide. The medians take about a
+kilobyte per language, whatever the number of documents.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ SYMBOLS = "#*$%&|<>"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_LANGUAGE_SHARE = 0.01
+MIN_TEXTS = 10  # of a language, for a median
 
 
 @dataclass(frozen=True)
@@ -168,15 +169,14 @@ def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows()
 
 
-def language_references(measured: DataFrame, m: str) -> list[tuple[np.ndarray, np.ndarray]]:
+def language_references(measured: DataFrame, m: str) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """The median shares of each language of rows (lang, measures ``m``), scaled to sum to one.
 
     Tasks send counts per step of a share, so what is moved depends on the number of tasks and
     not of texts, and every step is summed up by itself.
     """
-    usual = measured.where(~_base_failed(m))
     steps = (
-        usual.where("lang is not null")
+        measured.where(~_base_failed(m) & F.col("lang").isNotNull())
         .select("lang", *(F.col(f"{m}.{f}") for f in _SHARES))
         .mapInArrow(_histograms, "lang string, share bigint, step bigint, n bigint")
         .groupBy("lang", "share", "step")
@@ -185,33 +185,49 @@ def language_references(measured: DataFrame, m: str) -> list[tuple[np.ndarray, n
     one = Window.partitionBy("lang", "share")
     medians = (
         steps.withColumn("texts", F.sum("n").over(one))
-        .where(F.col("texts") >= MIN_LANGUAGE_SHARE * F.lit(usual.count()))
+        .where(F.col("texts") >= MIN_TEXTS)
         .withColumn("upto", F.sum("n").over(one.orderBy("step")))
         .where(2 * F.col("upto") >= F.col("texts"))
         .groupBy("lang", "share")
         .agg(F.min("step").alias("step"))
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("share", "step")))["step"].alias("steps"))
         .collect()
     )
-    found: dict[str, np.ndarray] = {}
-    for row in medians:
-        found.setdefault(row.lang, np.zeros(_N_CLASSES + _N_WORD_BINS))[row.share] = (row.step / _BINS) ** 2
     scaled = lambda shares: shares / max(1e-9, shares.sum())
-    return [(scaled(found[lang][:_N_CLASSES]), scaled(found[lang][_N_CLASSES:])) for lang in sorted(found)]
+    found = {row.lang: (np.array(row.steps) / _BINS) ** 2 for row in medians}
+    return {lang: (scaled(found[lang][:_N_CLASSES]), scaled(found[lang][_N_CLASSES:])) for lang in sorted(found)}
 
 
-def _ordinary(references: list, limits: Limits):
-    """Whether measures lie near one of the languages; true where there is nothing to compare with."""
+def _ordinary(references: dict[str, tuple[np.ndarray, np.ndarray]], limits: Limits):
+    """Whether measures lie near their own language or another; true where there is nothing to compare with."""
+    numbers = {lang: i for i, lang in enumerate(references)}
+    characters, words = (np.array([r[i] for r in references.values()]) for i in (0, 1))
 
     @F.arrow_udf("boolean")
-    def ordinary(measured: pa.Array) -> pa.Array:
+    def ordinary(measured: pa.Array, langs: pa.Array) -> pa.Array:
+        if not references:
+            return pa.array(np.ones(len(measured), bool))
         figures = [measured.field(i).to_numpy(zero_copy_only=False) for i in range(2)]
         shares = [np.stack(measured.field(i).to_numpy(zero_copy_only=False)).astype(float) for i in (5, 6)]
-        near = np.full(len(measured), not references)
-        for characters, words in references:
-            by_class, by_word = js_distance(shares[0], characters), js_distance(shares[1], words)
-            near |= ((by_class <= limits.characters) | (figures[1] < limits.characters_from)) & (
-                (np.hypot(by_class, by_word) <= limits.together) | (figures[0] < limits.together_from)
-            )
+
+        def far(rows: np.ndarray, language: np.ndarray | int) -> np.ndarray:
+            by_class, by_word = js_distance(shares[0][rows], characters[language]), js_distance(shares[1][rows], words[language])
+            return rows[
+                ((by_class > limits.characters) & (figures[1][rows] >= limits.characters_from))
+                | ((np.hypot(by_class, by_word) > limits.together) & (figures[0][rows] >= limits.together_from))
+            ]
+
+        # -1: a language with too few texts, -2: no language.
+        own = np.array([-2 if lang is None else numbers.get(lang, -1) for lang in langs.to_pylist()], np.int64)
+        known = np.flatnonzero(own >= 0)
+        rest = np.concatenate([far(known, own[known]), np.flatnonzero(own == -2)])
+        for language in range(len(references)):
+            if not len(rest):
+                break
+            rest = far(rest, language)
+        near = np.ones(len(measured), bool)
+        near[rest] = False
         return pa.array(near)
 
     return ordinary
@@ -224,7 +240,7 @@ def _judged(docs: DataFrame, columns: list[str], limits: Limits) -> tuple[DataFr
         m += "_"
     measured = write_step(docs.select(*dict.fromkeys([*columns, "lang"]), measures(F.col("text")).alias(m)), "quality")
     near = _ordinary(language_references(measured, m), limits)
-    return measured, m, ~_base_failed(m) & near(F.col(m))
+    return measured, m, ~_base_failed(m) & near(F.col(m), F.col("lang"))
 
 
 def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -234,9 +250,10 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     (lines with a word that equal an earlier line), n_repeat_words (words in three-word
     windows found at least twice), base_failed and kept; one row per row of ``docs``.
 
-    A null or empty text has zeros throughout and fails. Rows without a language are
-    judged like all others, by the nearest language. Where no language is known at all,
-    the base rules alone decide. Columns other than doc_id, text and lang are ignored.
+    A null or empty text has zeros throughout and fails. A text far from its own language may
+    be labelled wrongly and is compared with all others, as is one without a language. Where
+    a language has too few texts, or none is known at all, the base rules alone decide.
+    Columns other than doc_id, text and lang are ignored.
     """
     measured, m, kept = _judged(docs, ["doc_id"], limits)
     return measured.select("doc_id", *(F.col(f"{m}.{f}") for f in _FIGURES), _base_failed(m).alias("base_failed"), kept.alias("kept"))

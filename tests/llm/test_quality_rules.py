@@ -64,5 +64,17 @@ def test_without_any_language_the_base_rules_decide(spark):
     assert Q.judge(docs.where("false")).count() == 0
 
 
+def test_a_rare_language_is_measured_by_its_own_texts(spark):
+    greek = str.maketrans("aeioutnrs", "αειουτνρσ")
+    rare = [sentence_text(100 + i).translate(greek) for i in range(14)]
+    litter = " | ".join(f"{w}%$#*" for w in rare[0].split())
+    rows = [(i, sentence_text(i % 40), "en") for i in range(2000)]
+    rows += [(3000 + i, text, "el") for i, text in enumerate(rare[:12])]
+    rows += [(4000, rare[12], "en"), (4001, rare[13], None), (4002, litter, "el"), (4003, litter, None), (4004, litter, "grc")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = {r.doc_id for r in Q.judge(docs).where("kept").collect()}
+    assert {r[0] for r in rows} - kept == {4002, 4003}
+
+
 def test_distance_runs_from_zero_to_one():
     assert Q.js_distance(np.array([[1.0, 0], [0, 1], [0.5, 0.5]]), np.array([1.0, 0])).round(3).tolist() == [0, 1, 0.558]
