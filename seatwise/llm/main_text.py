@@ -7,14 +7,16 @@ subtrees found on a good share of a host's pages are deleted. Inside an ``articl
 content, however often a licence or a quotation is printed.
 
 What is left and still no article text by its role is dropped too: navigation, page headers
-and footers, side bars, forms, adverts, notices, reader comments, scripts and styles. If a
-page marks its article, only that is taken.
+and footers, side bars, forms, adverts, notices, reader comments, scripts and styles. A class
+name counts as a whole, so ``with-sidebar`` is no side bar, and what is built around the
+page's article stays whatever its name. If a page marks its article, only that is taken.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -45,6 +47,13 @@ _DROPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu "
     "modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe widget".split()
 )
+# What may stand before and after them in a name, as in site-footer or comments-area.
+_BEFORE = "article blog bottom cookies? entry global left main mobile page post primary reader right secondary site sub top user".split()
+_AFTER = (
+    "area bar block body box button buttons container content form icons inner item items label links? list message notification "
+    "overlay panel posts? region section signup text title wrap wrapper"
+).split()
+_DROPPED_NAME = re.compile("(?:(?:{0}|{1})-)*(?:{1})(?:-(?:{1}|{2}|[0-9]+))*".format(*map("|".join, (_BEFORE, sorted(_DROPPED_NAMES), _AFTER))))
 _DROPPED_ROLES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>(?:[^>"']|"[^"]*"|'[^']*'|["'])*))(?:>|\Z)""", re.S
@@ -54,7 +63,7 @@ _MARKUP = re.compile(
 class Element:
     """An element with its texts and elements in order."""
 
-    __slots__ = ("tag", "names", "parts", "digest")
+    __slots__ = ("tag", "names", "parts", "digest", "size", "article")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
@@ -62,6 +71,8 @@ class Element:
         self.names = " ".join(v.strip("\"'").lower() for v in values)
         self.parts: list[str | Element] = []
         self.digest: int | None = None  # stays None without any text
+        self.size = 0  # characters outside of tags that are dropped
+        self.article: Element | None = None  # the main element inside, or else the longest article
 
     def close(self) -> None:
         """Hash the subtree from its name, its texts and the hashes of what it holds."""
@@ -69,12 +80,32 @@ class Element:
         if any(inner):
             shape = "\x00".join([self.tag, self.names, *(str(i) for i in inner if i)])
             self.digest = xxhash.xxh64_intdigest(shape.encode("utf-8", "surrogatepass")) - (1 << 63)
-
-    def dropped(self, in_article: bool) -> bool:
-        """Whether its role makes the element no part of the main text."""
+        rank = lambda e: (e.tag == "main", e.size)
+        for part, text in zip(self.parts, inner, strict=True):
+            if isinstance(part, str):
+                self.size += len(text)
+            elif part.tag not in _DROPPED_TAGS:
+                self.size += part.size
+                own = part.tag == "main" or (part.tag == "article" and not _names_dropped(part.names))
+                for found in (part if own and part.size else None, part.article):
+                    if found and (self.article is None or rank(found) > rank(self.article)):
+                        self.article = found
+
+    def dropped(self, in_article: bool, page: Element) -> bool:
+        """Whether its role makes the element no part of the main text of ``page``."""
         if self.tag in _DROPPED_TAGS or (self.tag == "header" and not in_article):
             return True
-        return bool(self.names) and not _DROPPED_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", self.names))
+        if self.tag in ("html", "body", "main") or not _names_dropped(self.names):
+            return False
+        # A box of teasers may hold the only article of a page, but not most of its text.
+        around = self.article is not None and self.article is page.article
+        return not (around and (self.article.tag == "main" or 2 * self.size >= page.size))
+
+
+@lru_cache(10_000)
+def _names_dropped(names: str) -> bool:
+    """Whether one of the names, each taken as a whole, is that of a part to drop."""
+    return any(_DROPPED_NAME.fullmatch(name) for name in names.replace("_", "-").split())
 
 
 def parse(html: str) -> Element:
@@ -140,7 +171,7 @@ def subtree_hashes(html: str) -> set[int]:
 def main_text(html: str, templates: frozenset[int] | set[int] = frozenset()) -> str:
     """The page's main text, one line per block, without the subtrees in ``templates``."""
     root = parse(html)
-    gone = lambda e, inside: e.dropped(inside) or (e.digest in templates and _deletable(e, inside))
+    gone = lambda e, inside: e.dropped(inside, root) or (e.digest in templates and _deletable(e, inside))
     has_article, waiting = False, [root]
     while waiting and not has_article:
         element = waiting.pop()

@@ -15,6 +15,11 @@ PAGES = [
     ("<article class=comment>me</article><article>text</article>", "text"),
     ("<header>site</header><form>f</form><aside>s</aside>text<p title='a > b'>more</p>", "text\nmore"),
     ("plain", "plain"), ("", ""), ("   \n", ""), ("<", "<"), ("<p", ""), ("<article></article>body", "body"), ("<script>never closed", ""),
+    ("<body class='single no-sidebar'><div class='content with-sidebar'><p>text</p><div class='sidebar'>s</div></div>", "text"),
+    ("<body class=menu><div id=widget><article>long text</article></div><div class='related-posts'><article>more</article></div>", "long text"),
+    ("<div class='social'><main class='share'>text</main></div>", "text"),
+    ("<p>a page without an article</p><div class=related><article>teaser</article></div>", "a page without an article"),
+    ("text<div class='site_footer'>f</div><div class='cookie-consent-banner x'>c</div><div class='comments-area'>me</div>", "text"),
     ("</p></div>x", "x"), ("<div>" * 3000 + "deep", "deep"), ("<article>" + "<p>\U0001f600 ß " * 2000, "\n".join(["\U0001f600 ß"] * 2000)),
 ]
 
