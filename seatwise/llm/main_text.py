@@ -2,7 +2,8 @@
 
 Menus, banners and notices are the same on many pages of one site. Every element
 subtree of a page is hashed, Spark counts per host on how many pages each hash occurs, and
-subtrees found on a good share of a host's pages are deleted. Inside an ``article`` or
+subtrees found on a good share of a host's pages are deleted. Pages with the same main text
+are copies under several addresses and count once, so an article is no template of its own. Inside an ``article`` or
 ``main`` element only containers can be such template parts: a paragraph or heading there is
 content, however often a licence or a quotation is printed.
 
@@ -23,7 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from seatwise.llm import text as T
 from seatwise.llm.url_filter import host_and_path
@@ -59,6 +60,8 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>(?:[^>"']|"[^"]*"|'[^']*'|["'])*))(?:>|\Z)""", re.S
 )
 
+_PARTS = StructType([StructField("content", LongType()), StructField("hashes", ArrayType(LongType()))])
+
 
 class Element:
     """An element with its texts and elements in order."""
@@ -153,24 +156,23 @@ def _deletable(element: Element, in_article: bool) -> bool:
     return element.tag not in _INLINE | _ARTICLE | {"html", "body"} and not (in_article and element.tag in _PROSE)
 
 
-def _walk(root: Element) -> Iterator[tuple[Element, bool]]:
-    """Every element, with whether an article is around it."""
-    waiting = [(root, False)]
+def subtree_hashes(root: Element) -> set[int]:
+    """Hashes of the subtrees that could belong to a site's template; parts that go anyway are left out."""
+    found, waiting = set(), [(root, False)]
     while waiting:
         element, inside = waiting.pop()
-        yield element, inside
+        if element.digest is None or element.dropped(inside, root):
+            continue
+        if _deletable(element, inside):
+            found.add(element.digest)
         inside = inside or element.tag in _ARTICLE
         waiting.extend((p, inside) for p in element.parts if isinstance(p, Element))
+    return found
 
 
-def subtree_hashes(html: str) -> set[int]:
-    """Hashes of the subtrees that could belong to a site's template."""
-    return {e.digest for e, inside in _walk(parse(html)) if e.digest is not None and _deletable(e, inside)}
-
-
-def main_text(html: str, templates: frozenset[int] | set[int] = frozenset()) -> str:
-    """The page's main text, one line per block, without the subtrees in ``templates``."""
-    root = parse(html)
+def main_text(page: str | Element, templates: frozenset[int] | set[int] = frozenset()) -> str:
+    """The main text of a page or its tree, one line per block, without the subtrees in ``templates``."""
+    root = parse(page) if isinstance(page, str) else page
     gone = lambda e, inside: e.dropped(inside, root) or (e.digest in templates and _deletable(e, inside))
     has_article, waiting = False, [root]
     while waiting and not has_article:
@@ -211,9 +213,15 @@ def _host(urls: pa.Array) -> pa.Array:
     return pa.array([host_and_path(u)[0] for u in urls.to_pylist()], pa.string())
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _subtrees(pages: pa.Array) -> pa.Array:
-    return pa.array([list(subtree_hashes(h or "")) for h in pages.to_pylist()], pa.list_(pa.int64()))
+@F.arrow_udf(_PARTS)
+def _parts(pages: pa.Array) -> pa.Array:
+    """A hash of each page's main text, and its subtrees."""
+    rows = []
+    for html in pages.to_pylist():
+        root = parse(html or "")
+        content = xxhash.xxh64_intdigest(main_text(root).encode("utf-8", "surrogatepass")) - (1 << 63)
+        rows.append({"content": content, "hashes": list(subtree_hashes(root))})
+    return pa.array(rows, pa.struct([("content", pa.int64()), ("hashes", pa.list_(pa.int64()))]))
 
 
 @F.arrow_udf(StringType())
@@ -223,13 +231,14 @@ def _main_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Per host, the hashes of subtrees on at least ``min_pages`` and ``min_share`` of its pages.
+    """Per host, the hashes of subtrees on at least ``min_pages`` and ``min_share`` of its different pages.
 
     The share bounds the list: a host has at most 1 / min_share times as many as a page has elements.
     """
-    found = pages.select(_host("url").alias("host"), _subtrees("html").alias("hashes"))
-    counts = found.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("n"))
-    hosts = pages.select(_host("url").alias("host")).groupBy("host").agg(F.count("*").alias("pages"))
+    found = write_step(pages.select(_host("url").alias("host"), _parts("html").alias("parts")).select("host", "parts.*"), "page-parts")
+    subtrees = found.select("host", "content", F.explode("hashes").alias("hash")).distinct()
+    counts = subtrees.groupBy("host", "hash").agg(F.count("*").alias("n"))
+    hosts = found.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     recurring = counts.where(F.col("n") >= min_pages).join(hosts, "host").where(F.col("n") >= min_share * F.col("pages"))
     return recurring.groupBy("host").agg(F.collect_list("hash").alias("hashes"))
 

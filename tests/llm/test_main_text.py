@@ -47,3 +47,17 @@ def test_a_site_s_repeated_parts_go(spark):
     )
     assert got.count() == len(rows)
     assert M.extract_main_text(pages.where("false")).count() == 0
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    box = "<div><p>Printed on every page</p></div>"
+    article = "<article><div><p>The same under many addresses</p></div></article>"
+    rows = [(i, f"https://a.org/x?ref={i}", f"<div>{i}</div>{article}") for i in range(8)]
+    rows += [(10 + i, f"https://b.org/x?ref={i}", f"{box}<p>No article element</p>") for i in range(8)]
+    rows += [(20 + i, f"https://b.org/{i}", f"{box}<p>text {i}</p>") for i in range(8)]
+    got = M.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == (
+        {i: "The same under many addresses" for i in range(8)}
+        | {10 + i: "No article element" for i in range(8)}
+        | {20 + i: f"text {i}" for i in range(8)}
+    )
