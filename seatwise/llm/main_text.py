@@ -3,7 +3,10 @@
 Menus, banners and notices are the same on many pages of one site. Every element
 subtree of a page is hashed, Spark counts per host on how many pages each hash occurs, and
 subtrees found on a good share of a host's pages are deleted. Pages with the same main text
-are copies under several addresses and count once, so an article is no template of its own. Inside an ``article`` or
+are copies under several addresses and count once, so an article is no template of its own.
+On a large site a box may be on a small share of the pages only, those of one section. Subtrees
+with some text, which don't recur by chance, are therefore deleted from a fixed number of
+pages on, whatever the site's size; short ones, like a number in a table, need the share. Inside an ``article`` or
 ``main`` element only containers can be such template parts: a paragraph or heading there is
 content, however often a licence or a quotation is printed.
 
@@ -24,7 +27,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, MapType, StringType, StructField, StructType
 
 from seatwise.llm import text as T
 from seatwise.llm.url_filter import host_and_path
@@ -32,6 +35,8 @@ from seatwise.sources.workspace import write_step
 
 MIN_PAGES = 5
 MIN_SHARE = 0.1
+ENOUGH_PAGES = 50  # without that share, for subtrees of at least so many characters:
+LONG = 30
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript iframe template".split())
@@ -60,7 +65,7 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>(?:[^>"']|"[^"]*"|'[^']*'|["'])*))(?:>|\Z)""", re.S
 )
 
-_PARTS = StructType([StructField("content", LongType()), StructField("hashes", ArrayType(LongType()))])
+_PARTS = StructType([StructField("content", LongType()), StructField("subtrees", MapType(LongType(), BooleanType()))])
 
 
 class Element:
@@ -156,15 +161,18 @@ def _deletable(element: Element, in_article: bool) -> bool:
     return element.tag not in _INLINE | _ARTICLE | {"html", "body"} and not (in_article and element.tag in _PROSE)
 
 
-def subtree_hashes(root: Element) -> set[int]:
-    """Hashes of the subtrees that could belong to a site's template; parts that go anyway are left out."""
-    found, waiting = set(), [(root, False)]
+def subtree_hashes(root: Element) -> dict[int, bool]:
+    """Hashes of the subtrees that could belong to a site's template, and whether each is long.
+
+    Parts that go anyway are left out.
+    """
+    found, waiting = {}, [(root, False)]
     while waiting:
         element, inside = waiting.pop()
         if element.digest is None or element.dropped(inside, root):
             continue
         if _deletable(element, inside):
-            found.add(element.digest)
+            found[element.digest] = element.size >= LONG
         inside = inside or element.tag in _ARTICLE
         waiting.extend((p, inside) for p in element.parts if isinstance(p, Element))
     return found
@@ -220,8 +228,8 @@ def _parts(pages: pa.Array) -> pa.Array:
     for html in pages.to_pylist():
         root = parse(html or "")
         content = xxhash.xxh64_intdigest(main_text(root).encode("utf-8", "surrogatepass")) - (1 << 63)
-        rows.append({"content": content, "hashes": list(subtree_hashes(root))})
-    return pa.array(rows, pa.struct([("content", pa.int64()), ("hashes", pa.list_(pa.int64()))]))
+        rows.append({"content": content, "subtrees": list(subtree_hashes(root).items())})
+    return pa.array(rows, pa.struct([("content", pa.int64()), ("subtrees", pa.map_(pa.int64(), pa.bool_()))]))
 
 
 @F.arrow_udf(StringType())
@@ -230,20 +238,30 @@ def _main_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
     return pa.array([main_text(html or "", frozenset(hashes or ())) for html, hashes in known], pa.string())
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Per host, the hashes of subtrees on at least ``min_pages`` and ``min_share`` of its different pages.
+def page_templates(
+    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE, enough_pages: int = ENOUGH_PAGES
+) -> DataFrame:
+    """The template subtrees of every page that has some: host, page (a hash of its html) and hashes.
 
-    The share bounds the list: a host has at most 1 / min_share times as many as a page has elements.
+    A template is on at least ``min_pages`` different pages of its host, and on ``min_share``
+    of them or, if it is long, on ``enough_pages``. A page gets only hashes of its own, so
+    no row grows with the host.
     """
-    found = write_step(pages.select(_host("url").alias("host"), _parts("html").alias("parts")).select("host", "parts.*"), "page-parts")
-    subtrees = found.select("host", "content", F.explode("hashes").alias("hash")).distinct()
-    counts = subtrees.groupBy("host", "hash").agg(F.count("*").alias("n"))
+    parts = pages.select(_host("url").alias("host"), F.xxhash64("html").alias("page"), _parts("html").alias("parts"))
+    found = write_step(parts.select("host", "page", "parts.*"), "page-parts")
+    subtrees = found.select("host", "page", "content", F.explode("subtrees").alias("hash", "long"))
+    counts = subtrees.select("host", "content", "hash", "long").distinct().groupBy("host", "hash", "long").agg(F.count("*").alias("n"))
     hosts = found.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    recurring = counts.where(F.col("n") >= min_pages).join(hosts, "host").where(F.col("n") >= min_share * F.col("pages"))
-    return recurring.groupBy("host").agg(F.collect_list("hash").alias("hashes"))
+    enough = (F.col("n") >= min_share * F.col("pages")) | (F.col("long") & (F.col("n") >= enough_pages))
+    recurring = counts.where(F.col("n") >= min_pages).join(hosts, "host").where(enough).select("host", "hash")
+    # Written first, so that Spark knows its size when it chooses between broadcast and shuffle.
+    templates = write_step(recurring, "site-templates")
+    return subtrees.join(templates, ["host", "hash"]).groupBy("host", "page").agg(F.collect_set("hash").alias("hashes"))
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE, enough_pages: int = ENOUGH_PAGES
+) -> DataFrame:
     """The main text of every page.
 
     Returns page_id, url, text (empty if there is none) and n_chars, its code points; one row
@@ -252,11 +270,10 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     without a host count as one site. Other columns are ignored.
     """
     pages = pages.select("page_id", "url", "html")
-    # Written first, so that Spark knows its size when it chooses between broadcast and shuffle.
-    templates = write_step(site_templates(pages, min_pages, min_share), "site-templates")
+    templates = write_step(page_templates(pages, min_pages, min_share, enough_pages), "page-templates")
     return (
-        pages.withColumn("host", _host("url"))
-        .join(templates, "host", "left")
+        pages.withColumns({"host": _host("url"), "page": F.xxhash64("html")})
+        .join(templates, ["host", "page"], "left")
         .select("page_id", "url", _main_text("html", "hashes").alias("text"))
         .withColumn("n_chars", F.length("text").cast("bigint"))
     )

@@ -61,3 +61,10 @@ def test_copies_of_a_page_are_no_template(spark):
         | {10 + i: "No article element" for i in range(8)}
         | {20 + i: f"text {i}" for i in range(8)}
     )
+
+
+def test_a_section_s_box_goes_on_a_large_site(spark):
+    box = "<div><p>More from our sports desk every morning</p></div>"
+    rows = [(i, f"https://a.org/{i}", f"<p>text {i}</p>" + (f"{box}<table><td>5</table>" if i < 60 else "")) for i in range(700)]
+    got = M.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {i: f"text {i}" + ("\n5" if i < 60 else "") for i in range(700)}
