@@ -3,7 +3,8 @@
 A rule names a host and the start of a path; it fits the host itself and all its
 subdomains, and the longest rule that fits decides. Any other address is searched for
 all vocabulary terms at once by an Aho-Corasick automaton. A term counts where no letter
-touches it on either side, so ``essex`` is not ``sex``. One strict term blocks
+touches it on either side, so ``essex`` is not ``sex``; plurals and other forms are therefore
+listed with their term, in English, German, French and Spanish. One strict term blocks
 an address; soft terms, harmless alone, block it from two different ones on.
 """
 
@@ -26,8 +27,51 @@ RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
-STRICT = "casino escort gambling hentai jackpot malware phishing porn poker sex slots viagra warez xxx".split()
-SOFT = "adult bet bonus buy cheap crack dating deal diet farm free hot loan lottery pharmacy pills spam win".split()
+# Terms by category; the forms of one term are joined by "/" and count once.
+STRICT_TERMS = {
+    "adult": (
+        "porn/porno/pornos/porns/pornography/pornographie/pornografie/pornografia/pornographic sex/sexe/sexo/sexy/sexcam/sexcams/sexchat "
+        "xxx hentai escort/escorts/escorte/escortes nude/nudes/nudity nackt/nackte desnuda/desnudas erotic/erotica/erotik/erotique/erotico "
+        "milf/milfs fetish/fetisch/fetiche putas hure/huren blowjob/blowjobs boobs "
+        "stripper/strippers striptease onlyfans camgirl/camgirls x-rated/xrated xvideo/xvideos "
+        "adult-x/adults-x/adulte-x/adultes-x/adulto-x/adultos-x/x-adult film-x/films-x/x-film/x-films video-x/videos-x cine-x peliculas-x"
+    ),
+    "gambling": (
+        "casino/casinos/kasino/kasinos gambling/gamble/gambler/gamblers slots/slotmachine/slotmachines poker jackpot/jackpots roulette blackjack baccarat "
+        "bookmaker/bookmakers/bookie/bookies sportsbook/sportsbooks sportwetten wetten gluecksspiel/gluecksspiele spielautomat/spielautomaten "
+        "paris-sportifs/parissportifs apuestas tragaperras tragamonedas"
+    ),
+    "adverts and tracking": (
+        "adserver/adservers/adserv adservice/adservices adserving adclick/adclicks adtrack/adtracker/adtracking adnetwork/adnetworks "
+        "doubleclick popunder/popunders clickbait clicktrack/clicktracker/clicktracking"
+    ),
+    "spam": (
+        "viagra cialis levitra malware phishing warez keygen/keygens payday-loan/payday-loans/paydayloan/paydayloans "
+        "get-rich-quick linkfarm/linkfarms"
+    ),
+}
+SOFT_TERMS = {
+    "adult": (
+        "adult/adults/adulte/adultes/adulto/adultos dating/rencontre/rencontres/citas hot/hottest heiss/heisse single/singles cam/cams/webcam/webcams "
+        "girls/chicas/filles naked amateur/amateurs lingerie uncensored"
+    ),
+    "gambling": (
+        "bet/bets/betting/bettor wette lottery/lotteries/lotto/lotterie/loterie/loteria win/wins/winner/winners/winning/gewinn/gewinne/gewinnen/gagner/ganar "
+        "bonus/bonuses/boni/bono/bonos odds wager/wagers bingo slot pari/paris-en-ligne apuesta spins/freispiele"
+    ),
+    "adverts and tracking": (
+        "ad/ads/adv/advert/adverts/advertising/advertisement/advertisements/werbung/publicite/publicidad track/tracker/trackers/tracking "
+        "banner/banners click/clicks affiliate/affiliates/affiliation popup/popups pixel/pixels promo/promos sponsored spyware adware"
+    ),
+    "spam": (
+        "buy/kaufen/acheter/comprar cheap/cheapest/billig/billige/barato/baratos/barata/baratas crack/cracks/cracked deal/deals "
+        "diet/diets/diaet/dieta/dietas farm/farms free/gratis/gratuit/gratuits/gratuite/gratuites kostenlos "
+        "loan/loans/kredit/kredite/prestamo/prestamos pharmacy/pharmacies/pharmacie/farmacia/apotheke pill/pills/pillen/pilule/pilules/pastillas "
+        "spam/spams/spammer discount/discounts/rabatt/rabatte/descuento/descuentos replica/replicas weight-loss/weightloss abnehmen"
+    ),
+}
+STRICT = " ".join(STRICT_TERMS.values()).split()
+SOFT = " ".join(SOFT_TERMS.values()).split()
 SOFT_LIMIT = 2
 
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -56,23 +100,24 @@ def longest_rule(host: str, path: str, rules: Iterable[str]) -> str | None:
 
 
 class Vocabulary:
-    """Strict and soft terms in one automaton."""
+    """Strict and soft terms, each with its forms, in one automaton."""
 
     def __init__(self, strict: Iterable[str], soft: Iterable[str], soft_limit: int):
         self.soft_limit = soft_limit
         self.automaton = ahocorasick.Automaton()
         for weight, terms in ((1, soft), (soft_limit, strict)):
             for term in terms:
-                self.automaton.add_word(term, (term, weight))
+                for form in term.split("/"):
+                    self.automaton.add_word(form, (form, term, weight))
         self.automaton.make_automaton()
 
     def blocks(self, url: str) -> bool:
         url = url.translate(_LOWER)
         hits = {}
         if len(self.automaton):
-            for end, (term, weight) in self.automaton.iter(url):
-                before, after = url[max(0, end - len(term)):end - len(term) + 1], url[end + 1:end + 2]
-                if not (len(term) <= end and before.isalpha()) and not after.isalpha():
+            for end, (form, term, weight) in self.automaton.iter(url):
+                before, after = url[max(0, end - len(form)):end - len(form) + 1], url[end + 1:end + 2]
+                if not (len(form) <= end and before.isalpha()) and not after.isalpha():
                     hits[term] = weight
         return sum(hits.values()) >= self.soft_limit
 

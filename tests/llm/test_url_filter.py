@@ -18,7 +18,13 @@ CASES = [
     ("https://a.com?x=/en/", "a.com", "", None, "allow"),
     ("https://a.org#/x", "a.org", "", None, "allow"),
     ("https://www.CASINO-royal.org/x", "www.casino-royal.org", "/x", None, "block"),
-    ("https://casinos.org/x", "casinos.org", "/x", None, "allow"),
+    ("https://casinos.org/x", "casinos.org", "/x", None, "block"),
+    ("https://sportwetten.org/", "sportwetten.org", "/", None, "block"),
+    ("https://a.org/werbung/tracking", "a.org", "/werbung/tracking", None, "block"),
+    ("https://apuesta-gratis.org/", "apuesta-gratis.org", "/", None, "block"),
+    ("https://a.org/free/bets", "a.org", "/free/bets", None, "block"),
+    ("https://a.org/bet/bets", "a.org", "/bet/bets", None, "allow"),
+    ("https://adult-education.org/", "adult-education.org", "/", None, "allow"),
     ("https://cheap-cheap.org/", "cheap-cheap.org", "/", None, "allow"),
     ("https://cheap-pills.org/", "cheap-pills.org", "/", None, "block"),
     ("https://a.org/essex/sussex2", "a.org", "/essex/sussex2", None, "allow"),
