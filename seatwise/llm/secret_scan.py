@@ -1,8 +1,8 @@
 """Secrets in texts: known forms, and strings that look drawn at random.
 
 Known forms are assignments to names such as ``password``, access key ids, and long
-runs of hexadecimal digits. Other long strings with letters and digits are judged by two
-Markov models of the next character, one of random strings and one of ordinary identifiers:
+runs of hexadecimal digits. Other long strings with letters are judged by two Markov models
+of the next character, one of random strings and one of ordinary identifiers and long words:
 a string is a secret if the first explains it better by more than a threshold per
 character. Both models are trained from labelled samples.
 """
@@ -43,19 +43,52 @@ IDENTIFIER_WORDS = (
     "schema search section semester server service session setting size source start state status storage stream string student "
     "summary system table target template text thread time title total transaction type update upload user value version view width window"
 ).split()
+# Ordinary words, which also form long strings: compounds, hyphenated phrases, paths.
+LANGUAGE_WORDS = {
+    "en": (
+        "the of and between through without knowledge understanding responsibility government development environmental international "
+        "characteristics communication representative interdisciplinary uncharacteristically straightforward neighbourhood whatever "
+        "thoughtful breakfast weather high quality world wide long term state art well known year old black white night work school "
+        "light house water friendly every people about would which should because children young family business company health"
+    ),
+    "de": (
+        "der die und nicht zwischen durch ohne Wissenschaft Verantwortung Gesellschaft Entwicklung Umwelt Geschwindigkeit Begrenzung "
+        "Versicherung Bundes Verfassung Gericht Arbeits Markt Kranken Haus Schule Lehrer Kinder Garten Strasse Verkehr Ordnung Rechts "
+        "Schutz Wirtschaft Minister Praesident Landes Regierung Wohnung Zimmer Schiff Fahrt Kapitaen Lebens Mittel Freund lich keit "
+        "Hochschule Zugang Pflicht Beitrag Rechnung Pruefung Aufgabe Ueberwachung Grundstueck Zustaendigkeit Uebertragung Jahr hundert"
+    ),
+    "fr": (
+        "le la et entre sans avec connaissance responsabilite gouvernement developpement environnement international caracteristique "
+        "communication representant anticonstitutionnellement quartier toujours aujourd petit dejeuner travail ecole lumiere maison eau "
+        "enfants jeune famille entreprise sante peut etre est ce que vous nous rendez grand mere chemin beaucoup quelque chose heureux"
+    ),
+    "es": (
+        "el la y entre sin con conocimiento responsabilidad gobierno desarrollo medioambiente internacional caracteristica comunicacion "
+        "representante electroencefalografista barrio siempre pequeno desayuno trabajo escuela luz casa agua ninos joven familia empresa "
+        "salud quizas nosotros ustedes abuela camino mucho alguna cosa feliz ayuntamiento universidad investigacion desafortunadamente"
+    ),
+}
 _ALPHABETS = ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz0123456789")
-_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+_CHARACTERS = _LETTERS + "0123456789+/_=-"
 
 
 def labelled_samples(n: int = 4000, seed: int = 7) -> list[tuple[str, bool]]:
-    """``n`` made-up strings: random ones (true) and identifiers, paths and stamps (false)."""
+    """``n`` made-up strings: random ones (true) and identifiers, paths, stamps and long words (false)."""
     pick = random.Random(seed)
-    samples = []
+    samples, languages = [], [words.split() for words in LANGUAGE_WORDS.values()]
     for i in range(n):
         if i % 2:
-            alphabet = pick.choice((*_ALPHABETS, _CHARACTERS[:64]))
+            alphabet = pick.choice((*_ALPHABETS, _LETTERS, _CHARACTERS[:64]))
             samples.append(("".join(pick.choices(alphabet, k=pick.randint(20, 64))), True))
             continue
+        if pick.random() < 0.4:
+            text, join = "", pick.choice(("", "", "-", "-", "_", "/"))
+            words, form = pick.choice(languages), pick.choice((str.lower, str.lower, str.capitalize, str.upper))
+            while len(text) < 20:
+                text += (join if text else "") + form(pick.choice(words))
+            samples.append((text, False))
+            continue
         words = pick.choices(IDENTIFIER_WORDS, k=pick.randint(3, 7))
         words.insert(pick.randint(1, len(words)), str(pick.choice((pick.randint(0, 99), pick.randint(1990, 2040), "2024-01-15", "v2", "utf8"))))
         if pick.random() < 0.4:
@@ -105,7 +138,7 @@ def random_spans(text: str, known: list[tuple[int, int, int]], ratio: MarkovRati
         while end <= m.start():
             start, _, end = next(waiting)
         value = m[0]
-        if m.end() <= start and re.search("[0-9]", value) and re.search("[A-Za-z]", value) and ratio(value) >= least:
+        if m.end() <= start and re.search("[A-Za-z]", value) and ratio(value) >= least:
             found.append((m.start(), 3, m.end()))
     return found
 
