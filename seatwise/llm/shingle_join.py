@@ -55,7 +55,9 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]
 
     A-Z count as a-z. A text of fewer words than a shingle has is one shingle; a null or blank text has none.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    # A copy first: a slice that is cast to large strings reads wrong bytes when it is lower-cased.
+    texts = texts.take(pa.array(np.arange(len(texts)))).cast(pa.large_string())
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     words, edges = split.flatten(), split.offsets.to_numpy() - split.offsets[0].as_py()
     real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
     edges = np.concatenate([[0], np.cumsum(real)])[edges]

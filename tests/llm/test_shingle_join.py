@@ -93,3 +93,4 @@ def test_shingles_do_not_depend_on_the_batch():
     for text, shingles in zip(texts, together, strict=True):
         alone = S.shingle_sets(pa.array([None, text, "x"]))[1]
         assert alone.tolist() == shingles.tolist()
+    assert [s.tolist() for s in S.shingle_sets(pa.array(texts)[9:40])] == [s.tolist() for s in together[9:40]]
