@@ -36,6 +36,7 @@ from seatwise.sources.workspace import write_step
 SHINGLE_WORDS = 5
 PERCENT = 80
 FRAGMENT = 1 << 22  # shingles that one task counts at once
+LEAST_FRAGMENTS = 64  # several for each task of a small corpus, so that tasks are alike in size
 BLOCK = 1 << 22  # shingles of one cluster that a task holds once (two blocks: twice)
 _TEXTS = 2000  # texts cut into shingles at once
 _MULTIPLIER, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
@@ -157,7 +158,7 @@ def sets_with_partners(docs: DataFrame, total: int, size: int = SHINGLE_WORDS, p
     Two similar sets have one of the first ``prefix`` shingles in common.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fragments = max(partitions, math.ceil(total / FRAGMENT))
+    fragments = max(LEAST_FRAGMENTS, partitions, math.ceil(total / FRAGMENT))
     least = F.ceil(F.col("n") * percent / 100)  # of its shingles, a partner has at least so many
     return (
         docs.select("text")
