@@ -1,15 +1,14 @@
-"""Registration jobs: decide a batch, apply its outcomes, resume after a stop.
+"""Registration jobs: decide a batch, apply its outcomes, resume after a stop, promote from the waitlist.
 
-Accepted requests add rows to the enrollment and waitlist tables of a loaded folder.
-One write holds the rows for both tables, so they change together or not at all, and
-whoever reads the folder next sees them. Deciding the same requests again then adds nothing: their
-students are enrolled or waiting by then.
+A job that changes tables keeps the change in a store (see ``seatwise.sources.changes``): the outcome of every
+request, the new enrollment and waitlist rows and the removed ones, all of them or none. The store
+of a loaded folder is the folder itself, so reports show the change; raw input is never changed, so there the store is
+another folder, by default a new one. A request that has an outcome in the store is not decided again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,24 +17,18 @@ from seatwise.functions import as_of_literal
 from seatwise.operators.identity import consecutive_ids
 from seatwise.operators.ranking import bounded_rank
 from seatwise.operators.registration import MESSAGES, OUTCOME_COLUMNS, WAITLIST_LIMIT, decide_requests
-from seatwise.sources import Tables, write_step
+from seatwise.plans.audit import waitlist_order
+from seatwise.sources import Change, Tables, run_folder, write_step
 
 DEFAULT_CUTOFF = "2026-06-01 00:00:00"
 
 ADDITION_COLUMNS = ["target_table", "new_id", "request_id", "student_id", "course_id", "row_date", "priority"]
 
 
-def register_requests(t: Tables, requests: DataFrame | None = None, *, enrollment: DataFrame | None = None,
-                      waitlist: DataFrame | None = None, limit: int = WAITLIST_LIMIT) -> DataFrame:
+def register_requests(t: Tables, requests: DataFrame | None = None, limit: int = WAITLIST_LIMIT) -> DataFrame:
     """Decide ``requests`` (default: every request) against the tables of ``t``."""
-    return decide_requests(
-        t.registration_request if requests is None else requests,
-        t.enrollment if enrollment is None else enrollment,
-        t.waitlist if waitlist is None else waitlist,
-        t.course,
-        t.student,
-        limit=limit,
-    )
+    requests = t.registration_request if requests is None else requests
+    return decide_requests(requests, t.enrollment, t.waitlist, t.course, t.student, limit=limit)
 
 
 def register_batch(spark: SparkSession, root: str, limit: int = WAITLIST_LIMIT) -> DataFrame:
@@ -43,12 +36,17 @@ def register_batch(spark: SparkSession, root: str, limit: int = WAITLIST_LIMIT)
     return write_step(register_requests(Tables(spark, root), limit=limit).select(*OUTCOME_COLUMNS), "outcomes")
 
 
-def next_id(df: DataFrame, id_col: str):
-    """Scalar subquery: the largest ``id_col`` + 1, or 1 for an empty table."""
-    return df.select((F.coalesce(F.max(id_col), F.lit(0)) + 1).alias("next")).scalar()
+OUTCOME_SCHEMA = ("request_id bigint, student_id bigint, course_id bigint, request_ts timestamp_ntz, outcome string, "
+                  "priority int, message string")
+
+
+def stored_outcomes(t: Tables) -> DataFrame:
+    """The outcome and message of every request that was decided into the store of ``t``."""
+    found = t.changes.added("request_outcome", OUTCOME_SCHEMA)
+    return t.spark.createDataFrame([], OUTCOME_SCHEMA) if found is None else found
 
 
-def outcome_additions(outcomes: DataFrame, enrollment: DataFrame, waitlist: DataFrame) -> DataFrame:
+def outcome_additions(outcomes: DataFrame, t: Tables) -> DataFrame:
     """Rows that accepted outcomes add: one per enrolled or waitlisted request.
 
     New ids continue each table's largest id, consecutive in
@@ -56,87 +54,59 @@ def outcome_additions(outcomes: DataFrame, enrollment: DataFrame, waitlist: Data
     """
     order = ["request_ts", "request_id"]
     base = outcomes.select("request_id", "student_id", "course_id", "request_ts", "outcome", "priority")
-    enrolled = consecutive_ids(
-        base.where(F.col("outcome") == "enrolled"), order, next_id(enrollment, "enrollment_id"), "new_id"
-    ).select(
+    enrolled = consecutive_ids(base.where(F.col("outcome") == "enrolled"), order, t.next_id("enrollment"), "new_id").select(
         F.lit("enrollment").alias("target_table"), "new_id", "request_id", "student_id", "course_id",
         F.to_date("request_ts").alias("row_date"), F.lit(None).cast("int").alias("priority"),
     )
-    waiting = consecutive_ids(
-        base.where(F.col("outcome") == "waitlisted"), order, next_id(waitlist, "waitlist_id"), "new_id"
-    ).select(
+    waiting = consecutive_ids(base.where(F.col("outcome") == "waitlisted"), order, t.next_id("waitlist"), "new_id").select(
         F.lit("waitlist").alias("target_table"), "new_id", "request_id", "student_id", "course_id",
         F.to_date("request_ts").alias("row_date"), F.col("priority").cast("int"),
     )
     return enrolled.unionByName(waiting)
 
 
-def enrollment_after(enrollment: DataFrame, additions: DataFrame) -> DataFrame:
-    added = additions.where(F.col("target_table") == "enrollment").select(
-        F.col("new_id").alias("enrollment_id"), "student_id", "course_id",
-        F.lit(None).cast("bigint").alias("grade_id"), F.col("row_date").alias("enrollment_date"),
-    )
-    return enrollment.select(*added.columns).unionByName(added)
-
-
-def waitlist_after(waitlist: DataFrame, additions: DataFrame) -> DataFrame:
-    added = additions.where(F.col("target_table") == "waitlist").select(
-        F.col("new_id").alias("waitlist_id"), "student_id", "course_id",
-        F.col("row_date").alias("request_date"), "priority",
-    )
-    return waitlist.select(*added.columns).unionByName(added)
-
-
-def add_rows(additions: DataFrame, folder: str) -> None:
-    """Add the rows of ``additions`` to the enrollment and waitlist tables of a loaded folder, in one write."""
-    additions.select(
-        F.col("target_table").alias("table"),
-        F.col("new_id").alias("enrollment_id"), F.col("new_id").alias("waitlist_id"),
-        "student_id", "course_id", F.lit(None).cast("bigint").alias("grade_id"),
-        F.col("row_date").alias("enrollment_date"), F.col("row_date").alias("request_date"), "priority",
-    ).write.partitionBy("table").parquet(f"{folder.rstrip('/')}/added/{uuid.uuid4().hex}")
-
-
 def apply_outcomes(
-    spark: SparkSession, root: str, limit: int = WAITLIST_LIMIT, requests: DataFrame | None = None, store: bool = False
+    spark: SparkSession, root: str, limit: int = WAITLIST_LIMIT, requests: DataFrame | None = None, store: str | None = None
 ) -> DataFrame:
-    """Decide ``requests`` (default: every request of the folder) and return the rows they add.
+    """Decide ``requests`` (default: every request of the folder), add the rows of accepted ones and return these rows.
 
-    With ``store`` the rows also join the enrollment and waitlist tables under ``root``, which
-    must be a loaded folder that may be written to; raw input is never changed.
+    The change goes to ``store`` (default: a new folder), on top of what is there. The same requests again add nothing.
     """
-    t = Tables(spark, root)
-    outcomes = write_step(register_requests(t, requests, limit=limit).select(*OUTCOME_COLUMNS), "outcomes")
-    additions = write_step(outcome_additions(outcomes, t.enrollment, t.waitlist).select(*ADDITION_COLUMNS), "additions")
-    if store:
-        add_rows(additions, root)
+    store = store or run_folder(spark, "registration")
+    t = Tables(spark, root, store)
+    requests = t.registration_request if requests is None else requests
+    new = requests.join(stored_outcomes(t).select("request_id"), "request_id", "left_anti")
+    change = Change(spark, store)
+    outcomes = change.add("request_outcome", register_requests(t, new, limit=limit).select(*OUTCOME_COLUMNS))
+    additions = write_step(outcome_additions(outcomes, t).select(*ADDITION_COLUMNS), "additions")
+    of = lambda table: additions.where(F.col("target_table") == table)
+    change.add("enrollment", of("enrollment").select(
+        F.col("new_id").alias("enrollment_id"), "student_id", "course_id",
+        F.lit(None).cast("bigint").alias("grade_id"), F.col("row_date").alias("enrollment_date")))
+    change.add("waitlist", of("waitlist").select(
+        F.col("new_id").alias("waitlist_id"), "student_id", "course_id", F.col("row_date").alias("request_date"), "priority"))
+    change.commit()
     return additions
 
 
 def register_increment(
     spark: SparkSession, root: str, cutoff: str | dt.datetime = DEFAULT_CUTOFF, limit: int = WAITLIST_LIMIT,
-    before: DataFrame | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """Decide requests received since ``cutoff`` on top of the earlier run's state.
+    """Decide requests received since ``cutoff`` on top of the earlier run's state, and return their outcomes.
 
-    ``before`` holds the rows that the earlier run added, as ``apply_outcomes`` returned them. Without
-    it the requests received before the cutoff are decided first. The outcomes and the rows they
-    add are written; the tables under ``root`` stay as they are.
+    Requests received before the cutoff that have no outcome in ``store`` yet (default: a new folder) are decided first, in a
+    change of their own. A repeated run adds nothing and returns the stored outcomes.
     """
-    t = Tables(spark, root)
+    store = store or run_folder(spark, "registration")
+    requests = Tables(spark, root).registration_request
     cut = as_of_literal(cutoff)
-    requests = t.registration_request
-    if before is None:
-        before = apply_outcomes(spark, root, limit, requests.where(F.col("received_at") < cut))
-    enrollment = enrollment_after(t.enrollment, before)
-    waitlist = waitlist_after(t.waitlist, before)
-
-    later = register_requests(
-        t, requests.where(F.col("received_at") >= cut), enrollment=enrollment, waitlist=waitlist, limit=limit
-    ).select(*OUTCOME_COLUMNS)
-    decided = write_step(later, "outcomes")
-    write_step(outcome_additions(decided, enrollment, waitlist).select(*ADDITION_COLUMNS), "additions")
-    return decided
+    earlier, later = requests.where(F.col("received_at") < cut), requests.where(F.col("received_at") >= cut)
+    apply_outcomes(spark, root, limit, earlier, store)
+    # A replay of an earlier request has an outcome by now.
+    apply_outcomes(spark, root, limit, later, store)
+    remaining = later.select("request_id").join(earlier.select("request_id"), "request_id", "left_anti").distinct()
+    return stored_outcomes(Tables(spark, root, store)).join(remaining, "request_id", "left_semi").select(*OUTCOME_COLUMNS)
 
 
 def registration_outcome_summary_report(outcomes: DataFrame) -> DataFrame:
@@ -158,7 +128,8 @@ def promotions(enrollment: DataFrame, waitlist: DataFrame, course: DataFrame) ->
     promoted. Ranking uses ``bounded_rank``, so a course with a long waitlist
     is spread over several tasks.
     """
-    first = F.min(F.struct("priority", "request_date", "waitlist_id"))
+    # As in ``waitlist_order``, rows without a priority or date come last; a minimum would put them first.
+    first = F.min(F.struct(F.isnull("priority"), "priority", F.isnull("request_date"), "request_date", "waitlist_id"))
     firsts = waitlist.groupBy("course_id", "student_id").agg(first.alias("_f")).select(
         "course_id", "student_id",
         F.col("_f.priority").alias("priority"),
@@ -174,7 +145,7 @@ def promotions(enrollment: DataFrame, waitlist: DataFrame, course: DataFrame) ->
     )
     eligible = firsts.join(enrolled_pairs, ["course_id", "student_id"], "left_anti").join(seats, "course_id")
     ranked = bounded_rank(
-        eligible, "course_id", ["priority", "request_date", "waitlist_id"], "_seats", "student_id",
+        eligible, "course_id", waitlist_order(), "_seats", "student_id",
         rank_col="promotion_rank",
     ).where(F.col("promotion_rank").isNotNull())
     return ranked.select(
@@ -183,24 +154,25 @@ def promotions(enrollment: DataFrame, waitlist: DataFrame, course: DataFrame) ->
 
 
 def waitlist_promotion(
-    spark: SparkSession, root: str, as_of: str | dt.datetime | None = None
+    spark: SparkSession, root: str, as_of: str | dt.datetime | None = None, store: str | None = None
 ) -> DataFrame:
-    """Promote waiting students into free seats.
+    """Promote waiting students into free seats and return the promoted waitlist rows.
 
-    The promotions are written first. Derived from them, the enrollment rows to add (ungraded,
-    dated ``as_of``, ids continuing the largest one) and the waitlist without the promoted rows are
-    written too. The large enrollment table itself is not copied.
+    In one change, each promoted student joins ``enrollment`` (ungraded, dated ``as_of``, ids continuing the largest one) and
+    leaves ``waitlist``. It goes to ``store`` (default: a new folder); a second run there promotes nobody twice.
     """
-    t = Tables(spark, root)
+    store = store or run_folder(spark, "promotion")
+    t = Tables(spark, root, store)
     promoted = write_step(promotions(t.enrollment, t.waitlist, t.course), "promotions")
-    added = consecutive_ids(
-        promoted, ["course_id", "promotion_rank"], next_id(t.enrollment, "enrollment_id"), "enrollment_id"
+    change = Change(spark, store)
+    change.add("enrollment", consecutive_ids(
+        promoted, ["course_id", "promotion_rank"], t.next_id("enrollment"), "enrollment_id"
     ).select(
         "enrollment_id", "student_id", "course_id", F.lit(None).cast("bigint").alias("grade_id"),
         F.to_date(as_of_literal(as_of)).alias("enrollment_date"),
-    )
-    write_step(added, "promoted-enrollments")
-    write_step(t.waitlist.join(promoted.select("waitlist_id"), "waitlist_id", "left_anti"), "waitlist-after-promotion")
+    ))
+    change.remove("waitlist", promoted.select("waitlist_id"))
+    change.commit()
     return promoted
 
 

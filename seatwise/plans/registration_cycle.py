@@ -31,7 +31,7 @@ def registration_cycle(
     target = target or run_folder(spark, "registration_cycle")
     rebuild_dataset(spark, root, key=key, as_of=as_of, target=target)
     requests = Tables(spark, root).registration_request
-    added = apply_outcomes(spark, target, limit, requests, store=True)
+    added = apply_outcomes(spark, target, limit, requests, store=target)
 
     new = added.groupBy("course_id").agg(
         F.count_if(F.col("target_table") == "enrollment").alias("newly_enrolled"),

@@ -1,5 +1,6 @@
 """Table schemas, readers, writers and the shared workspace."""
 
+from seatwise.sources.changes import Change, Changes
 from seatwise.sources.tables import (
     RAW_SCHEMAS,
     UNREADABLE,
@@ -13,6 +14,8 @@ from seatwise.sources.tables import (
 from seatwise.sources.workspace import ensure_checkpoint_dir, feed_folder, run_folder, shared_dir, write_step
 
 __all__ = [
+    "Change",
+    "Changes",
     "RAW_SCHEMAS",
     "UNREADABLE",
     "Tables",

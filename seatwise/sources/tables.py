@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seatwise.sources.changes import Changes
+
 _L = T.LongType()
 _I = T.IntegerType()
 _S = T.StringType()
@@ -67,46 +69,43 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Tables that registration adds rows to.
-GROWING = ("enrollment", "waitlist")
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a raw or a loaded folder with its declared schema.
-
-    Rows that registration has added to a loaded folder belong to its tables.
-    """
+    """Read the file of one table of a raw or a loaded folder with its declared schema."""
     if name == "schedule":
         # Raw time slots hold text, loaded ones seconds since midnight.
         return spark.read.parquet(table_path(root, name)).select(*RAW_SCHEMAS[name].names)
-    path = table_path(root, name)
-    if name in GROWING:
-        path = f"{root.rstrip('/')}/{{{name}.parquet,added/*/table={name}}}"
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 class Tables:
     """Lazy accessor for the tables under one folder.
 
-    ``t.course`` reads ``course.parquet`` with its declared schema. The
+    ``t.course`` reads ``course.parquet`` with its declared schema and applies the changes that ``store`` (default:
+    the folder itself) holds, as they were when the accessor was made. The
     ``students`` and ``requests`` properties give the de-duplicated forms
     the reports and jobs work on: a student row repeated exactly counts once,
     and rows sharing a request_id are one request.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, store: str | None = None):
         self.spark = spark
         self.root = root
+        self.changes = Changes(spark, store or root)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            return self.changes.apply(name, read_table(self.spark, self.root, name))
         raise AttributeError(name)
 
+    def next_id(self, name: str) -> Column:
+        """The id after the largest that the table has or had, as a scalar subquery; 1 for an empty table."""
+        rows = self.changes.ever(name, read_table(self.spark, self.root, name))
+        return rows.select((F.coalesce(F.max(RAW_SCHEMAS[name].names[0]), F.lit(0)) + 1).alias("next")).scalar()
+
     @property
     def students(self) -> DataFrame:
         return unique_students(self.student)

@@ -56,6 +56,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/seatwise/{job}/{uuid.uuid4().hex}"
 
 
+def paths_like(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, in whatever storage it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or ())
+
+
 def write_step(df: DataFrame, job: str) -> DataFrame:
     """Write an intermediate result to a new folder of the shared storage and read it back.
 

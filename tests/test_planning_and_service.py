@@ -146,11 +146,11 @@ def test_registration_changes_what_reports_show(spark, office, tmp_path):
     rebuild_dataset(spark, office, key=KEY, target=folder)
     before = {r.course_id: r.enrolled_count for r in course_registration_status(spark, folder, NOW).collect()}
     requests = spark.createDataFrame(TABLES["registration_request"], RAW_SCHEMAS["registration_request"])
-    added = rows(apply_outcomes(spark, folder, requests=requests, store=True))
+    added = rows(apply_outcomes(spark, folder, requests=requests, store=folder))
     assert added == [("enrollment", 7, 2, 4, 101, T0.date(), None)]
     after = {r.course_id: r.enrolled_count for r in course_registration_status(spark, folder, NOW).collect()}
     assert after == {**before, 101: before[101] + 1}
-    assert apply_outcomes(spark, folder, requests=requests, store=True).count() == 0
+    assert apply_outcomes(spark, folder, requests=requests, store=folder).count() == 0
     assert rows(course_schedule_details(spark, folder))[0][-2:] == ("09:05", "10:00")
 
 
