@@ -63,6 +63,8 @@ OUTPUT_COLUMNS = {
     "waitlist": ["waitlist_id", "student_id", "course_id", "request_date", "priority"],
 }
 
+WITH_PASSWORDS = ("student", "instructor")
+
 # Date columns that take the run date when the input omits them.
 DEFAULT_DATES = {"enrollment": "enrollment_date", "waitlist": "request_date"}
 
@@ -166,32 +168,43 @@ def validate(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Table
         lambda p: p.isNotNull(),
     )
     if UNREADABLE in data_cols:
-        problems = F.concat(problems, F.transform(UNREADABLE, lambda u: F.struct(
+        unreadable = F.transform(UNREADABLE, lambda u: F.struct(
             F.concat(F.lit("type:"), u["column"]).alias("rule"), key_text.alias("row_key"), u["value"].alias("value"),
             F.lit(True).alias("quarantines"),
-        )))
+        ))
+        # Once per copy: two broken lines may be equal, yet each is a row that was lost.
+        problems = F.concat(problems, F.flatten(F.array_repeat(unreadable, F.col("_copies").cast("int"))))
     annotated = rows.withColumn("_problems", problems).withColumn(
         "_quarantined", F.exists("_problems", lambda p: p["quarantines"])
     ).select(*data_cols, "_copies", "_problems", "_quarantined")
     return TableLoad(table, annotated)
 
 
-def finish(table: str, loaded: DataFrame, key: Column | None) -> DataFrame:
-    """Shape the kept rows into the stored table."""
-    df = loaded
+def conform(table: str, df: DataFrame) -> DataFrame:
+    """The values of raw rows as the table stores them, passwords still as plain text; other columns stay."""
     if table == "grade":
-        df = df.withColumn("grade_letter", pad_letter("grade_letter"))
-    elif table == "schedule":
-        df = df.withColumn("start_time", time_to_seconds("start_time")).withColumn(
-            "end_time", time_to_seconds("end_time"))
-    elif table in ("student", "instructor"):
-        df = df.withColumn("full_name", full_name("first_name", "last_name")).withColumn(
-            "password", F.lit(None).cast("binary") if key is None else encrypt("password", key))
-    elif table == "course":
-        df = df.withColumn("course_level", course_level("credits"))
+        return df.withColumn("grade_letter", pad_letter("grade_letter"))
+    if table == "schedule":
+        return df.withColumns({c: time_to_seconds(c) for c in ("start_time", "end_time")})
+    if table in WITH_PASSWORDS:
+        return df.withColumn("full_name", full_name("first_name", "last_name"))
+    if table == "course":
+        return df.withColumn("course_level", course_level("credits"))
+    return df
+
+
+def protect(table: str, df: DataFrame, key: Column | None) -> DataFrame:
+    """Conformed rows as they are stored: only the table's columns, passwords encrypted."""
+    if table in WITH_PASSWORDS:
+        df = df.withColumn("password", F.lit(None).cast("binary") if key is None else encrypt("password", key))
     return df.select(*OUTPUT_COLUMNS[table])
 
 
+def finish(table: str, loaded: DataFrame, key: Column | None) -> DataFrame:
+    """Shape the kept rows into the stored table."""
+    return protect(table, conform(table, loaded), key)
+
+
 class Loader:
     """Loads tables from ``root`` into ``target``, each parent before use.
 
@@ -255,7 +268,7 @@ class Loader:
         written table, so each table's plan starts from storage. Tables with
         passwords can't be written without a key.
         """
-        if table in ("student", "instructor") and self._key_frame is None:
+        if table in WITH_PASSWORDS and self._key_frame is None:
             raise ValueError(f"{table} holds passwords: pass a 16-byte encryption key")
         result = validate(table, self.raw(table), self.parents_of(table))
         annotated = result.annotated.persist(StorageLevel.MEMORY_AND_DISK)
@@ -275,6 +288,8 @@ class Loader:
         finally:
             annotated.unpersist()
         written = self.spark.read.parquet(path)
+        # Queries by table name see the newest load, whatever folder it went to.
+        written.createOrReplaceTempView(table)
         with self._lock:
             self._loaded[table] = written
             self.report.append((table, int(counts["written"]), int(counts["quarantined"])))
@@ -371,7 +386,8 @@ def rebuild_dataset(
     """Load all twelve tables parents first; one report row per table.
 
     The tables go to ``target``, a new folder (default: one under the shared storage), in the layout
-    of a raw folder, so every report and registration job also runs on it.
+    of a raw folder, so every report and registration job also runs on it. In SQL they replace those of an earlier load:
+    each is a view under its table's name.
     In fail mode the first table with a violation stops the run; it and the
     tables after it are not written, and ``LoadRejected.report`` lists the
     tables written before it.

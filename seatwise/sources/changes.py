@@ -36,6 +36,10 @@ class Change:
         """Rows of ``table`` with one of ``keys`` (one column, named like the table's key) leave it."""
         self._write(keys, f"removed/{table}")
 
+    def note(self, kind: str, table: str, rows: DataFrame) -> None:
+        """Keep ``rows`` about ``table`` with the change, such as what was refused; they are no part of the table."""
+        self._write(rows, f"{kind}/{table}")
+
     def commit(self) -> None:
         self.spark.createDataFrame([], "done int").write.parquet(f"{self.path}/done")
 
@@ -50,7 +54,7 @@ class Changes:
         self._parts: dict[tuple[str, str], list[str]] = {}
         for path in paths_like(spark, f"{top}/*/*") if done else ():
             change, kind, table = path.rsplit("/", 2)
-            if change in done and kind in ("added", "removed"):
+            if change in done and kind != "done":
                 self._parts.setdefault((kind, table), []).append(path)
 
     def added(self, table: str, schema) -> DataFrame | None:
@@ -58,6 +62,11 @@ class Changes:
         paths = self._parts.get(("added", table))
         return self.spark.read.schema(schema).parquet(*paths) if paths else None
 
+    def noted(self, kind: str, table: str) -> DataFrame | None:
+        """What changes have noted about ``table``, or None."""
+        paths = self._parts.get((kind, table))
+        return self.spark.read.parquet(*paths) if paths else None
+
     def ever(self, table: str, base: DataFrame) -> DataFrame:
         """Every row that ``table`` has or had: ``base`` is what lies in its file."""
         added = self.added(table, base.schema)

@@ -117,6 +117,7 @@ class Tables:
 
 # Column that lists the values of a text row that don't read as their column's type.
 UNREADABLE = "_unreadable"
+_BROKEN = "_broken_line"
 
 
 class TextTables(Tables):
@@ -124,18 +125,23 @@ class TextTables(Tables):
 
     A line is a row, so large files are split among tasks. A missing name is null, which an empty string is
     not, and any character survives. Dates read ``2026-08-20``, lists ``[1, 2]``. Values come in their declared
-    types; those that can't be converted are null and listed in ``UNREADABLE``.
+    types; those that can't be converted are null and listed in ``UNREADABLE``. A line that is no JSON object is
+    listed there whole, as the value of ``line``, and its columns are null.
     """
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in RAW_SCHEMAS:
             raise AttributeError(name)
         fields = RAW_SCHEMAS[name].fields
-        text = self.spark.read.schema(_schema(*((f.name, _S) for f in fields))).json(f"{self.root.rstrip('/')}/{name}.json")
+        schema = _schema(*((f.name, _S) for f in fields), (_BROKEN, _S))
+        text = self.spark.read.schema(schema).option("columnNameOfCorruptRecord", _BROKEN).json(f"{self.root.rstrip('/')}/{name}.json")
+        # What could be read of a broken line is left out: it may be cut off.
+        text = text.select(_BROKEN, *(F.when(F.col(_BROKEN).isNull(), F.col(f.name)).alias(f.name) for f in fields))
         failed = [
             F.when(F.col(f.name).isNotNull() & _typed(f).isNull(), F.struct(F.lit(f.name).alias("column"), F.col(f.name).alias("value")))
             for f in fields
         ]
+        failed.append(F.when(F.col(_BROKEN).isNotNull(), F.struct(F.lit("line").alias("column"), F.col(_BROKEN).alias("value"))))
         return text.select(*(_typed(f).alias(f.name) for f in fields), F.array_compact(F.array(*failed)).alias(UNREADABLE))
 
 
