@@ -11,7 +11,15 @@ from seatwise.sources.tables import (
     unique_requests,
     unique_students,
 )
-from seatwise.sources.workspace import ensure_checkpoint_dir, feed_folder, run_folder, shared_dir, write_step
+from seatwise.sources.workspace import (
+    ensure_checkpoint_dir,
+    feed_folder,
+    make_folder,
+    paths_like,
+    run_folder,
+    shared_dir,
+    write_step,
+)
 
 __all__ = [
     "Change",
@@ -26,6 +34,8 @@ __all__ = [
     "unique_students",
     "ensure_checkpoint_dir",
     "feed_folder",
+    "make_folder",
+    "paths_like",
     "run_folder",
     "shared_dir",
     "write_step",

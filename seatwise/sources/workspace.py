@@ -63,6 +63,12 @@ def paths_like(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or ())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and those above it, where there is none."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def write_step(df: DataFrame, job: str) -> DataFrame:
     """Write an intermediate result to a new folder of the shared storage and read it back.
 

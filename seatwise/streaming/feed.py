@@ -1,29 +1,24 @@
-"""The registration request feed as a stream that takes every request exactly once.
+"""The registration request feed as a stream, and where its jobs keep their results.
 
-Each micro-batch is handled with batch operators. Replays are exact copies, so a
-request that came before is found in the job's own table under the day it was
-received, and only the days of the batch are read. Nothing depends on the order of files:
-no row is ever too late. A micro-batch counts once a log names what it wrote, so one that is
-repeated after a restart is neither lost nor counted twice, and what a broken one left is never read.
+Spark does the bookkeeping: a job's rows go to a Parquet table through the file sink, running counts live in the state store
+and are read from there, and both continue from the checkpoint after a restart. A micro-batch
+costs what it holds, not what came before.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from seatwise.sources import RAW_SCHEMAS
+from seatwise.session import JOB_SETTINGS
+from seatwise.sources import RAW_SCHEMAS, feed_folder, make_folder, paths_like
 
 REQUEST_FILES = "registration_request*.parquet"
 
 # Files per micro-batch when the caller names no bound: a backlog is worked off in steps.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
-_BATCH, _ATTEMPT, _DAY = "batch_id", "attempt", "received_day"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def request_stream(
@@ -33,77 +28,57 @@ def request_stream(
     pattern: str = REQUEST_FILES,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Request files under ``folder`` as a stream with the declared schema.
+    """Request files under ``folder`` as a stream with the declared schema, each request once.
 
-    ``pattern`` may match files or folders of files, as Spark writes a table.
+    ``pattern`` may match files or folders of files, as Spark writes a table. The ids seen so far are kept in the
+    state store, on disk, so a replay is known however late it comes.
     """
     return (
         spark.readStream.schema(RAW_SCHEMAS["registration_request"])
         .option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
         .parquet(f"{folder.rstrip('/')}/{pattern}")
+        .dropDuplicates(["request_id"])
     )
 
 
-def with_day(requests: DataFrame) -> DataFrame:
-    """``requests`` with the day they were received, by which the job tables are partitioned."""
-    return requests.withColumn(_DAY, F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date")))
-
-
-class BatchTable:
-    """A table written one micro-batch at a time, partitioned by batch and day received."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
-        # Empty parts, so that the table can be read before the first batch.
-        empty = spark.createDataFrame([], schema)
-        empty.write.mode("ignore").parquet(f"{path}/rows/{_BATCH}=-1/{_ATTEMPT}=none/{_DAY}=1970-01-01")
-        self._log([]).write.mode("ignore").parquet(f"{path}/log")
-
-    def _log(self, entries: list[tuple[int, str]]) -> DataFrame:
-        return self.spark.createDataFrame(entries, f"{_BATCH} bigint, {_ATTEMPT} string").coalesce(1)
-
-    def finished(self) -> DataFrame:
-        """The attempt that counts for each batch."""
-        return self.spark.read.schema(f"{_BATCH} bigint, {_ATTEMPT} string").parquet(f"{self.path}/log")
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch, unless an earlier attempt at it was finished."""
-        if not self.finished().where(F.col(_BATCH) == batch_id).isEmpty():
-            return
-        attempt = f"a{uuid.uuid4().hex}"
-        part = f"{self.path}/rows/{_BATCH}={batch_id}/{_ATTEMPT}={attempt}"
-        rows.select(*self.schema.names, _DAY).write.partitionBy(_DAY).parquet(part)
-        self._log([(batch_id, attempt)]).write.mode("append").parquet(f"{self.path}/log")
-
-    def parts(self) -> DataFrame:
-        """All rows with their batch and day."""
-        schema = StructType([*self.schema.fields]).add(_BATCH, LongType()).add(_ATTEMPT, StringType()).add(_DAY, DateType())
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/rows")
-        return rows.join(self.finished(), [_BATCH, _ATTEMPT], "left_semi")
-
-    def before(self, batch_id: int) -> DataFrame:
-        return self.parts().where(F.col(_BATCH) < batch_id)
-
-    def written(self, batch_id: int) -> DataFrame:
-        return self.parts().where(F.col(_BATCH) == batch_id)
-
-    def read(self) -> DataFrame:
-        return self.parts().select(self.schema.names)
-
-    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Each request of the batch once, without those of earlier batches."""
-        batch = with_day(batch)
-        days = [r[0] for r in batch.select(_DAY).distinct().collect()]
-        known = self.before(batch_id).where(F.col(_DAY).isin(days)).select("request_id")
-        return batch.dropDuplicates(["request_id"]).join(known, "request_id", "left_anti")
-
-
-def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], available_now: bool = True):
-    """Hand every micro-batch to ``handle``; with ``available_now``, wait until all input is taken."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+class FeedJob:
+    """A streaming job's folder: named by what it reads and all its parameters, so that only the same job continues there."""
+
+    def __init__(self, spark: SparkSession, name: str, *parameters: object):
+        self.spark = spark
+        self.path = feed_folder(spark, name, "\n".join(map(str, parameters)))
+
+    def _run(self, writer, available_now: bool) -> None:
+        # The state is kept on disk, whatever the session prefers; a query keeps the setting it started with.
+        before = self.spark.conf.get(_STATE_STORE)
+        self.spark.conf.set(_STATE_STORE, JOB_SETTINGS[_STATE_STORE])
+        try:
+            writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
+            query = (writer.trigger(availableNow=True) if available_now else writer).start()
+            if available_now:
+                query.awaitTermination()
+        finally:
+            self.spark.conf.set(_STATE_STORE, before)
+
+    def append(self, rows: DataFrame, available_now: bool) -> DataFrame:
+        """Append a stream to the job's table and return the table as written so far."""
+        self._run(rows.writeStream.format("parquet").option("path", f"{self.path}/table"), available_now)
+        return self.table(rows.schema)
+
+    def table(self, schema: StructType) -> DataFrame:
+        if not paths_like(self.spark, f"{self.path}/table/_spark_metadata/*"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/table")
+
+    def stream(self, schema: StructType) -> DataFrame:
+        """The job's table as the source of another stream; it may still be empty."""
+        make_folder(self.spark, f"{self.path}/table")
+        return self.spark.readStream.schema(schema).parquet(f"{self.path}/table")
+
+    def count(self, counts: DataFrame, available_now: bool) -> DataFrame:
+        """Keep the running counts of a grouped stream and return them as of the last micro-batch."""
+        self._run(counts.writeStream.format("noop").outputMode("update"), available_now)
+        if not paths_like(self.spark, f"{self.path}/checkpoint/commits/*"):
+            return self.spark.createDataFrame([], counts.schema)
+        state = self.spark.read.format("statestore").load(f"{self.path}/checkpoint").select("key.*", "value.*")
+        return state.toDF(*counts.columns)

@@ -1,10 +1,9 @@
 """Hourly request counts per course from the live feed, with a lateness cut-off.
 
 A request counts when it names a course and arrived at most 48 hours after its request
-time. Every micro-batch adds its new requests to a request table and writes their counts per
-course and hour; the sum over all micro-batches is the result. A window is final once
-requests have arrived that were received 48 hours after its end, or when the feed has ended. A file that
-comes out of order after that still corrects the count.
+time. The counts run on in the state store, fed by the request table of the intake. A window is final once
+requests have arrived that were received 48 hours after its end, or when the feed has ended; only final windows
+are returned. Files may come in any order: one that comes late still counts.
 """
 
 from __future__ import annotations
@@ -12,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.sources import RAW_SCHEMAS, feed_folder
-from seatwise.streaming.feed import REQUEST_FILES, BatchTable, request_stream, run_batches
+from seatwise.streaming.feed import REQUEST_FILES, FeedJob
+from seatwise.streaming.intake import intake_job, request_intake
 
 MAX_LATENESS_HOURS = 48
 
 
 def hourly_counts(requests: DataFrame, max_lateness_hours: int = MAX_LATENESS_HOURS) -> DataFrame:
-    """Requests per (course_id, window_start, received_day), without late ones and those for no course."""
+    """Requests per (course_id, window_start), without late ones and those for no course."""
     lateness = F.expr("timestampdiff(MICROSECOND, request_ts, received_at)")
     counted = requests.where(F.col("course_id").isNotNull() & (lateness <= max_lateness_hours * 3600 * 1_000_000))
     hour = F.date_trunc("hour", "request_ts").cast("timestamp_ntz")
-    return counted.groupBy("course_id", hour.alias("window_start"), "received_day").agg(F.count("*").alias("requests"))
+    return counted.groupBy("course_id", hour.alias("window_start")).agg(F.count("*").alias("requests"))
 
 
 def hourly_course_requests_stream(
@@ -40,21 +39,13 @@ def hourly_course_requests_stream(
     With ``available_now`` the feed counts as ended and every window is returned; otherwise only
     those that are final by what has arrived so far.
     """
-    folder = feed_folder(spark, f"hourly-requests-{max_lateness_hours}", feed or root)
-    requests = BatchTable(spark, folder + "/requests", RAW_SCHEMAS["registration_request"])
-    schema = spark.createDataFrame([], "course_id bigint, window_start timestamp_ntz, requests bigint").schema
-    counts = BatchTable(spark, folder + "/counts", schema)
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        requests.write(requests.unseen(batch, batch_id), batch_id)
-        counts.write(hourly_counts(requests.written(batch_id), max_lateness_hours), batch_id)
-
-    stream = request_stream(spark, feed or root, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
-    run_batches(stream, folder + "/checkpoint", count, available_now)
-    windows = counts.read().groupBy("course_id", "window_start").agg(F.sum("requests").alias("requests"))
+    feed = feed or root
+    requests = request_intake(spark, root, feed, available_now, max_files_per_trigger, pattern)
+    counts = hourly_counts(intake_job(spark, feed, pattern).stream(requests.schema), max_lateness_hours)
+    windows = FeedJob(spark, "hourly-requests", feed, pattern, max_lateness_hours).count(counts, available_now)
     if available_now:
         return windows
-    newest = requests.read().agg(F.max("received_at").alias("newest"))
+    newest = requests.agg(F.max("received_at").alias("newest"))
     final = F.expr(f"window_start + INTERVAL {max_lateness_hours + 1} HOURS <= newest")
     return windows.join(newest, final).drop("newest")
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.sources import RAW_SCHEMAS, feed_folder
-from seatwise.streaming.feed import REQUEST_FILES, BatchTable, request_stream, run_batches
+from seatwise.streaming.feed import REQUEST_FILES, FeedJob, request_stream
+
+
+def intake_job(spark: SparkSession, feed: str, pattern: str = REQUEST_FILES) -> FeedJob:
+    return FeedJob(spark, "requests", feed, pattern)
 
 
 def request_intake(
@@ -22,11 +25,9 @@ def request_intake(
     are stored as they arrive. The checkpoint beside the table makes a restart
     neither lose nor repeat a request. Returns the table as written so far.
     """
-    folder = feed_folder(spark, "requests", feed or root)
-    table = BatchTable(spark, folder + "/table", RAW_SCHEMAS["registration_request"])
-    stream = request_stream(spark, feed or root, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
-    run_batches(stream, folder + "/checkpoint", lambda batch, i: table.write(table.unseen(batch, i), i), available_now)
-    return table.read()
+    feed = feed or root
+    stream = request_stream(spark, feed, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
+    return intake_job(spark, feed, pattern).append(stream, available_now)
 
 
 # Reference SQL: every request once, as stored.

@@ -1,25 +1,110 @@
 """Live registration: decide requests as they arrive, surviving restarts.
 
-Each micro-batch is decided with the batch rules in arrival order (received_at, request_id),
-starting from the stored tables and the places given out by earlier micro-batches. The
-allocation stays one distributed plan: a course that draws a large share of
-all requests is ranked by many tasks, and no course has state of its own.
+Courses don't depend on each other, so each has a state of its own: its seats, the rows enrolled and
+waiting, and who they are. It starts from the stored tables, read once, and is carried from micro-batch to micro-batch.
+It stays small, since a course takes few students, and what was refused needs no memory: a full course stays full.
 
+Requests of a course are decided in arrival order (received_at, request_id) within a micro-batch.
 A late request is decided when it arrives and no decision is revised.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from collections.abc import Iterator
 
-from seatwise.operators.registration import OUTCOME_COLUMNS, WAITLIST_LIMIT, decide_requests
-from seatwise.plans.registration import register_sql
-from seatwise.sources import Tables, feed_folder
-from seatwise.streaming.feed import REQUEST_FILES, BatchTable, request_stream, run_batches, with_day
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-_KINDS = (LongType(), LongType(), LongType(), TimestampNTZType(), StringType(), IntegerType(), StringType())
-OUTCOME_SCHEMA = StructType([StructField(n, k) for n, k in zip(OUTCOME_COLUMNS, _KINDS, strict=True)])
+from seatwise.operators.registration import MESSAGES, WAITLIST_LIMIT
+from seatwise.plans.registration import OUTCOME_SCHEMA, register_sql
+from seatwise.sources import Tables
+from seatwise.streaming.feed import REQUEST_FILES, FeedJob, request_stream
+
+
+class CourseRegistration(StatefulProcessor):
+    """Decides the requests for one course, one after the other.
+
+    Ids come as text, empty for null: pandas turns whole numbers with nulls among them into inexact ones.
+    """
+
+    def __init__(self, limit: int):
+        self.limit = limit
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.course = handle.getValueState(
+            "course", "capacity int, enrolled_rows bigint, waiting_rows bigint, enrolled array<bigint>, waiting array<bigint>")
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        row = initialState.iloc[0]
+        known = pd.notna(row["capacity"])
+        self.course.update((int(row["capacity"]) if known else None, int(row["enrolled_rows"]), int(row["waiting_rows"]),
+                            [int(s) for s in row["enrolled"]], [int(s) for s in row["waiting"]]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        requests = pd.concat(rows).sort_values(["received_at", "request_id"])
+        capacity, enrolled_rows, waiting_rows, enrolled, waiting = self.course.get() if self.course.exists() else (None, 0, 0, [], [])
+        enrolled, waiting = set(enrolled), set(waiting)
+        outcomes, priorities = [], []
+        students = [int(s) if s else None for s in requests["student"]]
+        for student, known in zip(students, requests["known_student"], strict=True):
+            priority = None
+            if student in enrolled:
+                outcome = "already_enrolled"
+            elif student in waiting:
+                outcome = "already_waitlisted"
+            elif capacity is None:
+                outcome = "course_not_found"
+            elif not known:
+                outcome = "student_not_found"
+            elif enrolled_rows < capacity:
+                outcome, enrolled_rows = "enrolled", enrolled_rows + 1
+                enrolled.add(student)
+            elif waiting_rows < self.limit:
+                outcome, waiting_rows = "waitlisted", waiting_rows + 1
+                waiting.add(student)
+                priority = waiting_rows
+            else:
+                outcome = "rejected_full"
+            outcomes.append(outcome)
+            priorities.append(priority)
+        if capacity is not None:
+            self.course.update((capacity, enrolled_rows, waiting_rows, sorted(enrolled), sorted(waiting)))
+        yield pd.DataFrame({
+            "request_id": requests["request_id"].array,
+            "student_id": pd.array(students, "Int64"),
+            "course_id": pd.array([int(key[0]) if key[0] else None] * len(requests), "Int64"),
+            "request_ts": requests["request_ts"].array,
+            "outcome": outcomes,
+            "priority": pd.array(priorities, "Int32"),
+            "message": [MESSAGES[o] for o in outcomes],
+        })
+
+    def close(self) -> None:
+        pass
+
+
+def _id_text(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def starting_state(t: Tables) -> DataFrame:
+    """Per course: its capacity, how many are enrolled and waiting, and who."""
+    members = lambda table, name: table.where("course_id is not null").groupBy("course_id").agg(
+        F.count("*").alias(f"{name}_rows"), F.collect_set("student_id").alias(name))
+    none = F.array().cast("array<bigint>")
+    return (
+        t.course.select("course_id", "capacity")
+        .join(members(t.enrollment, "enrolled"), "course_id", "full")
+        .join(members(t.waitlist, "waiting"), "course_id", "full")
+        .select(_id_text("course_id").alias("course"), "capacity", *(F.coalesce(f"{n}_rows", F.lit(0)).alias(f"{n}_rows") for n in ("enrolled", "waiting")),
+                *(F.coalesce(n, none).alias(n) for n in ("enrolled", "waiting")))
+    )
+
+
+def registration_job(spark: SparkSession, root: str, feed: str, limit: int, pattern: str) -> FeedJob:
+    return FeedJob(spark, "live-registration", root, feed, limit, pattern)
 
 
 def register_stream(
@@ -37,23 +122,17 @@ def register_stream(
     beside it; a restart resumes from the checkpoint. Returns the outcomes as
     written so far.
     """
-    t = Tables(spark, root)
-    folder = feed_folder(spark, "live-registration", feed or root)
-    outcomes = BatchTable(spark, folder + "/outcomes", OUTCOME_SCHEMA)
-    places = ["course_id", "student_id"]
-
-    def decide(batch: DataFrame, batch_id: int) -> None:
-        fresh = outcomes.unseen(batch, batch_id)
-        given = outcomes.before(batch_id)
-        enrollment = t.enrollment.select(places).unionAll(given.where("outcome = 'enrolled'").select(places))
-        waitlist = t.waitlist.select(places).unionAll(given.where("outcome = 'waitlisted'").select(places))
-        decided = decide_requests(fresh, enrollment, waitlist, t.course, t.student, limit=limit, order_col="received_at")
-        days = with_day(fresh).select("request_id", "received_day")
-        outcomes.write(decided.join(days, "request_id"), batch_id)
-
-    stream = request_stream(spark, feed or root, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
-    run_batches(stream, folder + "/checkpoint", decide, available_now)
-    return outcomes.read()
+    t, feed = Tables(spark, root), feed or root
+    students = t.student.select("student_id").distinct().withColumn("known_student", F.lit(True))
+    requests = (
+        request_stream(spark, feed, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
+        .join(students, "student_id", "left")
+        .select(_id_text("course_id").alias("course"), _id_text("student_id").alias("student"), "request_id", "request_ts",
+                "received_at", F.coalesce("known_student", F.lit(False)).alias("known_student"))
+    )
+    outcomes = requests.groupBy("course").transformWithStateInPandas(
+        CourseRegistration(limit), OUTCOME_SCHEMA, "Append", "None", initialState=starting_state(t).groupBy("course"))
+    return registration_job(spark, root, feed, limit, pattern).append(outcomes, available_now)
 
 
 # Reference SQL: the batch decision, in arrival order instead of request time.

@@ -1,4 +1,4 @@
-"""Live seat availability from the stream of registration outcomes."""
+"""Live seat availability: counts that run on with the stream of registration outcomes."""
 
 from __future__ import annotations
 
@@ -7,23 +7,20 @@ from pyspark.sql import functions as F
 
 from seatwise.operators.registration import WAITLIST_LIMIT
 from seatwise.sources import Tables
-from seatwise.streaming.feed import REQUEST_FILES
-from seatwise.streaming.registration import REGISTER_STREAM_SQL, register_stream
+from seatwise.streaming.feed import REQUEST_FILES, FeedJob
+from seatwise.streaming.registration import REGISTER_STREAM_SQL, register_stream, registration_job
 
-def seat_changes(outcomes: DataFrame) -> DataFrame:
+
+def places_given(outcomes: DataFrame) -> DataFrame:
     """Enrolled and waitlisted outcomes per course."""
-    return (
-        outcomes.where(F.col("outcome").isin("enrolled", "waitlisted"))
-        .groupBy("course_id")
-        .agg(
-            F.count(F.when(F.col("outcome") == "enrolled", 1)).alias("enrolled_added"),
-            F.count(F.when(F.col("outcome") == "waitlisted", 1)).alias("waitlisted_added"),
-        )
-    )
+    return outcomes.where(F.col("outcome").isin("enrolled", "waitlisted")).groupBy("course_id", "outcome").agg(
+        F.count("*").alias("places"))
 
 
-def availability(t: Tables, changes: DataFrame) -> DataFrame:
-    """Seats and waitlist length per course: starting rows plus decided outcomes."""
+def availability(t: Tables, places: DataFrame) -> DataFrame:
+    """Seats and waitlist length per course: starting rows plus ``places_given``."""
+    of = lambda outcome: F.sum(F.when(F.col("outcome") == outcome, F.col("places"))).alias(f"{outcome}_added")
+    changes = places.groupBy("course_id").agg(of("enrolled"), of("waitlisted"))
     enrolled = t.enrollment.groupBy("course_id").agg(F.count(F.lit(1)).alias("_e"))
     waiting = t.waitlist.groupBy("course_id").agg(F.count(F.lit(1)).alias("_w"))
     out = (
@@ -49,13 +46,16 @@ def seat_availability_stream(
     max_files_per_trigger: int | None = None,
     pattern: str = REQUEST_FILES,
 ) -> DataFrame:
-    """Decide the feed and count seats and waiting students from the outcomes written so far.
+    """Decide the feed and count seats and waiting students as of the last outcomes.
 
-    The outcomes are those of ``register_stream`` with its checkpoint, so a restart
-    gives the same counts.
+    The outcomes are those of ``register_stream``. New ones are added to the running counts, which have a
+    checkpoint of their own, so a restart gives the same counts.
     """
+    feed = feed or root
     outcomes = register_stream(spark, root, feed, limit, available_now, max_files_per_trigger, pattern)
-    return availability(Tables(spark, root), seat_changes(outcomes))
+    places = places_given(registration_job(spark, root, feed, limit, pattern).stream(outcomes.schema))
+    counted = FeedJob(spark, "seat-availability", root, feed, limit, pattern).count(places, available_now)
+    return availability(Tables(spark, root), counted)
 
 
 # Reference SQL: starting rows plus the outcomes decided in arrival order.

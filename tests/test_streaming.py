@@ -115,3 +115,41 @@ def test_continuous_mode_can_be_read_before_anything_arrives(spark, small_dir, t
     finally:
         for query in spark.streams.active:
             query.stop()
+
+
+def test_other_parameters_and_tables_start_anew(spark, small_dir, tmp_path):
+    feed = str(tmp_path / "feed")
+    os.makedirs(feed)
+    _drop(feed, 0, _feed_parts(small_dir)[0])
+    waiting = register_stream(spark, small_dir, feed=feed).where("outcome = 'waitlisted'").count()
+    assert waiting > 0
+    assert register_stream(spark, small_dir, feed=feed, limit=0).where("outcome = 'waitlisted'").count() == 0
+
+
+def test_windows_come_once_they_are_final(spark, tmp_path):
+    """A live feed gives a window when requests received 48 hours after its end have arrived."""
+    import time
+
+    feed = str(tmp_path / "feed")
+    os.makedirs(feed)
+    t0 = dt.datetime(2026, 3, 2, 9, 15)
+    schema = pa.schema([("request_id", pa.int64()), ("student_id", pa.int64()), ("course_id", pa.int64()),
+                        ("request_ts", pa.timestamp("us")), ("received_at", pa.timestamp("us")), ("channel", pa.string())])
+    # Made-up requests: the last one arrives days later.
+    late = t0 + dt.timedelta(days=3)
+    for i, row in enumerate([(1, 10, 5, t0, t0, "web"), (2, 11, 5, t0, t0, "web"), (3, 12, 5, late, late, "web")]):
+        _drop(feed, i, pa.Table.from_pylist([dict(zip(schema.names, row, strict=True))], schema=schema))
+
+    def final():
+        try:
+            return {(r.course_id, r.window_start): r.requests for r in hourly_course_requests_stream(spark, feed, available_now=False).collect()}
+        finally:
+            time.sleep(4)
+            for query in spark.streams.active:
+                query.stop()
+
+    for _ in range(15):
+        got = final()
+        if got:
+            break
+    assert got == {(5, dt.datetime(2026, 3, 2, 9)): 2}
