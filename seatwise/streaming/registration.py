@@ -44,7 +44,7 @@ class CourseRegistration(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         requests = pd.concat(rows).sort_values(["received_at", "request_id"])
-        capacity, enrolled_rows, waiting_rows, enrolled, waiting = self.course.get() if self.course.exists() else (None, 0, 0, [], [])
+        capacity, enrolled_rows, waiting_rows, enrolled, waiting = self.course.get() or (None, 0, 0, [], [])
         enrolled, waiting = set(enrolled), set(waiting)
         outcomes, priorities = [], []
         students = [int(s) if s else None for s in requests["student"]]
