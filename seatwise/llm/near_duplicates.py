@@ -258,12 +258,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one of the smallest doc_id.
 
-    Repeated rows of one doc_id count as copies too, so one of them stays. Rows
-    without a doc_id cannot be told apart and all stay.
+    Of repeated rows one stays; rows that share a doc_id but not the text are different documents, and none is
+    lost for its id. Rows without a doc_id cannot be told apart and all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return first.select(docs.columns).unionAll(docs.where("doc_id is null"))
 
 

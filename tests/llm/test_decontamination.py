@@ -9,18 +9,19 @@ from seatwise.llm import decontamination as D
 from tests.llm.support import documents, prose
 
 
-def plain_shingles(text):
+def plain_shingles(text, size=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
 
 
 def plain_leaks(texts, items):
     found = {}
     for i, text in enumerate(texts):
         for j, item in items:
-            own = plain_shingles(item)
-            if own and len(own & plain_shingles(text)) >= 0.8 * len(own) - 1e-9:
-                found[i, j] = len(own & plain_shingles(text)), len(own)
+            size = min(5, len(re.findall(r"[^\W_]+", item or ""))) or 5
+            own = plain_shingles(item, size)
+            if own and len(own & plain_shingles(text, size)) >= 0.8 * len(own) - 1e-9:
+                found[i, j] = len(own & plain_shingles(text, size)), len(own)
     return found
 
 
@@ -50,6 +51,21 @@ def test_leaks_equal_comparing_every_pair(spark):
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == [-1, *sorted(set(range(len(texts))) - {i for i, _ in want})]
 
 
+def test_short_items_and_texts_without_spaces(spark):
+    texts = ["Q: what is photosynthesis? A", "photosynthesis is what", "他说：水的化学式是什么？然后离开了。", "水是什么", "yes and no"]
+    items = [(1, "What is photosynthesis?"), (2, "水的化学式是什么"), (3, "Yes"), (4, "天气怎么样")]
+    docs, table = documents(spark, texts), spark.createDataFrame(items, "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in D.find_items(docs, table).collect()} == {(0, 1), (2, 2), (4, 3)}
+    assert {r.doc_id for r in D.without_items(docs, table).collect()} == {1, 3, 4}  # one word is no reason to go
+
+
+def test_a_shared_template_is_not_searched_for(spark):
+    template = prose(1, 19)
+    items = spark.createDataFrame([(j, f"{template} {prose(j + 10, 12)}") for j in range(60)], "item_id bigint, text string")
+    chosen = D.item_shingles(items, 5, 0.8).select(F.explode("rarest").alias("hash"))
+    assert chosen.groupBy("hash").count().where("count > 1").count() == 0
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [prose(1, 50)])
     items = docs.select(F.col("doc_id").alias("item_id"), "text")

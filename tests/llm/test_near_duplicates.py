@@ -87,6 +87,11 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or -1) for r in kept.collect()) == [-1, -1, 2, 9]
 
 
+def test_different_texts_with_one_id_stay(spark):
+    docs = documents(spark, [(5, prose(1, 300)), (5, prose(2, 300)), (5, prose(3, 300)), (5, prose(3, 300))])
+    assert N.without_near_duplicates(docs).count() == 3
+
+
 def test_empty_table(spark):
     empty = documents(spark, ["x"]).where("false")
     assert N.near_duplicate_groups(empty).count() == 0
