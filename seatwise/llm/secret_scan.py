@@ -1,7 +1,7 @@
 """Secrets in texts: known forms, and strings that look drawn at random.
 
 Known forms are assignments to names such as ``password``, access key ids, and long
-runs of hexadecimal digits. Other long strings with letters are judged by two Markov models
+runs of hexadecimal digits. Other strings of 12 characters or more with letters are judged by two Markov models
 of the next character, one of random strings and one of ordinary identifiers and long words:
 a string is a secret if the first explains it better by more than a threshold per
 character. Both models are trained from labelled samples.
@@ -31,7 +31,11 @@ _ASSIGN = re.compile(
 _NAME = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_LONG = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+# Looks random but is no secret: UUIDs, nucleotide and protein sequences, lists of short codes such as currencies, and
+# single words of languages that the models don't know.
+_PUBLIC = re.compile(
+    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[ACGTUN]{12,}|[ACDEFGHIKLMNPQRSTVWY]{20,}|([A-Z]{2,5}[/_-]){2,}[A-Z]{2,5}|[A-Z]?[a-z]{11,18}")
 
 # Parts of ordinary identifiers, for the samples below.
 IDENTIFIER_WORDS = (
@@ -130,6 +134,12 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _is_public(value: str) -> bool:
+    """True for the forms of ``_PUBLIC`` and for alphabets, where most characters follow the one before."""
+    steps = sum(ord(b) - ord(a) in (-1, 0, 1) for a, b in zip(value, value[1:]))
+    return 2 * steps > len(value) or _PUBLIC.fullmatch(value) is not None
+
+
 def random_spans(text: str, known: list[tuple[int, int, int]], ratio: MarkovRatio, least: float) -> list[tuple[int, int, int]]:
     """Spans of long strings outside the known ones that look drawn at random."""
     found, waiting = [], iter([*known, (len(text) + 1, 0, len(text) + 1)])
@@ -138,7 +148,7 @@ def random_spans(text: str, known: list[tuple[int, int, int]], ratio: MarkovRati
         while end <= m.start():
             start, _, end = next(waiting)
         value = m[0]
-        if m.end() <= start and re.search("[A-Za-z]", value) and ratio(value) >= least:
+        if m.end() <= start and re.search("[A-Za-z]", value) and ratio(value) >= least and not _is_public(value):
             found.append((m.start(), 3, m.end()))
     return found
 
