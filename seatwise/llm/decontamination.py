@@ -27,8 +27,9 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
 
-# Characters of scripts that put no spaces between words; each counts as a word.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# Characters of scripts that put no spaces between words (Thai and Lao, Burmese, Khmer, Japanese and Chinese); each counts as a word.
+# Ranges, since looking up the script of every character takes much longer.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 
 
 def plain_words(text: Column) -> Column:
