@@ -4,16 +4,21 @@ Menus, banners and notices are the same on many pages of one site. Every element
 subtree of a page is hashed, Spark counts per host on how many pages each hash occurs, and
 subtrees found on a good share of a host's pages are deleted. Pages with the same main text
 are copies under several addresses and count once, so an article is no template of its own.
-On a large site a box may be on a small share of the pages only, those of one section. Subtrees
+On a large site a box may be on a small share of the pages only, those of one section. Containers
 with some text, which don't recur by chance, are therefore deleted from a fixed number of
-pages on, whatever the site's size; short ones, like a number in a table, need the share. Inside an ``article`` or
+pages on, whatever the site's size; short ones, like a number in a table, need the share, and so do
+paragraphs, since many pages may print one licence or quotation. Inside an ``article`` or
 ``main`` element only containers can be such template parts: a paragraph or heading there is
-content, however often a licence or a quotation is printed.
+content however often it is printed.
 
 What is left and still no article text by its role is dropped too: navigation, page headers
 and footers, side bars, forms, adverts, notices, reader comments, scripts and styles. A class
 name counts as a whole, so ``with-sidebar`` is no side bar, and what is built around the
-page's article stays whatever its name. If a page marks its article, only that is taken.
+page's article stays whatever its name. Some sites wrap whole pages in a form: a form, object or header
+with most of a page's text is no such part, only its fields and labels are.
+
+If a page marks its article, only that is taken: the ``main`` element or else the longest ``article``.
+Other ``article`` elements beside the longest one are teasers of other pages and go.
 """
 
 from __future__ import annotations
@@ -48,10 +53,12 @@ _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote table t
 _ARTICLE = frozenset(("article", "main"))
 # An element of the first name ends where one of the others starts inside the same parent.
 _ENDS_WITH = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
-_DROPPED_TAGS = frozenset("head nav footer aside form button select dialog menu object svg".split()) | _RAW
+_DROPPED_TAGS = frozenset("head nav footer aside button select label legend datalist dialog menu svg".split()) | _RAW
+_WRAPPERS = frozenset(("form", "object", "header"))  # dropped unless most of the page is inside
 _DROPPED_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu "
-    "modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentform commentlist comments consent cookie cookies "
+    "disqus footer menu modal nav navbar navigation newsletter notice popup promo related replies respond responses share sidebar social "
+    "sponsored subscribe teaser teasers widget".split()
 )
 # What may stand before and after them in a name, as in site-footer or comments-area.
 _BEFORE = "article blog bottom cookies? entry global left main mobile page post primary reader right secondary site sub top user".split()
@@ -71,7 +78,7 @@ _PARTS = StructType([StructField("content", LongType()), StructField("subtrees",
 class Element:
     """An element with its texts and elements in order."""
 
-    __slots__ = ("tag", "names", "parts", "digest", "size", "article")
+    __slots__ = ("tag", "names", "parts", "digest", "size", "main", "article")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
@@ -79,35 +86,58 @@ class Element:
         self.names = " ".join(v.strip("\"'").lower() for v in values)
         self.parts: list[str | Element] = []
         self.digest: int | None = None  # stays None without any text
-        self.size = 0  # characters outside of tags that are dropped
-        self.article: Element | None = None  # the main element inside, or else the longest article
+        self.size, self.main, self.article = 0, None, None
 
     def close(self) -> None:
-        """Hash the subtree from its name, its texts and the hashes of what it holds."""
+        """Hash the subtree from its name, its texts and the hashes of what it holds, and measure it."""
         inner = [" ".join(p.split()) if isinstance(p, str) else p.digest for p in self.parts]
         if any(inner):
             shape = "\x00".join([self.tag, self.names, *(str(i) for i in inner if i)])
             self.digest = xxhash.xxh64_intdigest(shape.encode("utf-8", "surrogatepass")) - (1 << 63)
-        rank = lambda e: (e.tag == "main", e.size)
-        for part, text in zip(self.parts, inner, strict=True):
+        self.measure()
+
+    def measure(self) -> None:
+        """Sum up the characters outside of tags that are dropped; find the longest main and article elements inside."""
+        self.size, self.main, self.article = 0, None, None
+        for part in self.parts:
             if isinstance(part, str):
-                self.size += len(text)
+                self.size += len(" ".join(part.split()))
             elif part.tag not in _DROPPED_TAGS:
                 self.size += part.size
-                own = part.tag == "main" or (part.tag == "article" and not _names_dropped(part.names))
-                for found in (part if own and part.size else None, part.article):
-                    if found and (self.article is None or rank(found) > rank(self.article)):
-                        self.article = found
-
-    def dropped(self, in_article: bool, page: Element) -> bool:
-        """Whether its role makes the element no part of the main text of ``page``."""
-        if self.tag in _DROPPED_TAGS or (self.tag == "header" and not in_article):
+                own = part.size and part.tag == "article" and not _names_dropped(part.names)
+                self.main = _longer(self.main, part if part.size and part.tag == "main" else part.main)
+                self.article = _longer(self.article, part if own else part.article)
+
+    def lead(self) -> Element | None:
+        """The longest article of a page, in its main element if it has one."""
+        return (self.main or self).article
+
+    def dropped(self, inside: int, page: Element) -> bool:
+        """Whether its role makes the element no part of the main text of ``page``.
+
+        ``inside`` is 2 in the page's longest article, 1 elsewhere in its main element, else 0.
+        """
+        if self.tag in _DROPPED_TAGS:
+            return True
+        most = 2 * self.size >= page.size and self.size > 0
+        if self.tag in _WRAPPERS and not (most or (inside and self.tag == "header")):
+            return True
+        if self.tag == "article" and inside < 2 and page.lead() not in (None, self):
             return True
         if self.tag in ("html", "body", "main") or not _names_dropped(self.names):
             return False
         # A box of teasers may hold the only article of a page, but not most of its text.
-        around = self.article is not None and self.article is page.article
-        return not (around and (self.article.tag == "main" or 2 * self.size >= page.size))
+        around_main = self.main is not None and self.main is page.main
+        return not (around_main or (most and self.article is not None and self.article is page.lead()))
+
+
+def _longer(a: Element | None, b: Element | None) -> Element | None:
+    return b if a is None or (b is not None and b.size > a.size) else a
+
+
+def _level(element: Element, inside: int, page: Element) -> int:
+    """``inside`` for what ``element`` holds."""
+    return 2 if element is page.lead() else max(inside, int(element is page.main))
 
 
 @lru_cache(10_000)
@@ -166,27 +196,44 @@ def subtree_hashes(root: Element) -> dict[int, bool]:
 
     Parts that go anyway are left out.
     """
-    found, waiting = {}, [(root, False)]
+    found, waiting = {}, [(root, 0)]
     while waiting:
         element, inside = waiting.pop()
-        if element.digest is None or element.dropped(inside, root):
+        # Which article is the longest may change without the template, so those beside it are searched too.
+        if element.digest is None or (element.tag != "article" and element.dropped(inside, root)):
             continue
-        if _deletable(element, inside):
-            found[element.digest] = element.size >= LONG
-        inside = inside or element.tag in _ARTICLE
+        if _deletable(element, inside > 0):
+            found[element.digest] = element.size >= LONG and element.tag not in _PROSE
+        inside = max(_level(element, inside, root), int(element.tag in _ARTICLE))
         waiting.extend((p, inside) for p in element.parts if isinstance(p, Element))
     return found
 
 
-def main_text(page: str | Element, templates: frozenset[int] | set[int] = frozenset()) -> str:
-    """The main text of a page or its tree, one line per block, without the subtrees in ``templates``."""
+def remove_templates(root: Element, templates: frozenset[int] | set[int]) -> None:
+    """Take the subtrees in ``templates`` out of a page."""
+    elements = [(root, False)]
+    for element, inside in elements:
+        inside = inside or element.tag in _ARTICLE
+        element.parts = [p for p in element.parts if isinstance(p, str) or not (p.digest in templates and _deletable(p, inside))]
+        elements.extend((p, inside) for p in element.parts if isinstance(p, Element))
+    for element, _ in reversed(elements):
+        element.measure()
+
+
+def main_text(page: str | Element, templates: frozenset[int] | set[int] = frozenset(), every_article: bool = False) -> str:
+    """The main text of a page or its tree, one line per block, without the subtrees in ``templates``.
+
+    With ``every_article`` the articles beside the longest one are taken too.
+    """
     root = parse(page) if isinstance(page, str) else page
-    gone = lambda e, inside: e.dropped(inside, root) or (e.digest in templates and _deletable(e, inside))
+    if templates:
+        remove_templates(root, templates)
+    # The article counts unless it lies in a part that is dropped.
     has_article, waiting = False, [root]
     while waiting and not has_article:
         element = waiting.pop()
-        if not gone(element, False):
-            has_article = element.tag in _ARTICLE and element.digest is not None
+        if not element.dropped(0, root):
+            has_article = _level(element, 0, root) > 0
             waiting.extend(p for p in element.parts if isinstance(p, Element))
     blocks, line = [], []
 
@@ -196,7 +243,7 @@ def main_text(page: str | Element, templates: frozenset[int] | set[int] = frozen
         line.clear()
 
     # Entries are texts, elements to enter, and None where a block element ends.
-    todo: list[tuple[str | Element | None, bool]] = [(root, False)]
+    todo: list[tuple[str | Element | None, int]] = [(root, 0)]
     while todo:
         part, inside = todo.pop()
         if part is None:
@@ -206,8 +253,8 @@ def main_text(page: str | Element, templates: frozenset[int] | set[int] = frozen
                 line.append(part)
         elif part.tag == "br":
             line.append(" ")
-        elif not gone(part, inside):
-            within = inside or part.tag in _ARTICLE
+        elif not (_names_dropped(part.names) if every_article and part.tag == "article" else part.dropped(inside, root)):
+            within = max(_level(part, inside, root), int(every_article and part.tag == "article"))
             if part.tag not in _INLINE:
                 end_block()
                 todo.append((None, within))
@@ -223,11 +270,12 @@ def _host(urls: pa.Array) -> pa.Array:
 
 @F.arrow_udf(_PARTS)
 def _parts(pages: pa.Array) -> pa.Array:
-    """A hash of each page's main text, and its subtrees."""
+    """A hash of the text of each page's articles, and its subtrees."""
     rows = []
     for html in pages.to_pylist():
         root = parse(html or "")
-        content = xxhash.xxh64_intdigest(main_text(root).encode("utf-8", "surrogatepass")) - (1 << 63)
+        # The longest article may turn out to be a template, so it alone doesn't tell pages apart.
+        content = xxhash.xxh64_intdigest(main_text(root, every_article=True).encode("utf-8", "surrogatepass")) - (1 << 63)
         rows.append({"content": content, "subtrees": list(subtree_hashes(root).items())})
     return pa.array(rows, pa.struct([("content", pa.int64()), ("subtrees", pa.map_(pa.int64(), pa.bool_()))]))
 
