@@ -4,8 +4,10 @@ A rule names a host and the start of a path; it fits the host itself and all its
 subdomains, and the longest rule that fits decides. Any other address is searched for
 all vocabulary terms at once by an Aho-Corasick automaton. A term counts where no letter
 touches it on either side, so ``essex`` is not ``sex``; plurals and other forms are therefore
-listed with their term, in English, German, French and Spanish. One strict term blocks
-an address; soft terms, harmless alone, block it from two different ones on.
+listed with their term, in English, German, French and Spanish. Host names join words, as in
+``onlinecasino``: terms too clear to be part of another word count there with letters around them.
+One strict or clear term blocks an address; soft terms, harmless alone, block it from two different ones
+on. Words that also name a topic, a product or a science are soft, and everyday words are no terms at all.
 """
 
 from __future__ import annotations
@@ -30,47 +32,58 @@ RULES = {
 # Terms by category; the forms of one term are joined by "/" and count once.
 STRICT_TERMS = {
     "adult": (
-        "porn/porno/pornos/porns/pornography/pornographie/pornografie/pornografia/pornographic sex/sexe/sexo/sexy/sexcam/sexcams/sexchat "
-        "xxx hentai escort/escorts/escorte/escortes nude/nudes/nudity nackt/nackte desnuda/desnudas erotic/erotica/erotik/erotique/erotico "
-        "milf/milfs fetish/fetisch/fetiche putas hure/huren blowjob/blowjobs boobs "
-        "stripper/strippers striptease onlyfans camgirl/camgirls x-rated/xrated xvideo/xvideos "
-        "adult-x/adults-x/adulte-x/adultes-x/adulto-x/adultos-x/x-adult film-x/films-x/x-film/x-films video-x/videos-x cine-x peliculas-x"
+        "porn/porno/pornos/porns/pornography/pornographie/pornografie/pornografia/pornographic xxx hentai milf/milfs "
+        "erotic/erotica/erotik/erotique/erotico sexcam/sexcams/sexchat striptease onlyfans camgirl/camgirls x-rated/xrated "
+        "blowjob/blowjobs putas hure/huren"
     ),
     "gambling": (
-        "casino/casinos/kasino/kasinos gambling/gamble/gambler/gamblers slots/slotmachine/slotmachines poker jackpot/jackpots roulette blackjack baccarat "
-        "bookmaker/bookmakers/bookie/bookies sportsbook/sportsbooks sportwetten wetten gluecksspiel/gluecksspiele spielautomat/spielautomaten "
-        "paris-sportifs/parissportifs apuestas tragaperras tragamonedas"
+        "casino/casinos/kasino/kasinos poker blackjack baccarat slotmachine/slotmachines bookmaker/bookmakers bookie/bookies "
+        "sportsbook/sportsbooks sportwetten gluecksspiel/gluecksspiele spielautomat/spielautomaten paris-sportifs/parissportifs "
+        "apuestas tragaperras tragamonedas"
     ),
     "adverts and tracking": (
         "adserver/adservers/adserv adservice/adservices adserving adclick/adclicks adtrack/adtracker/adtracking adnetwork/adnetworks "
-        "doubleclick popunder/popunders clickbait clicktrack/clicktracker/clicktracking"
+        "doubleclick popunder/popunders clicktrack/clicktracker/clicktracking"
     ),
-    "spam": (
-        "viagra cialis levitra malware phishing warez keygen/keygens payday-loan/payday-loans/paydayloan/paydayloans "
-        "get-rich-quick linkfarm/linkfarms"
+    "spam": "viagra cialis levitra warez payday-loan/payday-loans/paydayloan/paydayloans get-rich-quick linkfarm/linkfarms",
+}
+# Strict terms that count inside a host name whatever stands beside them.
+CLEAR_TERMS = {
+    "adult": (
+        "porn hentai xnxx xvideos xhamster redtube youjizz chaturbate brazzers camgirl sexcam sexchat sexshop sextube sexvideo livesex "
+        "freesex escortgirl escortservice xxxvideo xxxtube striptease milfs"
     ),
+    "gambling": (
+        "casino sportsbook sportwetten pokerstars onlinepoker pokeronline partypoker slotmachine freeslots slotsonline onlineslots "
+        "bet365 1xbet betfair sportsbetting onlinebetting onlinegambling bookmaker tragaperras parissportifs apuestasdeportivas"
+    ),
+    "adverts and tracking": "adserver doubleclick popunder clicktracker adnetwork",
+    "spam": "viagra paydayloan linkfarm warez buycialis cheappills",
 }
+# Place names and the like that hold a clear term.
+HARMLESS = "pornic pornichet"
 SOFT_TERMS = {
     "adult": (
-        "adult/adults/adulte/adultes/adulto/adultos dating/rencontre/rencontres/citas hot/hottest heiss/heisse single/singles cam/cams/webcam/webcams "
-        "girls/chicas/filles naked amateur/amateurs lingerie uncensored"
+        "adult/adults/adulte/adultes/adulto/adultos sex/sexe/sexo sexy nude/nudes/nudity/naked/nackt/nackte/desnuda/desnudas escort/escorts/escorte/escortes "
+        "dating/rencontre/rencontres/citas webcam/webcams/cams girls/chicas/filles amateur/amateurs lingerie uncensored fetish/fetisch/fetiche "
+        "stripper/strippers boobs"
     ),
     "gambling": (
-        "bet/bets/betting/bettor wette lottery/lotteries/lotto/lotterie/loterie/loteria win/wins/winner/winners/winning/gewinn/gewinne/gewinnen/gagner/ganar "
-        "bonus/bonuses/boni/bono/bonos odds wager/wagers bingo slot pari/paris-en-ligne apuesta spins/freispiele"
+        "bet/bets/betting/bettor/wette/apuesta/pari gambling/gamble/gambler/gamblers lottery/lotteries/lotto/lotterie/loterie/loteria "
+        "bonus/bonuses/boni/bono/bonos odds wager/wagers bingo slot/slots jackpot/jackpots roulette spins/freispiele"
     ),
     "adverts and tracking": (
-        "ad/ads/adv/advert/adverts/advertising/advertisement/advertisements/werbung/publicite/publicidad track/tracker/trackers/tracking "
-        "banner/banners click/clicks affiliate/affiliates/affiliation popup/popups pixel/pixels promo/promos sponsored spyware adware"
+        "ads/adv/advert/adverts/advertising/advertisement/advertisements/werbung/publicite/publicidad tracker/trackers/tracking "
+        "banner/banners affiliate/affiliates/affiliation popup/popups sponsored adware clickbait"
     ),
     "spam": (
-        "buy/kaufen/acheter/comprar cheap/cheapest/billig/billige/barato/baratos/barata/baratas crack/cracks/cracked deal/deals "
-        "diet/diets/diaet/dieta/dietas farm/farms free/gratis/gratuit/gratuits/gratuite/gratuites kostenlos "
-        "loan/loans/kredit/kredite/prestamo/prestamos pharmacy/pharmacies/pharmacie/farmacia/apotheke pill/pills/pillen/pilule/pilules/pastillas "
-        "spam/spams/spammer discount/discounts/rabatt/rabatte/descuento/descuentos replica/replicas weight-loss/weightloss abnehmen"
+        "free/gratis/gratuit/gratuits/gratuite/gratuites/kostenlos/cheap/cheapest/billig/billige/barato/baratos/barata/baratas "
+        "crack/cracks/cracked keygen/keygens serials loan/loans/kredit/kredite/prestamo/prestamos "
+        "pharmacy/pharmacies/pharmacie/farmacia/apotheke pill/pills/pillen/pilule/pilules/pastillas replica/replicas weight-loss/weightloss/abnehmen"
     ),
 }
 STRICT = " ".join(STRICT_TERMS.values()).split()
+CLEAR = " ".join(CLEAR_TERMS.values()).split()
 SOFT = " ".join(SOFT_TERMS.values()).split()
 SOFT_LIMIT = 2
 
@@ -100,25 +113,37 @@ def longest_rule(host: str, path: str, rules: Iterable[str]) -> str | None:
 
 
 class Vocabulary:
-    """Strict and soft terms, each with its forms, in one automaton."""
+    """Strict, clear and soft terms, each with its forms, in one automaton."""
 
-    def __init__(self, strict: Iterable[str], soft: Iterable[str], soft_limit: int):
-        self.soft_limit = soft_limit
-        self.automaton = ahocorasick.Automaton()
+    def __init__(
+        self, strict: Iterable[str], soft: Iterable[str], soft_limit: int, clear: Iterable[str] = (), harmless: Iterable[str] = ()
+    ):
+        self.soft_limit, self.harmless = soft_limit, list(harmless)
+        weights: dict[str, dict[str, int]] = {}  # by form: its terms
         for weight, terms in ((1, soft), (soft_limit, strict)):
             for term in terms:
                 for form in term.split("/"):
-                    self.automaton.add_word(form, (form, term, weight))
+                    weights.setdefault(form, {})[term] = weight
+        self.automaton = ahocorasick.Automaton()
+        clear = set(clear)
+        for form in weights.keys() | clear:
+            self.automaton.add_word(form, (form, weights.get(form, {}), form in clear))
         self.automaton.make_automaton()
 
     def blocks(self, url: str) -> bool:
         url = url.translate(_LOWER)
+        for word in self.harmless:
+            url = url.replace(word, "-" * len(word))
+        host_start = url.find("://") + 3
+        host_end = host_start + len(host_and_path(url)[0])
         hits = {}
         if len(self.automaton):
-            for end, (form, term, weight) in self.automaton.iter(url):
-                before, after = url[max(0, end - len(form)):end - len(form) + 1], url[end + 1:end + 2]
-                if not (len(form) <= end and before.isalpha()) and not after.isalpha():
-                    hits[term] = weight
+            for end, (form, terms, clear) in self.automaton.iter(url):
+                start = end + 1 - len(form)
+                if clear and host_start <= start and end < host_end:
+                    return True
+                if not url[max(0, start - 1):start].isalpha() and not url[end + 1:end + 2].isalpha():
+                    hits.update(terms)
         return sum(hits.values()) >= self.soft_limit
 
 
@@ -128,6 +153,8 @@ def judge_urls(
     strict: Iterable[str] = STRICT,
     soft: Iterable[str] = SOFT,
     soft_limit: int = SOFT_LIMIT,
+    clear: Iterable[str] = CLEAR,
+    harmless: Iterable[str] = HARMLESS.split(),
 ) -> DataFrame:
     """The verdict on every page's address.
 
@@ -136,11 +163,11 @@ def judge_urls(
     empty host and path, fits no rule and is judged by the vocabulary alone. Columns other
     than page_id and url are ignored.
     """
-    rules, strict, soft = dict(rules), list(strict), list(soft)
+    rules, strict, soft, clear, harmless = dict(rules), list(strict), list(soft), list(clear), list(harmless)
 
     @F.arrow_udf(_JUDGED)
     def judged(urls: pa.Array) -> pa.Array:
-        vocabulary, rows = Vocabulary(strict, soft, soft_limit), []
+        vocabulary, rows = Vocabulary(strict, soft, soft_limit, clear, harmless), []
         for url in urls.to_pylist():
             host, path = host_and_path(url)
             rule = longest_rule(host, path, rules)
