@@ -7,10 +7,14 @@ with the median text of each language in the corpus by the Jensen-Shannon distan
 1 nothing in common). Shouting, symbol litter, tables and word lists lie far
 from every language. Short texts vary by chance, so each comparison needs a least length.
 
-The medians are taken over all documents that pass the base rules. Every value of ``lang``
-with at least ``MIN_TEXTS`` of them has its own, however small its share of the corpus. For
-rarer ones no usual text is known, so the base rules alone decide. The medians take about a
-kilobyte per language, whatever the number of documents.
+The medians are taken over all documents that pass the base rules, for every value of ``lang``
+with at least ``MIN_TEXTS`` of them. Labels can be wrong, and a label may hold nothing but
+litter, so a median is used only if its characters are those of ordinary prose in any alphabet
+(``PROSE``), and for a language whose common words are listed, only if it has some. Texts of
+other labels, or of none, are compared only with medians that have common words: nobody's litter
+makes litter elsewhere ordinary. Where no median says what a language looks like, and for texts in letters
+for which no common words are listed, the characters decide by their distance from ``PROSE``. The medians take
+about a kilobyte per language, whatever the number of documents.
 """
 
 from __future__ import annotations
@@ -33,12 +37,18 @@ COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf ist im dem nicht ein eine als auch es an",
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne",
     "es": "de la que el en y a los se del las un por con no una su para es al lo como",
+    "it": "di e il la che in a per un del è non una i le con si da sono della dei al",
+    "nl": "de het een van en in is dat op te zijn met voor niet aan er om ook als bij door",
+    "pt": "de a o que e do da em um para com não uma os no se na por mais as dos como",
 }
+# Shares of characters in ordinary prose: small letters of any alphabet, capitals, digits, white space, stops, rules, symbols.
+PROSE = (0.79, 0.025, 0.005, 0.155, 0.025, 0.0, 0.0)
 SYMBOLS = "#*$%&|<>"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_TEXTS = 10  # of a language, for a median
+MIN_COMMON = 0.05  # share of common words in the median of a language that has them
 
 
 @dataclass(frozen=True)
@@ -74,6 +84,8 @@ _CLASS = np.array([_class_of(b) for b in range(256)], np.uint8)
 
 _SPACE = _CLASSES.index("space")
 
+_SMALL, _OTHER_LETTERS = _CLASSES.index("lower"), _CLASSES.index("beyond ASCII")
+
 _FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SHARES = ("characters", "words")
 _MEASURES = StructType(
@@ -128,6 +140,13 @@ def js_distance(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((a + b) / 2, 0, 1))
 
 
+def prose_distance(characters: np.ndarray) -> np.ndarray:
+    """Distance of character shares from ordinary prose, whatever its alphabet."""
+    merged = np.delete(characters, _OTHER_LETTERS, -1)
+    merged[..., _SMALL] += characters[..., _OTHER_LETTERS]
+    return js_distance(merged, np.array(PROSE))
+
+
 @F.arrow_udf(_MEASURES)
 def measures(texts: pa.Array) -> pa.Array:
     """``measure`` for each text."""
@@ -200,14 +219,21 @@ def language_references(measured: DataFrame, m: str) -> dict[str, tuple[np.ndarr
 
 
 def _ordinary(references: dict[str, tuple[np.ndarray, np.ndarray]], limits: Limits):
-    """Whether measures lie near their own language or another; true where there is nothing to compare with."""
-    numbers = {lang: i for i, lang in enumerate(references)}
-    characters, words = (np.array([r[i] for r in references.values()]) for i in (0, 1))
+    """Whether measures lie near ordinary text of their own language or another."""
+    common = {lang: words[:-1].sum() >= MIN_COMMON for lang, (_, words) in references.items()}
+    usable = [
+        lang
+        for lang, (characters, _) in references.items()
+        if prose_distance(characters) <= limits.characters and (common[lang] or lang not in COMMON_WORDS)
+    ]
+    numbers = {lang: i for i, lang in enumerate(usable)}
+    trusted = [numbers[lang] for lang in usable if common[lang]]
+    characters, words = (np.array([references[lang][i] for lang in usable]) for i in (0, 1))
 
     @F.arrow_udf("boolean")
     def ordinary(measured: pa.Array, langs: pa.Array) -> pa.Array:
-        if not references:
-            return pa.array(np.ones(len(measured), bool))
+        if not len(measured):
+            return pa.array([], pa.bool_())
         figures = [measured.field(i).to_numpy(zero_copy_only=False) for i in range(2)]
         shares = [np.stack(measured.field(i).to_numpy(zero_copy_only=False)).astype(float) for i in (5, 6)]
 
@@ -218,16 +244,19 @@ def _ordinary(references: dict[str, tuple[np.ndarray, np.ndarray]], limits: Limi
                 | ((np.hypot(by_class, by_word) > limits.together) & (figures[0][rows] >= limits.together_from))
             ]
 
-        # -1: a language with too few texts, -2: no language.
+        # -1: a language without a usable median, -2: no language.
         own = np.array([-2 if lang is None else numbers.get(lang, -1) for lang in langs.to_pylist()], np.int64)
-        known = np.flatnonzero(own >= 0)
-        rest = np.concatenate([far(known, own[known]), np.flatnonzero(own == -2)])
-        for language in range(len(references)):
+        known, rest = np.flatnonzero(own >= 0), np.flatnonzero(own < 0)
+        if len(known):
+            rest = np.concatenate([far(known, own[known]), rest])
+        for language in trusted:
             if not len(rest):
                 break
             rest = far(rest, language)
+        other_letters = shares[0][rest, _OTHER_LETTERS] > shares[0][rest, _SMALL]
+        by_characters = (own[rest] == -1) | other_letters | (not trusted)
         near = np.ones(len(measured), bool)
-        near[rest] = False
+        near[rest] = by_characters & (prose_distance(shares[0][rest]) <= limits.characters)
         return pa.array(near)
 
     return ordinary
@@ -251,8 +280,8 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     windows found at least twice), base_failed and kept; one row per row of ``docs``.
 
     A null or empty text has zeros throughout and fails. A text far from its own language may
-    be labelled wrongly and is compared with all others, as is one without a language. Where
-    a language has too few texts, or none is known at all, the base rules alone decide.
+    be labelled wrongly and is compared with the others, as is one without a language. Where nothing
+    tells what a language looks like, a text stays if its characters are those of ordinary prose.
     Columns other than doc_id, text and lang are ignored.
     """
     measured, m, kept = _judged(docs, ["doc_id"], limits)
