@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from seatwise.streaming.hourly import HOURLY_COURSE_REQUESTS_STREAM_SQL, hourly_course_requests_stream
 from seatwise.streaming.intake import REQUEST_INTAKE_SQL, request_intake
-from seatwise.streaming.registration import REGISTER_STREAM_SQL, register_stream
+from seatwise.streaming.registration import REGISTER_STREAM_SQL, CourseRegistration, register_stream
 from seatwise.streaming.seats import SEAT_AVAILABILITY_STREAM_SQL, seat_availability_stream
 from tests.support import assert_same_rows
 
@@ -153,3 +153,33 @@ def test_windows_come_once_they_are_final(spark, tmp_path):
         if got:
             break
     assert got == {(5, dt.datetime(2026, 3, 2, 9)): 2}
+
+
+def test_courses_of_a_group_share_one_state():
+    """Many courses cost one read and one write of the state store, not one each."""
+    class Store:
+        value, reads, writes = None, 0, 0
+
+        def getValueState(self, name, schema):
+            return self
+
+        def get(self):
+            self.reads += 1
+            return self.value
+
+        def update(self, value):
+            self.value, self.writes = value, self.writes + 1
+
+    store = Store()
+    job = CourseRegistration(limit=1)
+    job.init(store)
+    store.value = ([(c, 1, 0, 0, [], []) for c in range(100)],)
+    t0 = pd.Timestamp("2026-03-02 09:15")
+    # Made-up requests: three students ask for every course, the last of them first.
+    asked = pd.DataFrame([(c * 3 + s, s, c, t0, t0 - pd.Timedelta(seconds=s)) for c in range(100) for s in range(3)],
+                         columns=["request_id", "student", "course", "request_ts", "received_at"])
+    out = pd.concat(job.handleInputRows((0,), iter([asked.assign(has_student=True, has_course=True, known_student=True)]), None))
+    assert (store.reads, store.writes) == (1, 1)
+    by_student = out.groupby("student")["outcome"].agg(["nunique", "first"])
+    assert by_student["nunique"].tolist() == [1, 1, 1]
+    assert by_student["first"].tolist() == ["rejected_full", "waitlisted", "enrolled"]
