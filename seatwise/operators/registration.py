@@ -105,6 +105,12 @@ def request_of_key(key: Column) -> Column:
     return (F.pmod(key, F.lit(_ID_SPAN).cast(dec)) - F.lit(_ID_SHIFT).cast(dec)).cast("bigint")
 
 
+def time_of_key(key: Column) -> Column:
+    span = F.lit(_ID_SPAN).cast("decimal(38,0)")
+    micros = F.call_function("div", key - F.pmod(key, span), span)
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def _pairs(df: DataFrame, flag: str) -> DataFrame:
     return (
         df.select("course_id", "student_id")

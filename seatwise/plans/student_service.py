@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwise.operators.identity import positions_within
-from seatwise.operators.registration import WAITLIST_LIMIT, decide_pairs
+from seatwise.operators.ranking import default_buckets
+from seatwise.operators.registration import WAITLIST_LIMIT, course_state, order_key, time_of_key
 from seatwise.plans.audit import waitlist_order
 from seatwise.plans.planning import named_pairs
 from seatwise.sources import Tables, write_step
@@ -41,28 +42,35 @@ def late_request_reconciliation(spark: SparkSession, root: str, limit: int = WAI
 
     The requests are decided in the order in which they arrived and in that in which they were
     sent, from the same tables. A pair of student and course is listed if it is enrolled, waiting or refused
-    for want of places in one order and something else in the other.
+    for want of places in one order and something else in the other. Only pairs that compete for a place are ranked, by
+    both orders at once: first in parts of a course, where those far behind in both drop out, then per course.
     """
     t = Tables(spark, root)
-    requests = named_pairs(t)
-
-    def standings(order: str, name: str) -> DataFrame:
-        decided = decide_pairs(requests, t.enrollment, t.waitlist, t.course, t.student, limit=limit, order_col=order)
-        competing = decided.where(F.col("_first_outcome").isin("enrolled", "waitlisted", "rejected_full"))
-        return competing.select(*_PAIR, F.col("_first_outcome").alias(name))
-
-    changed = write_step(
-        standings("received_at", "by_arrival")
-        .join(standings("request_ts", "by_request_time"), _PAIR)
+    orders = {"by_arrival": "received_at", "by_request_time": "request_ts"}
+    pairs = named_pairs(t).groupBy(_PAIR).agg(*(F.min(order_key(time)).alias(time) for time in orders.values()))
+    competing = (
+        pairs.join(t.enrollment.select(_PAIR), _PAIR, "left_anti")
+        .join(t.waitlist.select(_PAIR), _PAIR, "left_anti")
+        .join(t.student.select("student_id"), "student_id", "left_semi")
+    )
+    state = course_state(t.course, t.enrollment, t.waitlist, limit).select("course_id", "_seats", "_top")
+    places = state.agg(F.max("_top")).scalar()
+    rank = lambda time, *group: F.row_number().over(Window.partitionBy(*group).orderBy(time))
+    leading = (
+        competing.withColumn("_part", F.pmod(F.xxhash64("student_id"), F.lit(default_buckets(pairs))))
+        .withColumns({f"_{time}": rank(time, "course_id", "_part") for time in orders.values()})
+        .where(F.least(*(f"_{time}" for time in orders.values())) <= places)
+        .select(*_PAIR, *orders.values())
+    )
+    standing = lambda k: F.when(k <= F.col("_seats"), "enrolled").when(k <= F.col("_top"), "waitlisted").otherwise("rejected_full")
+    return write_step(
+        leading.join(state, "course_id")
+        .withColumns({f"_{time}": rank(time, "course_id") for time in orders.values()})
+        .select(*_PAIR, *(standing(F.col(f"_{time}")).alias(name) for name, time in orders.items()),
+                time_of_key(F.col("request_ts")).alias("first_request_ts"), time_of_key(F.col("received_at")).alias("first_received_at"))
         .where("by_arrival != by_request_time"),
         "changed-standings",
     )
-    times = (
-        requests.join(changed.select(_PAIR), _PAIR, "left_semi")
-        .groupBy(_PAIR)
-        .agg(F.min("request_ts").alias("first_request_ts"), F.min("received_at").alias("first_received_at"))
-    )
-    return changed.join(times, _PAIR).select(*_PAIR, "by_arrival", "by_request_time", "first_request_ts", "first_received_at")
 
 
 def repeat_request_bursts(spark: SparkSession, root: str, gap_seconds: int = 300, min_attempts: int = 5) -> DataFrame:

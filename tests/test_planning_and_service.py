@@ -4,7 +4,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from seatwise.operators.registration import order_key, time_of_key
 from seatwise.plans import analytics, curriculum, planning, student_service
 from seatwise.plans.loading import load_text_dataset, rebuild_dataset
 from seatwise.plans.registration import apply_outcomes
@@ -183,3 +185,21 @@ def test_text_files_load_like_tables(spark, office, tmp_path):
     for name in LOAD_ORDER:
         one, other = (spark.read.parquet(f"{f}/{name}.parquet").drop("password") for f in (target, typed))
         assert rows(one) == rows(other)
+
+
+def test_both_orders_of_late_requests_share_their_shuffles(spark, small_dir):
+    """Requests are gathered by student and course once, not once for each order."""
+    plans = []
+    write = student_service.write_step
+    try:
+        student_service.write_step = lambda df, job: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df, job)
+        student_service.late_request_reconciliation(spark, small_dir)
+    finally:
+        student_service.write_step = write
+    assert sum("Aggregate [student_id" in line and "min(" in line for line in plans[0].splitlines()) == 1
+
+
+def test_times_come_back_from_the_order_key(spark):
+    times = [dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(1970, 1, 1), dt.datetime(2026, 8, 20, 12, 0, 0, 1)]
+    df = spark.createDataFrame([(i, t) for i in (-5, 0, 2**62) for t in times], "request_id bigint, request_ts timestamp_ntz")
+    assert df.where(time_of_key(order_key("request_ts")) == F.col("request_ts")).count() == 9
