@@ -78,3 +78,10 @@ def test_extract_hides_ids_and_rare_groups(spark, small_dir, capfd):
     assert len(names) == len({r.student_id for r in known})
     assert names == {r.pseudonym for r in research_extract(spark, small_dir, SECRET).collect()}
     assert not names & {r.pseudonym for r in research_extract(spark, small_dir, SECRET[::-1]).collect()}
+
+
+def test_telling_values_apart_keeps_no_other_figures(spark, small_dir):
+    """The step that holds every different value of a column must not hold ranges and lengths beside each."""
+    plan = profile.profile_raw_tables(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    by_value = [line for line in plan.splitlines() if "HashAggregate(keys=[" in line and "keys=[]" not in line]
+    assert by_value and not any("min(" in line or "max(" in line for line in by_value)
