@@ -1,7 +1,9 @@
 """Integrity checks and data-quality finds against their reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from seatwise.operators import validation as V
 from seatwise.plans import audit
 from tests.conftest import data_dir
 from tests.support import assert_same_rows
@@ -37,3 +39,17 @@ def test_integrity_report_finds_the_planted_faults(spark, small_dir):
     assert ("course", "capacity") in found
     assert ("grade", "grade_point") in found
     assert ("student", "primary_key") in found
+
+
+def test_rows_are_not_gathered_by_a_few_grades(spark):
+    """Most enrollments share a handful of grades, so a task per grade would hold them all."""
+    ids = lambda name, n: spark.range(n).select(F.col("id").alias(name))
+    enrollment = spark.range(1000).select(
+        F.col("id").alias("enrollment_id"), F.col("id").alias("student_id"), F.col("id").alias("course_id"), (F.col("id") % 3).alias("grade_id"))
+    # Only the students and courses are too many to send to every task.
+    parents = {"student": ids("student_id", 10**8), "course": ids("course_id", 10**8), "grade": ids("grade_id", 2)}
+    orphans = V.check_foreign_key(enrollment, V.RULES["enrollment"], parents)
+    plan = orphans._jdf.queryExecution().sparkPlan().toString()
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (2, 1)
+    grades = V.check_foreign_key(enrollment, V.RULES["enrollment"], parents | {"student": ids("student_id", 1000), "course": ids("course_id", 1000)})
+    assert {(r.rule, r.value) for r in grades.collect()} == {("foreign_key:grade_id", "2")}
