@@ -13,17 +13,18 @@ A request for (student, course) is decided, in order, as:
 Courses are independent and counts only grow, so a rank per course replaces
 the sequential loop. The whole batch is one plan:
 
-* replays are dropped, hashed on request_id;
 * requests collapse to (course, student) pairs with their first attempt,
-  the minimum of (time, request_id) packed into one decimal (a partial hash
-  aggregate, so a student hammering one course costs one row per map task);
+  the minimum of (time, request_id), partly before the shuffle, so a student
+  hammering one course costs one row per map task;
 * the pair is checked against existing state with joins on the pair key;
 * first attempts are ranked per course only up to top = seats + free
-  waitlist places (at most capacity + limit) with ``bounded_rank``, so a
-  course that draws a large share of all requests is spread over salt
-  buckets rather than sent to one task; first attempts beyond ``top`` are
-  rejected;
-* every request takes its pair's decision back through one join.
+  waitlist places (at most capacity + limit) with ``bounded_rank``. A course
+  that draws very many requests is spread over salt buckets rather than sent to
+  one task; every other course is ranked in one go;
+* first attempts beyond ``top`` are rejected and go no further: where seats
+  are scarce, they are most of all attempts;
+* replays are dropped, hashed on request_id, and every request takes its
+  pair's decision back through one join.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.operators.ranking import bounded_rank
+from seatwise.operators.ranking import MAX_BUCKETS, bounded_rank
 
 WAITLIST_LIMIT = 15
 
@@ -120,6 +121,10 @@ def _pairs(df: DataFrame, flag: str) -> DataFrame:
     )
 
 
+# First attempts of one course that a task ranks at most, about; larger courses are spread over several.
+ATTEMPTS_PER_BUCKET = 100_000
+
+
 def decide_pairs(
     requests: DataFrame,
     enrollment: DataFrame,
@@ -130,17 +135,24 @@ def decide_pairs(
     limit: int = WAITLIST_LIMIT,
     order_col: str = "request_ts",
     salt_buckets: int | None = None,
+    keep_full: bool = True,
 ) -> DataFrame:
     """One row per (course_id, student_id) pair of ``requests`` (both ids
     non-null) with the decision of its first attempt: _first_id,
-    _first_outcome and _first_priority."""
-    first = F.min(order_key(order_col))
-    pairs = requests.groupBy("course_id", "student_id").agg(first.alias("_key"))
+    _first_outcome and _first_priority.
+
+    Replayed requests change nothing here. With ``keep_full=False``, pairs that are rejected because the
+    course is full, most of them where seats are scarce, are left out.
+    """
+    pairs = requests.groupBy("course_id", "student_id").agg(F.min(F.struct(order_col, "request_id")).alias("_first"))
+    asked = requests.groupBy("course_id").agg(F.count("*").alias("_asked"))
 
     known_students = student.select("student_id").distinct().withColumn("_student_found", F.lit(True))
-    state = course_state(course, enrollment, waitlist, limit)
+    state = course_state(course, enrollment, waitlist, limit).join(asked, "course_id", "left")
     flagged = (
-        pairs.join(_pairs(enrollment, "_enrolled"), ["course_id", "student_id"], "left")
+        pairs.select("course_id", "student_id", F.col(f"_first.{order_col}").alias("_first_time"),
+                     F.col("_first.request_id").alias("_first_id"))
+        .join(_pairs(enrollment, "_enrolled"), ["course_id", "student_id"], "left")
         .join(_pairs(waitlist, "_waiting_pair"), ["course_id", "student_id"], "left")
         .join(state, "course_id", "left")
         .join(known_students, "student_id", "left")
@@ -152,12 +164,14 @@ def decide_pairs(
         .when(F.col("_student_found").isNull(), F.lit("student_not_found"))
     )
     flagged = flagged.select(
-        "course_id", "student_id", "_key", request_of_key(F.col("_key")).alias("_first_id"),
-        "_seats", "_waiting", "_top", static.alias("_static"),
+        "course_id", "student_id", "_first_time", "_first_id", "_seats", "_waiting", "_top", "_asked", static.alias("_static"),
     )
+    # Unknown courses have no size; nothing of theirs is ranked, so it is only spread.
+    by_size = F.least(F.floor(F.col("_asked") / ATTEMPTS_PER_BUCKET) + 1, F.lit(MAX_BUCKETS))
     ranked = bounded_rank(
-        flagged, "course_id", ["_key"], "_top", "student_id",
-        eligible=F.col("_static").isNull(), buckets=salt_buckets,
+        flagged, "course_id", ["_first_time", "_first_id"], "_top", "student_id",
+        eligible=F.col("_static").isNull(), buckets=salt_buckets or F.coalesce(by_size, F.lit(MAX_BUCKETS)),
+        keep_beyond=keep_full,
     )
     k = F.col("_k")
     outcome = (
@@ -188,26 +202,24 @@ def decide_requests(
     """Decide every request once; replayed rows of a request_id are exact copies.
 
     The order is (``order_col``, request_id): request time for batches,
-    arrival time for the live feed. Replays are dropped first, hashed on
-    request_id, which spreads evenly. Requests with a null id can only be
+    arrival time for the live feed. Requests with a null id can only be
     refused for an unknown course or student, so they skip the pair logic;
     the others go through ``decide_pairs`` and take their pair's decision
-    back by an equi-join on (course_id, student_id). Nothing after that join
-    needs its partitioning, so adaptive execution may split a pair that
-    holds a large share of all requests.
+    back by an equi-join on (course_id, student_id), in which a pair without a decision met a full
+    course. Nothing after that join needs its partitioning, so adaptive execution may split a pair that
+    holds a large share of all requests. Replays are dropped hashed on request_id, which spreads evenly.
     """
     cols = ["request_id", "student_id", "course_id", "request_ts"]
-    reqs = requests.select(*cols, *([order_col] if order_col not in cols else [])).dropDuplicates(
-        ["request_id"])
-    keyed = reqs.where(F.col("course_id").isNotNull() & F.col("student_id").isNotNull())
-    loose = reqs.where(F.col("course_id").isNull() | F.col("student_id").isNull())
+    reqs = requests.select(*cols, *([order_col] if order_col not in cols else []))
+    named = F.col("course_id").isNotNull() & F.col("student_id").isNotNull()
+    keyed, loose = reqs.where(named), reqs.where(~named).dropDuplicates(["request_id"])
 
     pairs = decide_pairs(
         keyed, enrollment, waitlist, course, student,
-        limit=limit, order_col=order_col, salt_buckets=salt_buckets,
+        limit=limit, order_col=order_col, salt_buckets=salt_buckets, keep_full=False,
     )
     is_first = F.col("request_id") == F.col("_first_id")
-    first_outcome = F.col("_first_outcome")
+    first_outcome = F.coalesce("_first_outcome", F.lit("rejected_full"))
     outcome = (
         F.when(is_first, first_outcome)
         .when(first_outcome == "enrolled", F.lit("already_enrolled"))
@@ -215,7 +227,7 @@ def decide_requests(
         .otherwise(first_outcome)
     )
     decided = (
-        keyed.join(pairs, ["course_id", "student_id"])
+        keyed.select(*cols).dropDuplicates(["request_id"]).join(pairs, ["course_id", "student_id"], "left")
         .select(*cols, outcome.alias("outcome"),
                 F.when(is_first, F.col("_first_priority")).cast("int").alias("priority"))
     )

@@ -75,7 +75,8 @@ def apply_outcomes(
     store = store or run_folder(spark, "registration")
     t = Tables(spark, root, store)
     requests = t.registration_request if requests is None else requests
-    new = requests.join(stored_outcomes(t).select("request_id"), "request_id", "left_anti")
+    decided = t.changes.added("request_outcome", OUTCOME_SCHEMA)
+    new = requests if decided is None else requests.join(decided.select("request_id"), "request_id", "left_anti")
     change = Change(spark, store)
     outcomes = change.add("request_outcome", register_requests(t, new, limit=limit).select(*OUTCOME_COLUMNS))
     additions = write_step(outcome_additions(outcomes, t).select(*ADDITION_COLUMNS), "additions")

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
-from seatwise.operators.registration import MESSAGES, decide_requests
+from seatwise.operators.ranking import bounded_rank
+from seatwise.operators.registration import MESSAGES, decide_pairs, decide_requests
 from seatwise.plans import registration as R
 from seatwise.sources import RAW_SCHEMAS, Tables
 from tests.conftest import data_dir
@@ -126,6 +127,24 @@ def test_hot_course_spread_over_salt_buckets(spark):
     assert {k: v[:2] for k, v in got.items()} == want
 
 
+def test_only_attempts_that_can_win_are_carried_on(spark):
+    """Attempts beyond the free places leave before courses are ranked as a whole, and aren't joined back."""
+    requests = [_req(i, i, 1) for i in range(1, 23)] + [_req(30, 1, 2), _req(31, 99, 1)]
+    frames = _frames(spark, requests, courses={1: 5}, students=range(1, 23))
+    plan = decide_requests(*frames)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    last, first = [i for i, line in enumerate(plan) if "Window [row_number()" in line]
+    assert any("Filter" in line and "_r#" in line for line in plan[last:first])
+    pairs = decide_pairs(*frames, keep_full=False).groupBy("_first_outcome").count()
+    assert {tuple(r) for r in pairs.collect()} == {
+        ("enrolled", 5), ("waitlisted", 15), ("course_not_found", 1), ("student_not_found", 1)}
+
+
+def test_groups_may_have_their_own_number_of_buckets(spark):
+    df = spark.range(300).selectExpr("id % 3 AS g", "id", "10 AS top")
+    ranked = bounded_rank(df, "g", ["id"], "top", "id", buckets=F.col("g") * 4 + 1, keep_beyond=False)
+    assert sorted((r.g, r.id, r._k) for r in ranked.collect()) == [(g, g + 3 * k, k + 1) for g in range(3) for k in range(10)]
+
+
 request_rows = st.lists(
     st.tuples(st.one_of(st.none(), st.integers(1, 8)), st.one_of(st.none(), st.integers(1, 4)),
               st.integers(0, 20)),
